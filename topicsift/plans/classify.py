@@ -12,6 +12,7 @@ from pyspark.ml.feature import IDF, HashingTF
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicsift.functions import text_sql as Q
 from topicsift.functions import tokens as K
 from topicsift.functions.text import clean_text
 from topicsift.operators import evaluate as E
@@ -25,6 +26,127 @@ from topicsift.sources.tables import articles, messages
 
 ID = "article_id"
 
+# DuckDB statements over the same tables stating each job's result.
+# Naive Bayes state: usable rows split 80/20 by id hash, summary tokens,
+# class rows and tokens, per-class term counts and the training vocabulary.
+_NAIVE_BAYES_STATE_SQL = f"""
+usable AS ({Q.usable_articles()}),
+tagged AS (
+  SELECT article_id, category, {Q.remove_stop_words(Q.tokenize('summary'))} AS tokens,
+         {Q.hash_bucket('article_id')} < 80 AS train
+  FROM usable
+),
+train_terms AS (SELECT category, unnest(tokens) AS term FROM tagged WHERE train),
+vocabulary AS (SELECT DISTINCT term FROM train_terms),
+v AS (SELECT count(*) AS size FROM vocabulary),
+classes AS (SELECT category, count(*) AS docs FROM tagged WHERE train GROUP BY category),
+nk AS (SELECT sum(docs) AS n, count(*) AS k FROM classes),
+class_tokens AS (
+  SELECT c.category, coalesce(t.total, 0) AS total
+  FROM classes c LEFT JOIN (SELECT category, count(*) AS total FROM train_terms GROUP BY category) t
+  ON c.category = t.category
+),
+term_counts AS (SELECT category, term, count(*) AS cnt FROM train_terms GROUP BY category, term),
+priors AS (
+  SELECT c.category, c.docs, ln((c.docs + 1.0) / (nk.n + nk.k)) AS log_prior,
+         ln(ct.total + v.size) AS log_denominator
+  FROM classes c JOIN class_tokens ct ON c.category = ct.category, nk, v
+)"""
+
+# Scores of every (document, class): prior plus the known tokens' log likelihoods.
+_NAIVE_BAYES_SCORES_SQL = """
+scores AS (
+  SELECT d.doc_id, p.category AS cls, p.docs,
+         p.log_prior + coalesce(sum(t.m * (ln(coalesce(tc.cnt, 0) + 1.0) - p.log_denominator)), 0) AS score
+  FROM docs d CROSS JOIN priors p
+  LEFT JOIN doc_terms t ON t.doc_id = d.doc_id
+  LEFT JOIN term_counts tc ON tc.category = p.category AND tc.term = t.term
+  GROUP BY d.doc_id, p.category, p.docs, p.log_prior
+)"""
+
+NAIVE_BAYES_HOLDOUT_SQL = f"""
+WITH {_NAIVE_BAYES_STATE_SQL},
+docs AS (SELECT article_id AS doc_id, category, tokens FROM tagged WHERE NOT train),
+doc_terms AS (
+  SELECT doc_id, term, count(*) AS m
+  FROM (SELECT doc_id, unnest(tokens) AS term FROM docs)
+  WHERE term IN (SELECT term FROM vocabulary) GROUP BY doc_id, term
+),
+{_NAIVE_BAYES_SCORES_SQL}
+SELECT d.doc_id AS article_id, d.category, first(s.cls ORDER BY s.score DESC, s.docs DESC, s.cls) AS predicted
+FROM docs d JOIN scores s ON s.doc_id = d.doc_id
+GROUP BY d.doc_id, d.category
+"""
+
+TRAIN_NAIVE_BAYES_SQL = f"""
+WITH {_NAIVE_BAYES_STATE_SQL}
+SELECT p.category, w.term, p.log_prior,
+       ln(coalesce(tc.cnt, 0) + 1.0) - p.log_denominator AS log_theta
+FROM priors p CROSS JOIN vocabulary w
+LEFT JOIN term_counts tc ON tc.category = p.category AND tc.term = w.term
+"""
+
+SCORE_MESSAGES_NAIVE_BAYES_SQL = f"""
+WITH {_NAIVE_BAYES_STATE_SQL},
+docs AS (
+  SELECT DISTINCT msg_id AS doc_id,
+         {Q.remove_stop_words(Q.tokenize(Q.clean_text('message')))} AS tokens
+  FROM messages
+),
+doc_terms AS (
+  SELECT doc_id, term, count(*) AS m
+  FROM (SELECT doc_id, unnest(tokens) AS term FROM docs)
+  WHERE term IN (SELECT term FROM vocabulary) GROUP BY doc_id, term
+),
+{_NAIVE_BAYES_SCORES_SQL},
+best AS (
+  SELECT doc_id, max(score) AS top, first(cls ORDER BY score DESC, docs DESC, cls) AS category
+  FROM scores GROUP BY doc_id
+),
+spread AS (
+  SELECT s.doc_id, sum(exp(s.score - b.top)) AS z FROM scores s JOIN best b ON s.doc_id = b.doc_id GROUP BY s.doc_id
+)
+SELECT d.doc_id AS msg_id,
+       CASE WHEN d.tokens IS NULL THEN NULL ELSE b.category END AS category,
+       CASE WHEN d.tokens IS NULL THEN NULL ELSE 1.0 / z.z END AS probability
+FROM docs d JOIN best b ON b.doc_id = d.doc_id JOIN spread z ON z.doc_id = d.doc_id
+"""
+
+CONFUSION_COUNTS_SQL = f"""
+SELECT category, predicted, count(*) AS n FROM ({NAIVE_BAYES_HOLDOUT_SQL}) GROUP BY category, predicted
+"""
+
+CLASS_METRICS_SQL = f"""
+WITH pairs AS ({NAIVE_BAYES_HOLDOUT_SQL}),
+names AS (SELECT category AS name FROM pairs UNION SELECT predicted FROM pairs),
+counted AS (
+  SELECT n.name AS category,
+         (SELECT count(*) FROM pairs p WHERE p.category = n.name) AS support,
+         (SELECT count(*) FROM pairs p WHERE p.predicted = n.name) AS predicted_n,
+         (SELECT count(*) FROM pairs p WHERE p.category = n.name AND p.predicted = n.name) AS tp
+  FROM names n
+),
+rates AS (
+  SELECT *, CASE WHEN predicted_n = 0 THEN 0.0 ELSE tp / predicted_n END AS precision,
+            CASE WHEN support = 0 THEN 0.0 ELSE tp / support END AS recall
+  FROM counted
+)
+SELECT category, support, predicted_n, tp, precision, recall,
+       CASE WHEN precision + recall = 0 THEN 0.0 ELSE 2 * precision * recall / (precision + recall) END AS f1
+FROM rates
+"""
+
+HOLDOUT_ACCURACY_SQL = f"""
+WITH metrics AS ({CLASS_METRICS_SQL}),
+total AS (SELECT count(*) AS n, avg(CASE WHEN category = predicted THEN 1.0 ELSE 0.0 END) AS accuracy
+          FROM ({NAIVE_BAYES_HOLDOUT_SQL}))
+SELECT t.n, t.accuracy,
+       sum(m.precision * m.support) / t.n AS weighted_precision,
+       sum(m.recall * m.support) / t.n AS weighted_recall,
+       sum(m.f1 * m.support) / t.n AS weighted_f1
+FROM metrics m, total t GROUP BY t.n, t.accuracy
+"""
+
 
 def split_tokens(spark: SparkSession, tables_dir: str, weights=(0.8, 0.2)) -> DataFrame:
     """Usable rows with summary ``tokens`` and ``part`` ('train' or 'test')."""

@@ -10,9 +10,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicsift.functions import text as T
+from topicsift.functions import text_sql as Q
 from topicsift.sources.tables import articles
 
 
+def _summary_sql(step) -> str:
+    return f"SELECT article_id, {step('summary')} AS value FROM articles"
+
+
+# DuckDB statements over the ``articles`` table stating each job's result.
+LOWERCASE_TEXT_SQL = _summary_sql(Q.lower)
+STRIP_RETWEET_PREFIX_SQL = _summary_sql(Q.strip_retweet_prefix)
+STRIP_DIGITS_SQL = _summary_sql(Q.strip_digits)
+STRIP_URLS_SQL = _summary_sql(Q.strip_urls)
+STRIP_BRACKETED_SQL = _summary_sql(Q.strip_bracketed)
+STRIP_SYMBOLS_SQL = _summary_sql(Q.strip_symbols)
+STRIP_NEWLINES_SQL = _summary_sql(Q.strip_newlines)
+CLEAN_TEXT_SQL = _summary_sql(Q.clean_text)
+STRIP_OPTIONAL_PATTERNS_SQL = _summary_sql(Q.clean_text_with_options)
+
+
 def _summary_values(spark: SparkSession, tables_dir: str, fn) -> DataFrame:
     return articles(spark, tables_dir).select("article_id", fn(F.col("summary")).alias("value"))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicsift.functions import text_sql as Q
 from topicsift.functions.text import clean_text
 from topicsift.operators import labels as L
 from topicsift.operators import prepare as P
@@ -14,6 +15,68 @@ from topicsift.sources.tables import articles
 ID = "article_id"
 DISTINCT_COLUMNS = ("category", "title", "summary", "link", "source", "author", "lang")
 
+# DuckDB statements over the same tables stating each job's result.
+_NO_NULLS = " AND ".join(
+    f"{c} IS NOT NULL" for c in (
+        "article_id", "oid", "category", "title", "summary", "link", "source", "author",
+        "lang", "country", "source_rank", "published_at", "fetched_at", "media", "tags",
+    )
+)
+_USABLE_SQL = Q.usable_articles()
+# Fixed category codes in code order.
+FIXED_CODES = (
+    "science", "business", "economics", "finance", "tech", "gaming", "entertainment",
+    "sport", "beauty", "politics", "world", "energy", "food", "travel",
+)
+
+DROP_NULL_ROWS_SQL = f"SELECT * FROM articles WHERE {_NO_NULLS}"
+DROP_NULL_CATEGORY_SQL = "SELECT * FROM articles WHERE category IS NOT NULL"
+EXCLUDE_CATEGORIES_SQL = "SELECT * FROM articles WHERE category IS NOT NULL AND category NOT IN ('news', 'nation')"
+CLEAN_COLUMNS_SQL = (
+    f"SELECT article_id, {Q.clean_text('category')} AS category, "
+    f"{Q.clean_text('title')} AS title, {Q.clean_text('summary')} AS summary FROM articles"
+)
+ROW_COUNT_SQL = "SELECT count(*) AS n FROM articles"
+CATEGORY_COUNTS_SQL = "SELECT category, count(*) AS n FROM articles GROUP BY category"
+CLEANING_FUNNEL_SQL = f"""
+SELECT 'loaded' AS stage, count(*) AS n FROM articles
+UNION ALL SELECT 'no_nulls', count(*) FROM articles WHERE {_NO_NULLS}
+UNION ALL SELECT 'no_excluded', count(*) FROM articles WHERE {_NO_NULLS} AND category NOT IN ('news', 'nation')
+"""
+PREVIEW_ROWS_SQL = "SELECT article_id, category, title, summary FROM articles ORDER BY article_id LIMIT 5"
+DISTINCT_COUNTS_SQL = "\nUNION ALL ".join(
+    f"SELECT '{c}' AS column, count(DISTINCT {c}) AS n_distinct FROM articles" for c in DISTINCT_COLUMNS
+)
+CATEGORY_COUNTS_REPORT_SQL = f"SELECT category, count(*) AS n FROM ({_USABLE_SQL}) GROUP BY category"
+MAP_FIXED_LABELS_SQL = (
+    f"SELECT article_id, category, CAST(list_position([{', '.join(Q.quote(c) for c in FIXED_CODES)}], category) - 1 AS DOUBLE) AS code "
+    f"FROM (SELECT article_id, {Q.clean_text('category')} AS category FROM articles)"
+)
+_LABELS_SQL = f"""
+SELECT category, count(*) AS n,
+       CAST(row_number() OVER (ORDER BY count(*) DESC, category) - 1 AS DOUBLE) AS label
+FROM ({_USABLE_SQL}) GROUP BY category
+"""
+INDEX_LABELS_SQL = f"""
+SELECT u.article_id, u.category, l.label
+FROM ({_USABLE_SQL}) u JOIN ({_LABELS_SQL}) l ON u.category = l.category
+"""
+LABEL_TABLE_SQL = f"SELECT label, category, n FROM ({_LABELS_SQL})"
+WEIGHTED_SPLIT_SQL = (
+    f"SELECT article_id, CASE WHEN {Q.hash_bucket('article_id')} < 70 THEN 'train' ELSE 'test' END AS part "
+    "FROM articles"
+)
+EXACT_HOLDOUT_SQL = """
+SELECT article_id,
+       CASE WHEN row_number() OVER (ORDER BY md5('42:' || CAST(article_id AS VARCHAR)), article_id)
+                 <= ceil(0.2 * count(*) OVER ()) THEN 'test' ELSE 'train' END AS part
+FROM articles
+"""
+SPLIT_CLASS_BALANCE_SQL = f"""
+SELECT CASE WHEN {Q.hash_bucket('article_id')} < 80 THEN 'train' ELSE 'test' END AS part, category, count(*) AS n
+FROM ({_USABLE_SQL}) GROUP BY ALL
+"""
+
 
 def usable(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Usable articles: no null column, not excluded, text cleaned."""

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from topicsift.functions import tokens as K
+from topicsift.functions import text_sql as Q
 from topicsift.functions.text import clean_text
 from topicsift.operators import features as FT
 from topicsift.operators import prepare as P
@@ -19,6 +20,106 @@ from topicsift.sources.tables import articles, read_table
 
 ID = "article_id"
 
+# DuckDB statements over the same tables stating each job's result.
+_CLEANED_SQL = f"SELECT article_id, {Q.clean_text('summary')} AS text FROM articles"
+_TOKENS_SQL = f"SELECT article_id, {Q.tokenize('text')} AS tokens FROM ({_CLEANED_SQL})"
+_STOP_FREE_SQL = f"SELECT article_id, {Q.remove_stop_words('tokens')} AS tokens FROM ({_TOKENS_SQL})"
+
+TOKENIZE_TEXT_SQL = _TOKENS_SQL
+REMOVE_STOP_WORDS_SQL = _STOP_FREE_SQL
+REGEX_TOKENIZE_SQL = f"SELECT article_id, {Q.regex_tokenize('text')} AS tokens FROM ({_CLEANED_SQL})"
+TOKEN_COUNT_SQL = f"SELECT article_id, CAST(len(tokens) AS INTEGER) AS n_tokens FROM ({_TOKENS_SQL})"
+TOKEN_BIGRAMS_SQL = f"SELECT article_id, {Q.bigrams('tokens')} AS bigrams FROM ({_STOP_FREE_SQL})"
+
+# Each token position's candidates: the token, then its exception lemmas or,
+# for tokens not listed as a form, its suffix rewrites; the shortest candidate
+# found in the lexicon wins, ties in code-point order.
+LEMMATIZE_TOKENS_SQL = f"""
+WITH stop_free AS ({_STOP_FREE_SQL}),
+positions AS (
+  SELECT article_id, i, tokens[i] AS token
+  FROM (SELECT article_id, tokens, unnest(range(1, len(tokens) + 1)) AS i FROM stop_free)
+),
+forms AS (SELECT DISTINCT form, lemma FROM lemma_exceptions),
+rewrites AS (
+  SELECT p.article_id, p.i, p.token, r.candidate
+  FROM positions p,
+  LATERAL (SELECT unnest([
+    CASE WHEN suffix(p.token, 's') THEN left(p.token, length(p.token) - 1) END,
+    CASE WHEN suffix(p.token, 'ses') THEN left(p.token, length(p.token) - 2) END,
+    CASE WHEN suffix(p.token, 'xes') THEN left(p.token, length(p.token) - 2) END,
+    CASE WHEN suffix(p.token, 'zes') THEN left(p.token, length(p.token) - 2) END,
+    CASE WHEN suffix(p.token, 'ches') THEN left(p.token, length(p.token) - 2) END,
+    CASE WHEN suffix(p.token, 'shes') THEN left(p.token, length(p.token) - 2) END,
+    CASE WHEN suffix(p.token, 'men') THEN left(p.token, length(p.token) - 3) || 'man' END,
+    CASE WHEN suffix(p.token, 'ies') THEN left(p.token, length(p.token) - 3) || 'y' END
+  ]) AS candidate) r
+  WHERE p.token NOT IN (SELECT form FROM forms)
+),
+candidates AS (
+  SELECT article_id, i, token AS candidate FROM positions
+  UNION ALL
+  SELECT p.article_id, p.i, f.lemma FROM positions p JOIN forms f ON p.token = f.form
+  UNION ALL
+  SELECT article_id, i, candidate FROM rewrites WHERE candidate IS NOT NULL
+),
+best AS (
+  SELECT c.article_id, c.i, first(c.candidate ORDER BY length(c.candidate), c.candidate) AS lemma
+  FROM candidates c JOIN (SELECT DISTINCT lemma FROM lemmas) l ON c.candidate = l.lemma
+  GROUP BY c.article_id, c.i
+),
+replaced AS (
+  SELECT p.article_id, list(coalesce(b.lemma, p.token) ORDER BY p.i) AS tokens
+  FROM positions p LEFT JOIN best b ON p.article_id = b.article_id AND p.i = b.i
+  GROUP BY p.article_id
+)
+SELECT s.article_id,
+       CASE WHEN s.tokens IS NULL THEN NULL
+            WHEN len(s.tokens) = 0 THEN []::VARCHAR[]
+            ELSE r.tokens END AS tokens
+FROM stop_free s LEFT JOIN replaced r ON s.article_id = r.article_id
+"""
+
+# Terms of all rows ranked by total occurrences, ties in code-point order.
+BUILD_VOCABULARY_SQL = f"""
+WITH terms AS (SELECT unnest(tokens) AS term FROM ({_STOP_FREE_SQL})),
+counted AS (SELECT term, count(*) AS n FROM terms GROUP BY term),
+ranked AS (SELECT term, CAST(row_number() OVER (ORDER BY n DESC, term) - 1 AS INTEGER) AS idx, n FROM counted)
+SELECT term, idx, n FROM ranked WHERE idx < 262144
+"""
+
+BAG_OF_WORDS_SQL = f"""
+WITH stop_free AS ({_STOP_FREE_SQL}),
+vocabulary AS ({BUILD_VOCABULARY_SQL}),
+terms AS (SELECT article_id, unnest(tokens) AS term FROM stop_free)
+SELECT t.article_id, v.idx, v.term, CAST(count(*) AS DOUBLE) AS count
+FROM terms t JOIN vocabulary v ON t.term = v.term
+GROUP BY t.article_id, v.idx, v.term
+"""
+
+VOCABULARY_TFIDF_SQL = f"""
+WITH stop_free AS ({_STOP_FREE_SQL}),
+bag AS ({BAG_OF_WORDS_SQL}),
+n AS (SELECT count(*) AS n FROM articles WHERE summary IS NOT NULL),
+df AS (SELECT idx, count(DISTINCT article_id) AS df FROM bag GROUP BY idx)
+SELECT b.article_id, b.idx, b.count * ln((n.n + 1.0) / (df.df + 1.0)) AS weight
+FROM bag b JOIN df ON b.idx = df.idx, n
+"""
+
+TOP_TERMS_PER_CATEGORY_SQL = f"""
+WITH usable AS ({Q.usable_articles()}),
+tokens AS (
+  SELECT category, {Q.remove_stop_words(Q.tokenize('summary'))} AS tokens FROM usable
+),
+counted AS (SELECT category, unnest(tokens) AS term FROM tokens),
+totals AS (SELECT category, term, count(*) AS n FROM counted GROUP BY category, term),
+ranked AS (
+  SELECT category, CAST(row_number() OVER (PARTITION BY category ORDER BY n DESC, term) AS INTEGER) AS rank, term, n
+  FROM totals
+)
+SELECT category, rank, term, n FROM ranked WHERE rank <= 10
+"""
+
 
 def _tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(article_id, tokens)`` for every article."""
