@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from topicsift.functions.text import clean_text
 from topicsift.functions.tokens import bigrams, remove_stop_words, tokenize
+from topicsift.operators.generate import explode_rows, inline_rows
 from topicsift.operators.ranking import global_rank
 
 VOCABULARY_CAP = 262_144
@@ -51,7 +52,7 @@ def vector_entries(vec: Column | str) -> Column:
 def hashed_counts(df: DataFrame, id_col: str, tokens_col: str, num_features: int = HASH_BUCKETS) -> DataFrame:
     """Long table ``(id, bucket, count)``, one row per non-empty bucket."""
     vec = hashed_vector(df.select(id_col, tokens_col), tokens_col, "_tf", num_features)
-    return vec.select(id_col, F.inline(vector_entries("_tf"))).select(
+    return inline_rows(vec, [id_col], vector_entries("_tf")).select(
         id_col, F.col("index").alias("bucket"), F.col("value").alias("count")
     )
 
@@ -72,7 +73,7 @@ def idf_table(counts: DataFrame, key: str, n_docs: int | Column, key_values: Dat
 def term_counts(df: DataFrame, tokens_col: str) -> DataFrame:
     """``(term, n)``: occurrences of every term; hot terms combine map-side."""
     return (
-        df.select(F.explode(tokens_col).alias("term"))
+        explode_rows(df, [], tokens_col, "term")
         .groupBy("term")
         .agg(F.count(F.lit(1)).alias("n"))
     )
@@ -90,7 +91,7 @@ def build_vocabulary(df: DataFrame, tokens_col: str, size: int = VOCABULARY_CAP,
     """
     if doc_col:
         stats = (
-            df.select(F.col(doc_col), F.explode(tokens_col).alias("term"))
+            explode_rows(df, [doc_col], tokens_col, "term")
             .groupBy(doc_col, "term").agg(F.count(F.lit(1)).alias("c"))
             .groupBy("term").agg(F.sum("c").alias("n"), F.count(F.lit(1)).alias("df"))
         )
@@ -122,7 +123,7 @@ def bag_of_words(df: DataFrame, id_col: str, tokens_col: str, vocabulary: DataFr
     so it is broadcast and the join needs no shuffle and cannot skew.
     """
     occurrences = (
-        df.select(id_col, F.explode(tokens_col).alias("term"))
+        explode_rows(df, [id_col], tokens_col, "term")
         .groupBy(id_col, "term")
         .agg(F.count(F.lit(1)).cast("double").alias("count"))
     )

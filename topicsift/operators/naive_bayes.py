@@ -29,6 +29,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from topicsift.operators.generate import explode_rows
 from topicsift.operators.labels import MAX_LABELS
 from topicsift.operators.skew import hot_key_join
 
@@ -76,7 +77,7 @@ def fit_naive_bayes(train: DataFrame, label_col: str, tokens_col: str, smoothing
     stats = sorted(stats, key=lambda r: (-r["docs"], r[label_col]))
     classes = [r[label_col] for r in stats]
     pairs = (
-        rows.select(label_col, F.explode(tokens_col).alias("term"))
+        explode_rows(rows, [label_col], tokens_col, "term")
         .groupBy(label_col, "term")
         .agg(F.count(F.lit(1)).alias("c"))
     )
@@ -126,7 +127,7 @@ def predict_naive_bayes(model: NaiveBayesModel, docs: DataFrame, id_col: str, to
     """
     k = len(model.classes)
     occurrences = (
-        docs.select(id_col, F.explode(tokens_col).alias("term"))
+        explode_rows(docs, [id_col], tokens_col, "term")
         .groupBy(id_col, "term")
         .agg(F.count(F.lit(1)).alias("n"))
     )

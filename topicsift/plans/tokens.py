@@ -15,6 +15,7 @@ from topicsift.functions import tokens as K
 from topicsift.functions import text_sql as Q
 from topicsift.functions.text import clean_text
 from topicsift.operators import features as FT
+from topicsift.operators.generate import explode_rows
 from topicsift.operators import prepare as P
 from topicsift.sources.tables import articles, read_table
 
@@ -228,7 +229,7 @@ def top_terms_per_category(spark, tables_dir):
     """
     rows = FT.summary_tokens(P.usable_articles(articles(spark, tables_dir)), cleaned=True)
     pairs = (
-        rows.select("category", F.explode("tokens").alias("term"))
+        explode_rows(rows, ["category"], "tokens", "term")
         .groupBy("category", "term")
         .agg(F.count(F.lit(1)).alias("n"))
     )
@@ -242,7 +243,7 @@ def top_terms_per_category(spark, tables_dir):
 
 def approx_distinct_tokens(spark, tables_dir):
     """HyperLogLog++ estimate of the number of distinct summary terms (2% rsd)."""
-    toks = _tokens(spark, tables_dir).select(F.explode("tokens").alias("term"))
+    toks = explode_rows(_tokens(spark, tables_dir), [], "tokens", "term")
     return toks.agg(F.approx_count_distinct("term", 0.02).cast("long").alias("n_terms"))
 
 
