@@ -21,6 +21,7 @@ from topicsift.operators import labels as L
 from topicsift.operators import models as M
 from topicsift.operators import naive_bayes as NB
 from topicsift.operators import prepare as P
+from topicsift.operators.generate import explode_rows
 from topicsift.operators.split import weighted_split_column
 from topicsift.sources.tables import articles, messages
 
@@ -210,6 +211,61 @@ def score_messages_naive_bayes(spark, tables_dir):
     return pred.select("msg_id", F.col("predicted").alias("category"), "probability")
 
 
+def message_category_counts(spark, tables_dir):
+    """Distinct messages per channel, UTC day and flagship-predicted category.
+
+    The report that follows scoring: which categories arrive on which
+    channel each day.  A message with null text has a null category, which
+    is counted as its own group.  The day is taken from the instant in UTC,
+    whatever the session time zone.
+    """
+    model, _ = fit_flagship(spark, tables_dir)
+    msgs = (
+        messages(spark, tables_dir)
+        .select("msg_id", "channel", "sent_at", "message")
+        .dropDuplicates(["msg_id"])
+    )
+    toks = msgs.select(
+        "msg_id",
+        "channel",
+        F.date_from_unix_date(F.floor(F.unix_seconds("sent_at") / 86400).cast("int")).alias("day"),
+        K.remove_stop_words(K.tokenize(clean_text("message"))).alias("tokens"),
+    )
+    pred = NB.predict_naive_bayes(model, toks, "msg_id", "tokens", keep=["channel", "day"])
+    return pred.groupBy("channel", "day", F.col("predicted").alias("category")).agg(
+        F.count(F.lit(1)).alias("messages")
+    )
+
+
+def vocabulary_coverage(spark, tables_dir):
+    """How much of each held-out article the training vocabulary knows.
+
+    One row per held-out usable article: ``tokens`` (stop-word-free summary
+    tokens), ``known`` (those whose term is in the vocabulary built from the
+    training part, capped at 262,144 terms) and ``coverage`` (their share,
+    null for an article without tokens).  Low coverage on unseen text means
+    a larger cap or hash width is worth its memory.
+
+    The vocabulary is capped, so its term list is broadcast; occurrences
+    are combined per article before the lookup.
+    """
+    tagged = split_tokens(spark, tables_dir)
+    vocab = FT.build_vocabulary(_train(tagged), "tokens").select("term")
+    test = _test(tagged)
+    known = (
+        explode_rows(test, [ID], "tokens", "term")
+        .groupBy(ID, "term").agg(F.count(F.lit(1)).alias("c"))
+        .join(F.broadcast(vocab), "term")
+        .groupBy(ID).agg(F.sum("c").alias("known"))
+    )
+    totals = test.select(ID, F.size("tokens").cast("long").alias("tokens"))
+    joined = totals.join(known, ID, "left").fillna(0, ["known"])
+    return joined.select(
+        ID, "tokens", "known",
+        F.when(F.col("tokens") > 0, F.col("known") / F.col("tokens")).alias("coverage"),
+    )
+
+
 def _count_model_predictions(spark, tables_dir, estimator_factory, vocabulary_size=FT.VOCABULARY_CAP):
     tagged = split_tokens(spark, tables_dir)
     labels = [c for c, _ in L.label_counts(tagged.select("category"))]
