@@ -113,6 +113,32 @@ SELECT d.doc_id AS msg_id,
 FROM docs d JOIN best b ON b.doc_id = d.doc_id JOIN spread z ON z.doc_id = d.doc_id
 """
 
+MESSAGE_CATEGORY_COUNTS_SQL = f"""
+WITH scored AS ({SCORE_MESSAGES_NAIVE_BAYES_SQL}),
+msg AS (
+  SELECT DISTINCT msg_id, channel,
+         DATE '1970-01-01' + CAST(floor(epoch(sent_at) / 86400) AS INTEGER) AS day
+  FROM messages
+)
+SELECT m.channel, m.day, s.category, count(*) AS messages
+FROM msg m JOIN scored s ON s.msg_id = m.msg_id
+GROUP BY m.channel, m.day, s.category
+"""
+
+VOCABULARY_COVERAGE_SQL = f"""
+WITH {_NAIVE_BAYES_STATE_SQL},
+capped AS (SELECT term FROM train_terms GROUP BY term ORDER BY count(*) DESC, term LIMIT 262144),
+test AS (SELECT article_id, tokens FROM tagged WHERE NOT train),
+known AS (
+  SELECT article_id, count(*) AS known
+  FROM (SELECT article_id, unnest(tokens) AS term FROM test)
+  WHERE term IN (SELECT term FROM capped) GROUP BY article_id
+)
+SELECT t.article_id, CAST(len(t.tokens) AS BIGINT) AS tokens, coalesce(k.known, 0) AS known,
+       CASE WHEN len(t.tokens) > 0 THEN coalesce(k.known, 0) / len(t.tokens) END AS coverage
+FROM test t LEFT JOIN known k ON k.article_id = t.article_id
+"""
+
 CONFUSION_COUNTS_SQL = f"""
 SELECT category, predicted, count(*) AS n FROM ({NAIVE_BAYES_HOLDOUT_SQL}) GROUP BY category, predicted
 """
