@@ -121,35 +121,39 @@ def model_table(model: NaiveBayesModel, label_col: str = "category") -> DataFram
 def predict_naive_bayes(model: NaiveBayesModel, docs: DataFrame, id_col: str, tokens_col: str, keep=()) -> DataFrame:
     """``(id, *keep, predicted, probability)`` for every row of ``docs``.
 
-    A null token array gives null prediction and probability.  Per document,
-    term occurrences are combined before the join; the join broadcasts the
-    hot terms and shuffles only the cold ones (``hot_key_join``).
+    A null token array gives null prediction and probability; an empty one,
+    or one with no known term, gets the class with the highest prior.  Per
+    document, term occurrences are combined before the join; the join
+    broadcasts the hot terms and shuffles only the cold ones
+    (``hot_key_join``).
     """
     k = len(model.classes)
-    occurrences = (
-        explode_rows(docs, [id_col], tokens_col, "term")
-        .groupBy(id_col, "term")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
     keep = list(keep)
-    known = hot_key_join(occurrences, model.terms, "term", "weight").select(
-        id_col, *[F.lit(None).cast(docs.schema[c].dataType).alias(c) for c in keep],
-        F.lit(False).alias("_null"), "n", "log_num"
-    )
-    markers = docs.select(
-        id_col,
-        *keep,
+    # One pass over the documents: posexplode_outer keeps a row (null term)
+    # for a null or empty array, and the left join keeps unknown terms, so
+    # every document reaches the per-document aggregation without a second
+    # scan of its text.
+    exploded = docs.select(
+        id_col, *keep,
         F.col(tokens_col).isNull().alias("_null"),
-        F.lit(0).cast("long").alias("n"),
-        F.lit(None).cast("array<double>").alias("log_num"),
+        F.posexplode_outer(tokens_col).alias("_pos", "term"),
     )
-    zero = F.array_repeat(F.lit(0.0), k)
-    per_doc = known.unionByName(markers).groupBy(id_col).agg(
-        *[F.first(c, ignorenulls=True).alias(c) for c in keep],
+    occurrences = exploded.groupBy(id_col, *keep, "_null", "term").agg(F.count("_pos").alias("n"))
+    # Documents without tokens need no lookup; keeping their null-term rows
+    # out of the join keeps them from piling onto one shuffle key.
+    termless = occurrences.where(F.col("term").isNull()).withColumn(
+        "log_num", F.lit(None).cast("array<double>")
+    )
+    joined = hot_key_join(
+        occurrences.where(F.col("term").isNotNull()), model.terms, "term", "weight", how="left"
+    ).unionByName(termless)
+    per_doc = joined.groupBy(id_col).agg(
+        *[F.first(c).alias(c) for c in keep],
         F.max("_null").alias("_null"),
-        F.sum("n").alias("_known"),
+        F.sum(F.when(F.col("log_num").isNotNull(), F.col("n")).otherwise(0)).alias("_known"),
         F.collect_list(F.when(F.col("log_num").isNotNull(), F.struct("n", "log_num"))).alias("_parts"),
     )
+    zero = F.array_repeat(F.lit(0.0), k)
     summed = F.aggregate(
         "_parts",
         zero,

@@ -23,8 +23,9 @@ def hot_key_join(
     key: str,
     weight_col: str,
     max_hot: int = DEFAULT_MAX_HOT,
+    how: str = "inner",
 ) -> DataFrame:
-    """Inner join ``big`` to ``small`` on ``key``, broadcasting hot keys.
+    """Join ``big`` to ``small`` on ``key`` (``how``: inner or left), broadcasting hot keys.
 
     ``small`` has one row per key and a non-negative ``weight_col`` that
     predicts how often the key occurs in ``big`` (for a model table, the
@@ -41,4 +42,5 @@ def hot_key_join(
     )
     big_hot = flagged.where(F.col("_hot")).drop("_hot")
     big_cold = flagged.where(F.col("_hot").isNull()).drop("_hot")
-    return big_hot.join(F.broadcast(hot), key).unionByName(big_cold.join(cold, key))
+    # Every hot row finds its key, so the hot part is an inner join either way.
+    return big_hot.join(F.broadcast(hot), key).unionByName(big_cold.join(cold, key, how))
