@@ -13,7 +13,6 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicsift.operators.ranking import global_rank
 
 
 def digest(id_col: str, seed: int = 42) -> Column:
@@ -47,18 +46,56 @@ def weighted_split(df: DataFrame, id_col: str, weights=(0.7, 0.3), seed: int = 4
     return [tagged.where(F.col("_part") == n).drop("_part") for n in names]
 
 
+def _bucket_walk(counts: dict[str, int], position: int) -> tuple[str, int]:
+    """The bucket holding the ``position``-th row (1-based) in key order,
+    and the row's position inside it."""
+    for key in sorted(counts):
+        if position <= counts[key]:
+            return key, position
+        position -= counts[key]
+    raise ValueError("position beyond the counted rows")
+
+
+def holdout_cut(df: DataFrame, id_col: str, n_test: int, seed: int = 42):
+    """The ``(digest, id)`` key of the ``n_test``-th row in digest order.
+
+    ``id_col`` must be unique.  md5 digests are uniform, so the rows are
+    located by prefix histograms instead of a sort: the first four hex
+    digits give at most 65,536 counts, the next four narrow the cut to one
+    eight-digit bucket, whose few keys (about n / 2**32) are read and
+    ordered.  Each pass reads only the id column.
+    """
+    keyed = df.select(F.col(id_col).alias("_id"), digest(id_col, seed).alias("_digest"))
+    first = F.substring("_digest", 1, 4)
+    counts = {r["p"]: r["n"] for r in keyed.groupBy(first.alias("p")).count().withColumnRenamed("count", "n").collect()}
+    p1, k = _bucket_walk(counts, n_test)
+    inner = keyed.where(first == p1)
+    second = F.substring("_digest", 5, 4)
+    counts = {r["p"]: r["n"] for r in inner.groupBy(second.alias("p")).count().withColumnRenamed("count", "n").collect()}
+    p2, k = _bucket_walk(counts, k)
+    keys = sorted(
+        (r["_digest"], r["_id"])
+        for r in inner.where(second == p2).select("_digest", "_id").collect()
+    )
+    return keys[k - 1]
+
+
 def exact_holdout_column(df: DataFrame, id_col: str, test_size: float = 0.2, seed: int = 42, part_col: str = "part") -> DataFrame:
     """Mark exactly ``ceil(test_size * n)`` rows as ``test``, the rest ``train``.
 
-    Rows are ordered by the md5 digest of ``'<seed>:' + id``, ties by id,
-    with a distributed global rank.
+    Rows are ordered by the md5 digest of ``'<seed>:' + id``, ties by id;
+    ``id_col`` must be unique.  The cut key is found from small prefix
+    histograms (``holdout_cut``), so the rows themselves are never sorted,
+    shuffled or rewritten: each row compares its own key with the cut.
     """
-    keyed = df.withColumn("_digest", digest(id_col, seed))
-    n = keyed.count()
+    n = df.count()
     n_test = math.ceil(test_size * n)
-    ranked = global_rank(keyed, [F.col("_digest"), F.col(id_col)], "_rank")
-    part = F.when(F.col("_rank") < n_test, F.lit("test")).otherwise(F.lit("train"))
-    return ranked.withColumn(part_col, part).drop("_digest", "_rank")
+    if n_test == 0:
+        return df.withColumn(part_col, F.lit("train"))
+    cut_digest, cut_id = holdout_cut(df, id_col, n_test, seed)
+    d = digest(id_col, seed)
+    in_test = (d < F.lit(cut_digest)) | ((d == F.lit(cut_digest)) & (F.col(id_col) <= F.lit(cut_id)))
+    return df.withColumn(part_col, F.when(in_test, F.lit("test")).otherwise(F.lit("train")))
 
 
 def exact_holdout(df: DataFrame, id_col: str, test_size: float = 0.2, seed: int = 42):
