@@ -1,4 +1,4 @@
-"""White space, shared by the text operators.
+"""Words, white space and the held-out fold, shared by the operators.
 
 Words are runs of characters other than the six ASCII white-space
 characters: space, tab, line feed, vertical tab, form feed, carriage return.
@@ -21,3 +21,8 @@ def without_white_space(text: Column) -> Column:
 def word_count(text: Column) -> Column:
     """Number of words of ``text``; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+
+
+def held_out(id_col: str) -> Column:
+    """Whether a row is in the fifth of the ids whose labels are kept for evaluation."""
+    return F.crc32(F.col(id_col).cast("string").cast("binary")) % 5 == 0
