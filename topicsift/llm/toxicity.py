@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 import numpy as np
 import pyarrow as pa
@@ -58,16 +58,22 @@ class ExampleIndex:
     ids: list
     toxic: np.ndarray
     votes: np.ndarray  # rows each example stands for
-    weights: np.ndarray  # term x example, columns of length 1
+    postings: tuple[np.ndarray, np.ndarray, np.ndarray]  # term, example, weight; an example has length 1
     slope: float = 0.0
     offset: float = 0.0
 
     def __post_init__(self):
-        blocks = range(0, max(1, self.weights.shape[1]), BLOCK)
+        self.weights = np.zeros((len(self.terms), len(self.ids)), np.float32)
+        self.weights[self.postings[:2]] = self.postings[2]
+        blocks = range(0, max(1, len(self.ids)), BLOCK)
         self.block_max = np.stack(
             [self.weights[:, b : b + BLOCK].max(axis=1, initial=0.0) for b in blocks], axis=1
         )
 
+    def __reduce__(self):
+        """Only the postings travel to the executors; the blocks are laid out there."""
+        return ExampleIndex, tuple(getattr(self, f.name) for f in fields(self))
+
     def vector(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """Positions and weights of the known terms of ``text``; length 1, or empty."""
         found = {}
@@ -88,10 +94,10 @@ class ExampleIndex:
         bounds = weight @ self.block_max[at]
         near, similar = np.zeros(0, np.int64), np.zeros(0)
         for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(near) == NEIGHBOURS and bounds[block] < similar[-1] - 1e-9:
+            if bounds[block] <= 0 or len(near) == NEIGHBOURS and bounds[block] < similar[-1] - 1e-5:
                 break
             columns = slice(block * BLOCK, (block + 1) * BLOCK)
-            scores = np.round(weight @ self.weights[at, columns], 12)
+            scores = np.round(weight @ self.weights[at, columns], 6)
             new = np.flatnonzero(scores > 0)
             near = np.concatenate([near, new + block * BLOCK])
             similar = np.concatenate([similar, scores[new]])
@@ -187,7 +193,8 @@ def fit_examples(
     terms = {t: i for i, t in enumerate(_telling_terms(examples))}
     rows, seen = _document_frequencies(docs, text_col, terms) if terms else (0, np.zeros(0))
     idf = np.log((1 + rows) / (1 + seen)) + 1
-    blank = ExampleIndex(terms, idf, [], np.zeros(0), np.zeros(0), np.zeros((len(terms), 0)))
+    none = np.zeros(0, np.int64)
+    blank = ExampleIndex(terms, idf, [], np.zeros(0), np.zeros(0), (none, none, np.zeros(0)))
 
     def vectors(batches):
         for batch in batches:
@@ -198,11 +205,11 @@ def fit_examples(
     kind = examples.schema["id"].dataType.simpleString()
     found = examples.mapInArrow(vectors, f"id {kind}, label int, votes double, at array<long>, weight array<double>").collect()
     found.sort(key=lambda r: (r["at"], r["weight"], r["label"], r["id"]))  # alike examples share blocks
-    weights = np.zeros((len(terms), len(found)))
-    for i, row in enumerate(found):
-        weights[row["at"], i] = row["weight"]
+    sizes = [len(r["at"]) for r in found]
+    term, weight = (np.array([x for r in found for x in r[c]], kind) for c, kind in (("at", np.int64), ("weight", float)))
+    postings = (term, np.repeat(np.arange(len(found)), sizes), weight)
     toxic = np.array([r["label"] for r in found], float)
-    index = ExampleIndex(terms, idf, [r["id"] for r in found], toxic, np.array([r["votes"] for r in found], float), weights)
+    index = ExampleIndex(terms, idf, [r["id"] for r in found], toxic, np.array([r["votes"] for r in found], float), postings)
     index.slope, index.offset = _calibration(examples, index)
     return index
 
