@@ -5,7 +5,8 @@ vectors, and the nearest ones vote, each with its similarity.  The search is
 exact.  The examples sit in an inverted index whose postings are cut into
 blocks; each term knows its largest weight in every block, which bounds the
 similarity of all examples of a block at once.  Blocks are scored from the
-highest bound down, until no bound reaches the nearest examples found.
+highest bound down, a few and then more at a time, until no bound reaches the
+nearest examples found.
 
 The vector space has the terms that tell the two labels of the examples
 apart: words, and word beginnings so that unseen endings still match.
@@ -28,9 +29,11 @@ from topicsift.sources.tables import read_table
 
 MAX_EXAMPLES = 3000  # labelled rows used of each label
 MAX_TERMS = 2048
-MIN_EVIDENCE = 12.0  # likelihood ratio statistic; about one chance term in 2,000
+MIN_EVIDENCE = 15.0  # likelihood ratio statistic; chance exceeds it for one term in 10,000
+OFTEN = 3
 NEIGHBOURS = 10
 BLOCK = 64
+FIRST_BLOCKS = 4  # scored together at first; eight times as many in each further round
 
 # Bytes that part words: ASCII characters other than letters.
 _LETTERS = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
@@ -38,7 +41,12 @@ _BEGINNINGS = (4, 5)
 
 
 def term_counts(text: str | None) -> dict[bytes, int]:
-    """Lower-cased words of ``text`` and their beginnings (marked ``^``) with their counts."""
+    """Lower-cased words of ``text`` and their beginnings (marked ``^``) with their counts.
+
+    A beginning met ``OFTEN`` times or more is a term of its own besides
+    (marked ``+``): the cosine only sees proportions, and a text that insults
+    throughout differs from one that has such a word once.
+    """
     words = Counter((text or "").lower().encode("utf-8", "surrogatepass").translate(_LETTERS).split())
     out = dict(words)
     for word, n in words.items():
@@ -46,6 +54,7 @@ def term_counts(text: str | None) -> dict[bytes, int]:
             if len(word) > size:
                 start = b"^" + word[:size]
                 out[start] = out.get(start, 0) + n
+    out.update([(b"+" + t[1:], n) for t, n in out.items() if n >= OFTEN and t[0] == 94])
     return out
 
 
@@ -63,12 +72,10 @@ class ExampleIndex:
     offset: float = 0.0
 
     def __post_init__(self):
-        self.weights = np.zeros((len(self.terms), len(self.ids)), np.float32)
-        self.weights[self.postings[:2]] = self.postings[2]
-        blocks = range(0, max(1, len(self.ids)), BLOCK)
-        self.block_max = np.stack(
-            [self.weights[:, b : b + BLOCK].max(axis=1, initial=0.0) for b in blocks], axis=1
-        )
+        term, example, weight = self.postings
+        self.blocks = np.zeros((len(self.ids) // BLOCK + 1, len(self.terms), BLOCK), np.float32)
+        self.blocks[example // BLOCK, term, example % BLOCK] = weight
+        self.block_max = self.blocks.max(axis=2)
 
     def __reduce__(self):
         """Only the postings travel to the executors; the blocks are laid out there."""
@@ -91,16 +98,20 @@ class ExampleIndex:
         at, weight = self.vector(text)
         if not len(at):
             return at, weight
-        bounds = weight @ self.block_max[at]
-        near, similar = np.zeros(0, np.int64), np.zeros(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(near) == NEIGHBOURS and bounds[block] < similar[-1] - 1e-5:
+        weight = weight.astype(np.float32)
+        bounds = self.block_max[:, at] @ weight
+        waiting = np.argsort(-bounds, kind="stable")
+        near, similar, take = np.zeros(0, np.int64), np.zeros(0), FIRST_BLOCKS
+        while True:
+            least = similar[-1] - 1e-5 if len(near) == NEIGHBOURS else 1e-9
+            waiting = waiting[bounds[waiting] >= least]
+            if not len(waiting):
                 break
-            columns = slice(block * BLOCK, (block + 1) * BLOCK)
-            scores = np.round(weight @ self.weights[at, columns], 6)
-            new = np.flatnonzero(scores > 0)
-            near = np.concatenate([near, new + block * BLOCK])
-            similar = np.concatenate([similar, scores[new]])
+            now, waiting, take = waiting[:take], waiting[take:], 8 * take
+            scores = np.round(weight @ self.blocks[now[:, None], at], 6)
+            block, column = np.nonzero(scores > (similar[-1] - 1e-5 if len(near) == NEIGHBOURS else 0))
+            near = np.concatenate([near, now[block] * BLOCK + column])
+            similar = np.concatenate([similar, scores[block, column]])
             if but is not None:
                 near, similar = near[near != but], similar[near != but]
             best = np.lexsort((near, -similar))[:NEIGHBOURS]
