@@ -30,10 +30,15 @@ UNITS = (
 _PUNCTUATION = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum())
 
 
+def _bound(value: Column, body) -> Column:
+    """``body(value)`` with ``value`` computed once, even where ``body`` uses it in a loop."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
 def _tokens(text: Column) -> Column:
     """Words without ASCII punctuation; a word of nothing else disappears."""
-    plain = F.trim(F.regexp_replace(F.translate(text, _PUNCTUATION, ""), r"[\x20\x09-\x0D]+", " "))
-    return F.when(plain == "", F.array().cast("array<string>")).otherwise(F.split(plain, " "))
+    spaced = F.translate(text, "\t\n\x0b\f\r" + _PUNCTUATION, " " * 5)
+    return F.filter(F.split(spaced, " "), lambda t: t != "")
 
 
 def words(text: Column) -> Column:
@@ -47,7 +52,7 @@ def template(text: Column) -> Column:
     often stand there.
     """
     numbers = F.regexp_replace(text, r"(?<!\S)[^\s\p{L}\p{N}]*\p{N}\S*", NUMBER)
-    units = F.regexp_replace(numbers, rf"(?i)(?<={NUMBER}\s)(?:{UNITS})(?=[\s.,;:!?)]|$)(?=[^\n]*)", UNIT)
+    units = F.regexp_replace(numbers, rf"(?i)(?<={NUMBER}\s)(?:{UNITS})(?=[\s.,;:!?)]|$)", UNIT)
     names = F.regexp_replace(
         units, r"(?<!\S)[^\s\p{L}]*\p{Lu}\S*|(?:^|(?<=[.!?]\s)|(?<=\n))[^\s\p{L}]*\p{L}\S*", NAME
     )
@@ -56,11 +61,13 @@ def template(text: Column) -> Column:
 
 def _windows(tokens: Column) -> Column:
     """Hash of every window of ``tokens``, in order."""
-    hashes = F.transform(tokens, lambda t: F.xxhash64(t))
-    last = F.size(tokens) - WINDOW
-    return F.when(
-        last >= 0, F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(F.slice(hashes, i + 1, WINDOW)))
-    )
+
+    def listed(hashes: Column) -> Column:
+        last = F.size(hashes) - WINDOW
+        starts = F.when(last >= 0, F.sequence(F.lit(0), last))
+        return F.transform(starts, lambda i: F.xxhash64(F.slice(hashes, i + 1, WINDOW)))
+
+    return _bound(F.transform(tokens, lambda t: F.xxhash64(t)), listed)
 
 
 def _is_slot(token: Column) -> Column:
@@ -114,15 +121,18 @@ def find_items(
         .checkpoint()
     )
     slots = known.select("item", F.col("words").alias("item_words"), "slots").distinct()
-    pairs = F.transform(
-        F.filter("slots", lambda s: F.exists("at", lambda a: (a <= s) & (s < a + WINDOW))),
-        lambda s: F.struct(F.get("item_words", s).alias("item"), F.get("words", s + F.col("first_word")).alias("doc")),
+    met = F.filter("slots", lambda s: F.exists("at", lambda a: (a <= s) & (s < a + WINDOW)))
+    pairs = _bound(
+        words(F.col("text")),
+        lambda own: F.transform(
+            met,
+            lambda s: F.struct(F.get("item_words", s).alias("item"), F.get(own, s + F.col("first_word")).alias("doc")),
+        ),
     )
     kinds = lambda of: F.size(F.array_distinct(of))
     held = (
         texts.join(found, "id")
         .join(slots, "item")
-        .select("id", "item", "share", "first_word", "item_words", "slots", "at", words(F.col("text")).alias("words"))
         .select("id", "item", "share", "first_word", pairs.alias("pairs"))
         .where((kinds(F.col("pairs")) == kinds(F.col("pairs.item"))) & (kinds(F.col("pairs")) == kinds(F.col("pairs.doc"))))
         .withColumn("changed", F.exists("pairs", lambda p: p["item"] != p["doc"]))

@@ -168,6 +168,15 @@ def mix_sources(
     return out.select(F.col("unit").alias(id_col), "size", "source", "source_size", "target", copies.cast("long").alias("copies"))
 
 
+def take_copies(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", text_col: str = "text", seed: int = 0) -> DataFrame:
+    """``docs`` with every row as often as the mix takes it."""
+    copies = mix_sources(docs, id_col, source_col, text_col, seed=seed)
+    copies = copies.groupBy(F.col(id_col).alias("_unit"), F.col("source").alias("_from")).agg(F.max("copies").alias("_copies"))
+    same = docs[id_col].eqNullSafe(copies["_unit"]) & docs[source_col].eqNullSafe(copies["_from"])
+    taken = docs.join(copies.where("_copies > 0"), same)
+    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
+
+
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words the mix takes from every document."""
     mixed = mix_sources(read_table(spark, tables_dir, "documents"))
