@@ -135,20 +135,21 @@ def _paragraph_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def _shared(batches):
-    """Of rows sorted by key, those whose key another row has too."""
-    last = None
+    """Of rows sorted by key and item, those whose key another item has too, each once."""
+    keys = items = np.zeros(0, np.int64)
+    company = np.zeros(0, bool)  # whether the row held back shares its key with an earlier one
     for batch in batches:
-        keys, items = (batch.column(n).to_numpy() for n in ("key", "item"))
-        if last is not None:
-            keys, items = np.r_[last[0], keys], np.r_[last[1], items]
+        if not batch.num_rows:
+            continue
+        keys, items = np.r_[keys, batch.column("key").to_numpy()], np.r_[items, batch.column("item").to_numpy()]
+        new = np.r_[True, (keys[1:] != keys[:-1]) | (items[1:] != items[:-1])]
+        keys, items = keys[new], items[new]
         same = keys[1:] == keys[:-1]
-        keep = np.r_[last is not None and last[2], same] | np.r_[same, False]
-        # The last row waits for its successor; a flag says whether it already has company.
-        last = keys[-1:], items[-1:], bool(keep[-1])
-        keep[-1] = False
-        yield pa.RecordBatch.from_arrays([pa.array(keys[keep]), pa.array(items[keep])], ["key", "item"])
-    if last is not None and last[2]:
-        yield pa.RecordBatch.from_arrays([pa.array(last[0]), pa.array(last[1])], ["key", "item"])
+        keep = np.r_[company if len(company) else [False], same] | np.r_[same, False]
+        yield pa.RecordBatch.from_arrays([pa.array(x[:-1][keep[:-1]]) for x in (keys, items)], ["key", "item"])
+        keys, items, company = keys[-1:], items[-1:], keep[-1:]
+    if company.any():
+        yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(items)], ["key", "item"])
 
 
 def shingle_sets(column: pa.Array) -> np.ndarray:
@@ -186,8 +187,8 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     folder = fresh_folder(spark, "paragraphs")
     list_paragraphs(docs, id_col, text_col).write.parquet(folder)
     places = spark.read.parquet(folder)
-    bands = places.select(F.explode("bands").alias("key"), F.col("paragraph").alias("item")).distinct()
-    groups = bands.repartition("key").sortWithinPartitions("key").mapInArrow(_shared, "key long, item long").checkpoint()
+    bands = places.select(F.explode("bands").alias("key"), F.col("paragraph").alias("item"))
+    groups = bands.repartition("key").sortWithinPartitions("key", "item").mapInArrow(_shared, "key long, item long").checkpoint()
     texts = _paragraph_texts(docs, id_col, text_col)
     wanted = groups.select("item").distinct()
     texts = texts.join(wanted, "item", "left_semi").dropDuplicates(["item"])
