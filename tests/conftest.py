@@ -6,7 +6,6 @@
 
 from __future__ import annotations
 
-import math
 import os
 import sys
 import tempfile
@@ -53,19 +52,3 @@ def small_dir(data_root) -> str:
 @pytest.fixture(scope="session")
 def odd_dir(data_root) -> str:
     return os.path.join(data_root, "odd")
-
-
-def normalize(value):
-    """Comparable form of a result value: floats rounded, lists as tuples."""
-    if isinstance(value, float):
-        if math.isnan(value):
-            return "nan"
-        return round(value, 6)
-    if isinstance(value, (list, tuple)):
-        return tuple(normalize(v) for v in value)
-    return value
-
-
-def as_bag(rows) -> list:
-    """Rows as a sorted list of normalized tuples (order-insensitive comparison)."""
-    return sorted((tuple(normalize(v) for v in r) for r in rows), key=repr)

@@ -42,7 +42,7 @@ def test_null_filter_reaches_the_scan(spark, tmp_path):
 def test_label_order_ties_alphabetical(spark):
     df = spark.createDataFrame([("b",), ("a",), ("c",), ("c",), ("b",), ("a",), ("d",), (None,)], "category string")
     assert L.label_counts(df) == [("a", 2), ("b", 2), ("c", 2), ("d", 1)]
-    indexed, _ = L.index_labels(df)
+    indexed = L.index_labels(df)
     got = {r["category"]: r["label"] for r in indexed.collect()}
     assert got == {"a": 0.0, "b": 1.0, "c": 2.0, "d": 3.0, None: None}
 

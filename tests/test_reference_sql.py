@@ -13,7 +13,7 @@ import os
 import duckdb
 import pytest
 
-from conftest import normalize
+from result_rows import normalize
 from topicsift.plans import classify, cleaning, collection, tokens
 
 MODULES = (classify, cleaning, collection, tokens)

@@ -28,7 +28,7 @@ def _empty() -> Column:
 def tokenize(c: Column | str) -> Column:
     """Lower-case and split at each whitespace character (``Tokenizer``)."""
     text = F.lower(_col(c))
-    body = F.regexp_replace(text, r"\s+$", "")
+    body = F.regexp_replace(text, r"\s+\z", "")
     return (
         F.when(text.isNull(), F.lit(None).cast("array<string>"))
         .when(text == "", F.array(F.lit("")))

@@ -11,13 +11,16 @@ the vocabulary cap.
 from __future__ import annotations
 
 from pyspark.ml.feature import CountVectorizerModel, HashingTF
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from topicsift.functions.text import clean_text
 from topicsift.functions.tokens import bigrams, remove_stop_words, tokenize
 from topicsift.operators.generate import explode_rows, inline_rows
 from topicsift.operators.ranking import global_rank
+from topicsift.session import fresh_folder
 
 VOCABULARY_CAP = 262_144
 HASH_BUCKETS = 100
@@ -79,8 +82,8 @@ def term_counts(df: DataFrame, tokens_col: str) -> DataFrame:
     )
 
 
-def build_vocabulary(df: DataFrame, tokens_col: str, size: int = VOCABULARY_CAP, doc_col: str | None = None) -> DataFrame:
-    """The ``size`` most frequent terms as ``(term, idx, n[, df])``.
+def build_vocabulary(df: DataFrame, tokens_col: str, size: int | None = VOCABULARY_CAP, doc_col: str | None = None) -> DataFrame:
+    """The ``size`` most frequent terms (None: all) as ``(term, idx, n[, df])``.
 
     With ``doc_col`` the table also carries ``df``, the number of distinct
     ``doc_col`` values whose tokens hold the term.
@@ -99,7 +102,7 @@ def build_vocabulary(df: DataFrame, tokens_col: str, size: int = VOCABULARY_CAP,
         stats = term_counts(df, tokens_col)
     ranked = global_rank(stats, [F.desc("n"), F.asc("term")], "idx")
     cols = ["term", F.col("idx").cast("int").alias("idx"), "n"] + (["df"] if doc_col else [])
-    return ranked.where(F.col("idx") < size).select(*cols)
+    return (ranked if size is None else ranked.where(F.col("idx") < size)).select(*cols)
 
 
 def vocabulary_terms(vocabulary: DataFrame, limit: int | None = None) -> list[str]:
@@ -132,6 +135,42 @@ def bag_of_words(df: DataFrame, id_col: str, tokens_col: str, vocabulary: DataFr
     )
 
 
+def add_word_counts(df: DataFrame, id_col: str, tokens_cols: dict[str, str]) -> DataFrame:
+    """``df`` with a vector of word counts over all terms for each tokens column.
+
+    ``tokens_cols`` maps tokens columns to new vector columns; ``id_col`` is
+    unique.  The terms never meet on the driver: counts are joined with the
+    numbered terms and gathered per row in the layout in which Spark stores
+    sparse vectors.  The rows are written once and read back with the vector
+    type.
+    """
+    spark = df.sparkSession
+    out = df
+    for tokens_col, new in tokens_cols.items():
+        terms = build_vocabulary(df, tokens_col, None).select("term", "idx")
+        size = terms.count()
+        entries = (
+            explode_rows(df, [id_col], tokens_col, "term")
+            .groupBy(id_col, "term")
+            .agg(F.count(F.lit(1)).cast("double").alias("n"))
+            .join(terms, "term")
+            .groupBy(id_col)
+            .agg(F.array_sort(F.collect_list(F.struct("idx", "n"))).alias("_entries"))
+        )
+        vector = F.struct(
+            F.lit(0).cast("tinyint").alias("type"),
+            F.lit(size).cast("int").alias("size"),
+            F.coalesce(F.col("_entries.idx"), F.array().cast("array<int>")).alias("indices"),
+            F.coalesce(F.col("_entries.n"), F.array().cast("array<double>")).alias("values"),
+        )
+        out = out.join(entries, id_col, "left").withColumn(new, vector).drop("_entries")
+    folder = fresh_folder(spark, "word-counts")
+    out.write.parquet(folder)
+    vectors = set(tokens_cols.values())
+    schema = StructType([StructField(f.name, VectorUDT() if f.name in vectors else f.dataType) for f in out.schema])
+    return spark.read.schema(schema).parquet(folder)
+
+
 # WordNet's noun suffix rules: inflected ending -> base ending.
 NOUN_SUFFIX_RULES = (
     ("s", ""),
@@ -183,9 +222,9 @@ def lemma_map(lemmas: DataFrame, exceptions: DataFrame) -> DataFrame:
 def lemmatize(df: DataFrame, id_col: str, tokens_col: str, lemmas: DataFrame, exceptions: DataFrame) -> DataFrame:
     """``(id, tokens)`` with tokens replaced by noun lemmas, length and order kept.
 
-    Tokens are exploded with their positions, looked up in the broadcast
-    lemma map (bounded by the lexicon, see ``lemma_map``) and regrouped by
-    id in one shuffle.  Null arrays stay null and empty arrays stay empty.
+    Tokens are exploded with their positions, looked up in the lemma map
+    (which Spark broadcasts only while the lexicon is small, see
+    ``lemma_map``) and regrouped by id in one shuffle.  Null arrays stay null and empty arrays stay empty.
     """
     mapping = lemma_map(lemmas, exceptions)
     exploded = df.select(
@@ -193,7 +232,7 @@ def lemmatize(df: DataFrame, id_col: str, tokens_col: str, lemmas: DataFrame, ex
         F.col(tokens_col).isNull().alias("_null"),
         F.posexplode_outer(tokens_col).alias("pos", "form"),
     )
-    mapped = exploded.join(F.broadcast(mapping), "form", "left").select(
+    mapped = exploded.join(mapping, "form", "left").select(
         id_col, "_null", "pos", F.coalesce("lemma", "form").alias("tok")
     )
     pair = F.when(F.col("pos").isNotNull(), F.struct("pos", "tok"))

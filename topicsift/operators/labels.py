@@ -1,9 +1,9 @@
 """Category labels.
 
 Categories are numbered 0.0, 1.0, ... by descending row count, ties in
-code-point order (MLlib's ``StringIndexer`` ordering).  The label list is
-fitted state: it has one entry per distinct category, and is checked
-against ``MAX_LABELS`` before it is brought to the driver.
+code-point order (MLlib's ``StringIndexer`` ordering).  Tables of labels are
+ranked by Spark and take any number of categories.  A classifier needs its
+label list on the driver, so that list is checked against ``MAX_LABELS``.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from pyspark.ml.feature import IndexToString, StringIndexerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from topicsift.operators.ranking import global_rank
+
 MAX_LABELS = 100_000
 
 # The fixed category dictionary of the web route, in code order 0 to 13.
@@ -31,22 +33,21 @@ def label_counts(df: DataFrame, col: str = "category") -> list[tuple[str, int]]:
     return sorted(((r[col], r["n"]) for r in rows), key=lambda p: (-p[1], p[0]))
 
 
-def label_frame(spark, ordered: list[tuple[str, int]], col: str = "category") -> DataFrame:
-    """Small ``(label, category, n)`` table of a fitted label list."""
-    rows = [(float(i), c, n) for i, (c, n) in enumerate(ordered)]
-    return spark.createDataFrame(rows, f"label double, {col} string, n bigint")
+def label_frame(df: DataFrame, col: str = "category") -> DataFrame:
+    """``(label, category, n)`` for every category of ``df``."""
+    counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("n"))
+    ranked = global_rank(counts, [F.desc("n"), F.asc(col)], "label")
+    return ranked.select(F.col("label").cast("double").alias("label"), col, "n")
 
 
-def index_labels(df: DataFrame, col: str = "category", out: str = "label"):
-    """``(df with out, ordered labels)``; the label table is broadcast (bounded)."""
-    ordered = label_counts(df, col)
-    table = label_frame(df.sparkSession, ordered, col).select(col, F.col("label").alias(out))
-    return df.join(F.broadcast(table), col, "left"), ordered
+def index_labels(df: DataFrame, col: str = "category", out: str = "label") -> DataFrame:
+    """``df`` with each row's label in ``out``; null for a null category."""
+    return df.join(label_frame(df, col).select(col, F.col("label").alias(out)), col, "left")
 
 
 def indexer(labels: list[str], col: str = "category", out: str = "label") -> StringIndexerModel:
-    """MLlib indexer for a fitted label list; unseen categories get index K."""
-    return StringIndexerModel.from_labels(labels, inputCol=col, outputCol=out, handleInvalid="keep")
+    """MLlib indexer for a fitted label list, which must cover every row."""
+    return StringIndexerModel.from_labels(labels, inputCol=col, outputCol=out, handleInvalid="error")
 
 
 def decoder(labels: list[str], col: str = "prediction", out: str = "predicted") -> IndexToString:

@@ -101,17 +101,17 @@ def cleaning_funnel(df: DataFrame) -> DataFrame:
 def distinct_counts(df: DataFrame, cols) -> DataFrame:
     """Exact number of distinct non-null values per column.
 
-    The columns are unpivoted into ``(column, value)`` pairs and
-    de-duplicated in one shuffle; hot values collapse in the map-side
-    partial aggregation before they are shuffled.
+    The columns are unpivoted into ``(column, digest)`` pairs and
+    de-duplicated in one shuffle, which moves 256-bit digests rather than
+    whole texts; hot values collapse before it.  A column without any value
+    counts 0.
     """
     pairs = df.select(
         F.explode(
-            F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in cols])
+            F.array(*[F.struct(F.lit(c).alias("column"), F.sha2(F.col(c).cast("string"), 256).alias("value")) for c in cols])
         ).alias("p")
     ).select("p.column", "p.value")
-    distinct = pairs.where(F.col("value").isNotNull()).distinct()
-    return distinct.groupBy("column").agg(F.count(F.lit(1)).alias("n_distinct"))
+    return pairs.distinct().groupBy("column").agg(F.count("value").alias("n_distinct"))
 
 
 def preview_rows(df: DataFrame, id_col: str, n: int = 5) -> DataFrame:

@@ -8,7 +8,8 @@ so every job sees the same parts whatever the partitioning.  Feature state
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.ml.feature import IDF, HashingTF
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import IDF, HashingTF, VectorSlicer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -319,29 +320,28 @@ def train_boosted_trees_ovr(spark, tables_dir):
 def model_comparison(spark, tables_dir):
     """Held-out accuracy of logistic regression, naive Bayes and random forest.
 
-    The split token table is computed once and kept for all three models.
+    One vocabulary and one stored vector column serve all three models.  Its
+    slots are ordered by frequency, so the forest takes the first ones.
     """
-    tagged = split_tokens(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    tagged = split_tokens(spark, tables_dir)
+    labels = [c for c, _ in L.label_counts(tagged.select("category"))]
+    indexed = L.indexer(labels).transform(tagged)
+    counts, _ = M.word_count_features(_train(indexed), [], "tokens")
+    ready = counts.transform(indexed).drop("tokens").persist(StorageLevel.MEMORY_AND_DISK)
+    frequent = VectorSlicer(
+        inputCol="features", outputCol="frequent", indices=list(range(min(M.TREE_VOCABULARY, len(counts.vocabulary))))
+    )
     try:
-        labels = [c for c, _ in L.label_counts(tagged.select("category"))]
-        indexed = L.indexer(labels).transform(tagged)
-        train, test = _train(indexed), _test(indexed)
-        _, (train_cv, test_cv) = M.word_count_features(train, [test], "tokens")
-        _, (train_rf, test_rf) = M.word_count_features(train, [test], "tokens", size=M.TREE_VOCABULARY)
-        results = []
-        lr = M.logistic_regression().fit(train_cv)
-        lr_pred = M.predict_categories(lr, test_cv, labels, ["category"])
-        results.append(("logistic_regression", lr_pred))
-        nb = NB.fit_naive_bayes(train, "category", "tokens")
-        nb_pred = NB.predict_naive_bayes(nb, test, ID, "tokens", keep=["category"])
-        results.append(("naive_bayes", nb_pred))
-        rf = M.random_forest().fit(train_rf)
-        rf_pred = M.predict_categories(rf, test_rf, labels, ["category"])
-        results.append(("random_forest", rf_pred))
-        rows = [(name, E.accuracy(pred).first()["accuracy"]) for name, pred in results]
-        nb.unpersist()
+        rows = []
+        for name, estimator, data in (
+            ("logistic_regression", M.logistic_regression(), ready),
+            ("naive_bayes", NaiveBayes(smoothing=1.0), ready),
+            ("random_forest", M.random_forest(features="frequent"), frequent.transform(ready)),
+        ):
+            predicted = M.predict_categories(estimator.fit(_train(data)), _test(data), labels, ["category"])
+            rows.append((name, E.accuracy(predicted).first()["accuracy"]))
     finally:
-        tagged.unpersist()
+        ready.unpersist()
     return spark.createDataFrame(rows, "model string, accuracy double")
 
 

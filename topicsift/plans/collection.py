@@ -10,7 +10,7 @@ from topicsift.functions.text import clean_text
 from topicsift.operators import labels as L
 from topicsift.operators import prepare as P
 from topicsift.operators import split as S
-from topicsift.sources.tables import articles
+from topicsift.sources.tables import articles, read_table
 
 ID = "article_id"
 DISTINCT_COLUMNS = ("category", "title", "summary", "link", "source", "author", "lang")
@@ -23,12 +23,6 @@ _NO_NULLS = " AND ".join(
     )
 )
 _USABLE_SQL = Q.usable_articles()
-# Fixed category codes in code order.
-FIXED_CODES = (
-    "science", "business", "economics", "finance", "tech", "gaming", "entertainment",
-    "sport", "beauty", "politics", "world", "energy", "food", "travel",
-)
-
 DROP_NULL_ROWS_SQL = f"SELECT * FROM articles WHERE {_NO_NULLS}"
 DROP_NULL_CATEGORY_SQL = "SELECT * FROM articles WHERE category IS NOT NULL"
 EXCLUDE_CATEGORIES_SQL = "SELECT * FROM articles WHERE category IS NOT NULL AND category NOT IN ('news', 'nation')"
@@ -49,7 +43,7 @@ DISTINCT_COUNTS_SQL = "\nUNION ALL ".join(
 )
 CATEGORY_COUNTS_REPORT_SQL = f"SELECT category, count(*) AS n FROM ({_USABLE_SQL}) GROUP BY category"
 MAP_FIXED_LABELS_SQL = (
-    f"SELECT article_id, category, CAST(list_position([{', '.join(Q.quote(c) for c in FIXED_CODES)}], category) - 1 AS DOUBLE) AS code "
+    f"SELECT article_id, category, CAST(list_position([{', '.join(Q.quote(c) for c in L.FIXED_LABELS)}], category) - 1 AS DOUBLE) AS code "
     f"FROM (SELECT article_id, {Q.clean_text('category')} AS category FROM articles)"
 )
 _LABELS_SQL = f"""
@@ -85,17 +79,17 @@ def usable(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drop_null_rows(spark, tables_dir):
     """Articles with no null in any column, all columns kept."""
-    return P.drop_null_rows(articles(spark, tables_dir))
+    return P.drop_null_rows(read_table(spark, tables_dir, "articles"))
 
 
 def drop_null_category(spark, tables_dir):
     """Articles whose category is present, all columns kept."""
-    return P.drop_null_subset(articles(spark, tables_dir), ["category"])
+    return P.drop_null_subset(read_table(spark, tables_dir, "articles"), ["category"])
 
 
 def exclude_categories(spark, tables_dir):
     """Articles not filed under ``news`` or ``nation`` (SQL over a view)."""
-    return P.exclude_categories(articles(spark, tables_dir))
+    return P.exclude_categories(read_table(spark, tables_dir, "articles"))
 
 
 def clean_columns(spark, tables_dir):
@@ -105,32 +99,32 @@ def clean_columns(spark, tables_dir):
 
 def row_count(spark, tables_dir):
     """Number of article rows."""
-    return P.row_count(articles(spark, tables_dir))
+    return P.row_count(read_table(spark, tables_dir, "articles"))
 
 
 def category_counts(spark, tables_dir):
     """Rows per raw category value, null included."""
-    return P.category_counts(articles(spark, tables_dir))
+    return P.category_counts(read_table(spark, tables_dir, "articles"))
 
 
 def cleaning_funnel(spark, tables_dir):
     """Row counts: loaded, without nulls, without excluded categories."""
-    return P.cleaning_funnel(articles(spark, tables_dir))
+    return P.cleaning_funnel(read_table(spark, tables_dir, "articles"))
 
 
 def preview_rows(spark, tables_dir):
     """The five articles with the smallest ids."""
-    return P.preview_rows(articles(spark, tables_dir).select(ID, *P.TEXT_COLUMNS), ID, 5)
+    return P.preview_rows(read_table(spark, tables_dir, "articles").select(ID, *P.TEXT_COLUMNS), ID, 5)
 
 
 def distinct_counts(spark, tables_dir):
     """Exact distinct non-null values of the main article columns."""
-    return P.distinct_counts(articles(spark, tables_dir), DISTINCT_COLUMNS)
+    return P.distinct_counts(read_table(spark, tables_dir, "articles"), DISTINCT_COLUMNS)
 
 
 def collection_schema_listing(spark, tables_dir):
     """Columns and types of the stored article collection."""
-    return P.schema_listing(articles(spark, tables_dir))
+    return P.schema_listing(read_table(spark, tables_dir, "articles"))
 
 
 def category_counts_report(spark, tables_dir):
@@ -146,24 +140,22 @@ def map_fixed_labels(spark, tables_dir):
 
 def index_labels(spark, tables_dir):
     """Usable articles with their category's frequency-ordered label."""
-    indexed, _ = L.index_labels(usable(spark, tables_dir).select(ID, "category"))
-    return indexed.select(ID, "category", "label")
+    return L.index_labels(usable(spark, tables_dir).select(ID, "category")).select(ID, "category", "label")
 
 
 def label_table(spark, tables_dir):
     """Learned categories in label order with their usable row counts."""
-    ordered = L.label_counts(usable(spark, tables_dir).select("category"))
-    return L.label_frame(spark, ordered)
+    return L.label_frame(usable(spark, tables_dir).select("category"))
 
 
 def weighted_split(spark, tables_dir):
     """Every article's 70/30 hash-split part."""
-    return articles(spark, tables_dir).select(ID, S.weighted_split_column(ID, (0.7, 0.3)).alias("part"))
+    return read_table(spark, tables_dir, "articles").select(ID, S.weighted_split_column(ID, (0.7, 0.3)).alias("part"))
 
 
 def exact_holdout(spark, tables_dir):
     """Every article's part in an exact 20% holdout."""
-    return S.exact_holdout_column(articles(spark, tables_dir).select(ID), ID, 0.2, 42, "part")
+    return S.exact_holdout_column(read_table(spark, tables_dir, "articles").select(ID), ID, 0.2, 42, "part")
 
 
 def split_class_balance(spark, tables_dir):

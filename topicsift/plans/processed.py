@@ -3,7 +3,7 @@
 Usable articles are cleaned and turned into a token table (title and
 summary as stop-word-free token arrays, plus their bigrams) and a feature
 table (the token table plus, for title and summary, 100-bucket hashed
-counts, their IDF weights and word counts over a vocabulary, and the
+counts, their IDF weights and word counts over all terms, and the
 category label).  All fitted state - the IDF weights, the two vocabularies
 and the label list - is fitted on every usable row.  The two tables are
 appended to their targets; vector and array columns keep their types in
@@ -39,14 +39,11 @@ def feature_table(tokens: DataFrame):
     ``tokens`` is read once per fit (two IDF fits, two vocabularies and the
     labels), so callers should persist it.
     """
-    out = tokens
+    out = FT.add_word_counts(tokens, ID, {c: f"{c}_cv" for c in TEXTS})
     for c in TEXTS:
         out = HashingTF(inputCol=c, outputCol=f"{c}_tf", numFeatures=FT.HASH_BUCKETS).transform(out)
     for c in TEXTS:
         out = IDF(inputCol=f"{c}_tf", outputCol=f"{c}_tfidf").fit(out).transform(out)
-    for c in TEXTS:
-        terms = FT.vocabulary_terms(FT.build_vocabulary(tokens, c))
-        out = FT.count_vector_model(terms, c, f"{c}_cv").transform(out)
     labels = [c for c, _ in L.label_counts(tokens.select("category"))]
     out = L.indexer(labels, "category", "label").transform(out)
     return out, labels

@@ -286,7 +286,7 @@ def word_embeddings(spark, tables_dir, vector_size: int = 50, seed: int = 42):
     rows = FT.summary_tokens(P.usable_articles(articles(spark, tables_dir)).select(ID, "summary"), cleaned=True)
     parts = max(1, rows.rdd.getNumPartitions())
     w2v = Word2Vec(
-        vectorSize=vector_size, minCount=2, seed=seed, inputCol="tokens", outputCol="vec",
+        vectorSize=vector_size, minCount=1, seed=seed, inputCol="tokens", outputCol="vec",
         numPartitions=parts, maxIter=1,
     )
     model = w2v.fit(rows)

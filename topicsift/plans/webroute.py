@@ -17,6 +17,8 @@ the test part.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import IDF, SQLTransformer, StopWordsRemover, Tokenizer
 from pyspark.sql import DataFrame, SparkSession
@@ -31,10 +33,10 @@ from topicsift.operators import models as M
 from topicsift.operators import prepare as P
 from topicsift.operators.ranking import global_rank
 from topicsift.operators.split import exact_holdout_column
-from topicsift.session import fresh_folder
+from topicsift.session import checkpoint_root, fresh_folder
 from topicsift.sources import sinks
 from topicsift.sources.csv import scan_csv
-from topicsift.sources.tables import articles, messages
+from topicsift.sources.tables import articles, messages, read_table
 
 ID = "article_id"
 TEXT = "summary"
@@ -75,6 +77,7 @@ def fit_text_classifier(train: DataFrame, id_col: str = ID):
     prepared = train
     for s in stages_pre:
         prepared = s.transform(prepared)
+    prepared = prepared.persist(StorageLevel.MEMORY_AND_DISK)  # read by every fit below
     vocab = FT.build_vocabulary(prepared, "_words", FT.VOCABULARY_CAP, doc_col=id_col)
     terms = FT.vocabulary_terms(vocab)
     cv = FT.count_vector_model(terms, "_words", "_counts")
@@ -87,6 +90,7 @@ def fit_text_classifier(train: DataFrame, id_col: str = ID):
     lr = M.logistic_regression(
         features="_features", label="_label", max_iter=100, reg_param=1.0 / max(n_train, 1), standardization=False
     ).fit(indexed)
+    prepared.unpersist()
     model = PipelineModel(stages=stages_pre + [
         cv, idf, lr, L.decoder(labels, "prediction", "_decoded"), _null_text_stage(),
     ])
@@ -127,12 +131,31 @@ def train_and_save(spark: SparkSession, tables_dir: str, model_dir: str | None =
     model, _, n_train, n_test, acc = fit_and_evaluate(tagged)
     model_dir = model_dir or fresh_folder(spark, "text-classifier")
     sinks.save_model(model, model_dir)
+    saved = spark.createDataFrame([(model_dir,)], "model_dir string").withColumn("saved_at", F.current_timestamp())
+    saved.write.mode("append").parquet(_published(spark, tables_dir))
     return {
         "model": model, "model_dir": model_dir, "tagged": tagged,
         "n_train": n_train, "n_test": n_test, "accuracy": acc,
     }
 
 
+def _published(spark: SparkSession, tables_dir: str) -> str:
+    """Table that names the models saved for the article files as they are now."""
+    file = F.struct("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    files = read_table(spark, tables_dir, "articles").select(file.alias("f")).distinct()
+    mark = files.agg(F.md5(F.array_join(F.array_sort(F.collect_list(F.md5(F.to_json("f")))), ""))).first()[0]
+    return f"{checkpoint_root(spark)}/topicsift/classifiers-{mark}"
+
+
+def saved_classifier(spark: SparkSession, tables_dir: str) -> str:
+    """Folder of the newest model saved for these articles; trains one only if there is none."""
+    try:
+        saved = spark.read.parquet(_published(spark, tables_dir)).orderBy(F.desc("saved_at")).first()
+    except AnalysisException:
+        saved = None
+    return saved["model_dir"] if saved else train_and_save(spark, tables_dir)["model_dir"]
+
+
 def _summary_row(spark: SparkSession, n_train: int, n_test: int, acc: float) -> DataFrame:
     return spark.createDataFrame(
         [(n_train, n_test, acc)], "n_train bigint, n_test bigint, accuracy double"
@@ -189,11 +212,9 @@ def score_messages(model: PipelineModel, msgs: DataFrame) -> DataFrame:
 def score_message_batch(spark, tables_dir, model_dir: str | None = None):
     """Every distinct message with the saved model's predicted category.
 
-    Without ``model_dir`` the classifier is trained and saved first; the
-    scoring always uses the model loaded from its folder.
+    Without ``model_dir`` the model saved for the current articles is used.
     """
-    if model_dir is None:
-        model_dir = train_and_save(spark, tables_dir)["model_dir"]
+    model_dir = model_dir or saved_classifier(spark, tables_dir)
     return score_messages(sinks.load_model(model_dir), messages(spark, tables_dir))
 
 
@@ -217,12 +238,11 @@ def train_on_csv(spark: SparkSession, csv_path: str) -> DataFrame:
     """Train and evaluate the text classifier on a Latin-1 CSV export.
 
     Rows without category or text are dropped; no category is excluded and
-    repeated records stay.  Rows are numbered in file order and split by
-    the exact holdout on that number.
+    repeated records stay.  The kept rows are numbered in file order and
+    split by the exact holdout on that number.
     """
     raw = scan_csv(spark, csv_path)
-    numbered = csv_rows(raw, "row")
-    kept = P.drop_null_subset(numbered, ["category", TEXT]).withColumn("category", clean_text("category"))
+    kept = csv_rows(P.drop_null_subset(raw, ["category", TEXT]), "row").withColumn("category", clean_text("category"))
     tagged = holdout_rows(kept, "row")
     _, _, n_train, n_test, acc = fit_and_evaluate(tagged, "row")
     return _summary_row(spark, n_train, n_test, acc)
