@@ -17,8 +17,8 @@ from topicsift.llm.text import without_white_space
 from topicsift.session import fresh_folder
 from topicsift.sources.tables import read_table
 
-_TOP_ID = F.expr("9223372036854775807BD")  # largest long
-_STEP = F.expr("20000000000000000000BD")  # more than all longs there are
+_TOP_ID = "9223372036854775807BD"  # largest long
+_STEP = "20000000000000000000BD"  # more than all longs there are
 
 
 def _rank(text: Column, doc_id: Column) -> Column:
@@ -27,7 +27,7 @@ def _rank(text: Column, doc_id: Column) -> Column:
     Spark aggregates numbers in place, but not structs.  Null for a null id.
     """
     points = F.coalesce(F.length(text), F.lit(0)).cast("decimal(10,0)")
-    return (points * _STEP + (_TOP_ID - doc_id.cast("decimal(19,0)"))).cast("decimal(38,0)")
+    return (points * F.expr(_STEP) + (F.expr(_TOP_ID) - doc_id.cast("decimal(19,0)"))).cast("decimal(38,0)")
 
 
 def build_index(
@@ -53,7 +53,7 @@ def build_index(
         .select(
             "text_hash",
             F.sha2("plain", 256).alias("text_sha256"),
-            (_TOP_ID - F.col("rank") % _STEP).cast("long").alias("keep_id"),
+            (F.expr(_TOP_ID) - F.col("rank") % F.expr(_STEP)).cast("long").alias("keep_id"),
             "group_size",
             F.lit(1).alias("entries"),
         )
