@@ -56,7 +56,7 @@ def test_changed_paragraphs_are_grouped_as_by_brute_force(spark):
     docs = [(i, " ".join(line)) for i, line in enumerate(lines)]
     texts = {}
     for _, text in docs:
-        words, _, ranges = passages.split_paragraphs(text)
+        words, ranges = passages.split_paragraphs(text)
         texts.update((b" ".join(words[s:e]), None) for s, e in ranges)
     sets = passages.shingle_sets(pa.array(list(texts), pa.binary()))
     root = list(range(len(sets)))
@@ -70,7 +70,7 @@ def test_changed_paragraphs_are_grouped_as_by_brute_force(spark):
     group = {text: find(i) for i, text in enumerate(texts)}
     expected = {}
     for doc, text in docs:
-        words, _, ranges = passages.split_paragraphs(text)
+        words, ranges = passages.split_paragraphs(text)
         for s, e in ranges:
             expected.setdefault(group[b" ".join(words[s:e])], set()).add((doc, s))
     found = passages.find_repeats(spark.createDataFrame(docs, "doc_id long, text string")).collect()

@@ -29,6 +29,7 @@ RECALL = 0.99
 MIN_WORDS = 8  # of a paragraph
 MIN_REPEAT_WORDS = 20  # repeated words of a document below which they are left alone
 _LONG = 30  # words of a sentence that is cut further
+_STOPS = frozenset(b".!?")
 _REACH = 6  # words on either side that must hash higher than a cut
 
 
@@ -49,28 +50,32 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def split_paragraphs(text: str | None) -> tuple[list[bytes], np.ndarray, list[tuple[int, int]]]:
-    """Lower-cased words of ``text``, their hashes, and the paragraphs as word ranges."""
+def split_paragraphs(text: str | None) -> tuple[list[bytes], list[tuple[int, int]]]:
+    """Lower-cased words of ``text`` and the paragraphs as word ranges."""
     words, ends = [], []
     for line in (text or "").lower().encode("utf-8", "surrogatepass").split(b"\n"):
         start = len(words)
         words += line.split()
-        ends += [i + 1 for i in range(start, len(words)) if words[i][-1] in b".!?"]
+        ends += [i for i, word in enumerate(words[start:], start + 1) if word[-1] in _STOPS]
         ends.append(len(words))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
     out, start = [], 0
     for end in ends:
         if end - start > _LONG:
-            around = np.pad(hashes[start:end], _REACH, constant_values=2**64 - 1)
+            hashes = word_hashes(words[start:end])
+            around = np.pad(hashes, _REACH, constant_values=2**64 - 1)
             least = np.lib.stride_tricks.sliding_window_view(around, 2 * _REACH + 1).min(axis=1)
-            for cut in (np.flatnonzero(least == hashes[start:end]) + start).tolist():
+            for cut in (np.flatnonzero(least == hashes) + start).tolist():
                 if cut - start >= MIN_WORDS:
                     out.append((start, cut))
                 start = max(start, cut)
         if end - start >= MIN_WORDS:
             out.append((start, end))
         start = end
-    return words, hashes, out
+    return words, out
+
+
+def word_hashes(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
 
 
 def band_keys(hashes: np.ndarray, paragraphs: list[tuple[int, int]]) -> np.ndarray:
@@ -96,13 +101,13 @@ def list_paragraphs(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         for batch in batches:
             rows = [[], [], [], [], []]
             for i, text in enumerate(batch.column(1)):
-                words, hashes, paragraphs = split_paragraphs(text.as_py())
+                words, paragraphs = split_paragraphs(text.as_py())
                 if paragraphs:
                     rows[0] += [i] * len(paragraphs)
                     rows[1] += [s for s, _ in paragraphs]
                     rows[2] += [e - s for s, e in paragraphs]
                     rows[3] += [xxhash.xxh64_intdigest(b" ".join(words[s:e])) for s, e in paragraphs]
-                    rows[4].append(band_keys(hashes, paragraphs))
+                    rows[4].append(band_keys(word_hashes(words), paragraphs))
             keys = np.concatenate(rows[4]).view(np.int64) if rows[4] else np.zeros((0, BANDS), np.int64)
             bands = pa.ListArray.from_arrays(pa.array(np.arange(len(keys) + 1) * BANDS, pa.int32()), pa.array(keys.ravel()))
             numbers = pa.array(np.array(rows[3], np.uint64).view(np.int64))
@@ -126,7 +131,7 @@ def _paragraph_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         for batch in batches:
             texts = []
             for text in batch.column(0):
-                words, _, paragraphs = split_paragraphs(text.as_py())
+                words, paragraphs = split_paragraphs(text.as_py())
                 texts += [b" ".join(words[s:e]) for s, e in paragraphs]
             numbers = np.fromiter(map(xxhash.xxh64_intdigest, texts), np.uint64, len(texts)).view(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(numbers), pa.array(texts, pa.binary())], ["item", "value"])
