@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import dataclasses
 import math
 from collections import Counter
 
+import pytest
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import CountVectorizer, StringIndexer
+from pyspark.sql import functions as F
 
 from topicsift.operators import naive_bayes as NB
 from topicsift.operators.skew import hot_key_join
@@ -63,7 +66,6 @@ def test_predictions_match_brute_force(spark):
         best, p = _brute(TRAIN, doc)
         assert got[i][0] == best
         assert math.isclose(got[i][1], p, rel_tol=1e-9)
-    model.unpersist()
 
 
 def test_model_table_formulas(spark):
@@ -75,7 +77,6 @@ def test_model_table_formulas(spark):
     r = next(x for x in rows if x["category"] == "tech" and x["term"] == "code")
     assert math.isclose(r["log_prior"], math.log((2 + 1) / (6 + 3)))
     assert math.isclose(r["log_theta"], math.log((3 + 1) / (6 + len(vocab))))
-    model.unpersist()
 
 
 def test_matches_mllib_naive_bayes(spark):
@@ -88,12 +89,37 @@ def test_matches_mllib_naive_bayes(spark):
     ours_model = NB.fit_naive_bayes(train, "category", "tokens")
     ours = {r["id"]: r["predicted"] for r in NB.predict_naive_bayes(ours_model, test, "id", "tokens").collect()}
     assert ours == theirs
-    ours_model.unpersist()
 
 
-def test_hot_key_join_equals_plain_join(spark):
-    big = spark.createDataFrame([(i, "hot" if i % 3 else f"k{i % 50}") for i in range(3000)], "i int, term string")
-    small = spark.createDataFrame([("hot", 2000, 1.0)] + [(f"k{j}", 1, float(j)) for j in range(50)], "term string, weight long, v double")
-    got = sorted(hot_key_join(big, small, "term", "weight", max_hot=4).collect())
-    expected = sorted(big.join(small.drop("weight"), "term").collect())
-    assert got == expected
+def test_other_smoothing_and_fewer_classes_need_no_new_fit(spark):
+    train = spark.createDataFrame(TRAIN, "id int, category string, tokens array<string>")
+    test = spark.createDataFrame([(1, ["goal", "code"]), (2, []), (3, None)], "id int, tokens array<string>")
+    model = NB.fit_naive_bayes(train, "category", "tokens")
+    refitted = NB.fit_naive_bayes(train, "category", "tokens", 0.1)
+    first, second = (
+        sorted(NB.predict_naive_bayes(m, test, "id", "tokens").collect())
+        for m in (dataclasses.replace(model, smoothing=0.1), refitted)
+    )
+    assert first == second
+    limited = NB.predict_naive_bayes(model, test, "id", "tokens", classes=["food", "tech"])
+    assert {r["id"]: r["predicted"] for r in limited.collect()} == {1: "tech", 2: "tech", 3: None}
+    assert all(r["predicted"] is None for r in NB.predict_naive_bayes(model, test, "id", "tokens", classes=[]).collect())
+
+
+def test_one_unknown_token_in_every_document(spark):
+    train = spark.createDataFrame(TRAIN, "id int, category string, tokens array<string>")
+    model = NB.fit_naive_bayes(train, "category", "tokens")
+    plain = spark.range(500).select("id", F.array(F.when(F.col("id") % 2 == 0, "goal").otherwise("code")).alias("tokens"))
+    noisy = plain.withColumn("tokens", F.concat("tokens", F.array_repeat(F.lit("unseen"), 20)))
+    expected, got = (sorted(NB.predict_naive_bayes(model, d, "id", "tokens").collect()) for d in (plain, noisy))
+    assert got == expected and {r["predicted"] for r in got} == {"sport", "tech"}
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_hot_key_join_equals_plain_join(spark, how):
+    big = spark.createDataFrame(
+        [(i, "hot" if i % 3 else f"k{i % 70}", 1) for i in range(3000)], "i int, term string, n int"
+    )
+    small = spark.createDataFrame([("hot", 1.0)] + [(f"k{j}", float(j)) for j in range(50)], "term string, v double")
+    got = hot_key_join(big, small, "term", "n", max_hot=4, how=how).collect()
+    assert sorted(got, key=str) == sorted(big.join(small, "term", how).collect(), key=str)

@@ -1,9 +1,9 @@
 """Multinomial naive Bayes as Spark aggregations and joins.
 
-Fitting is two grouped counts: documents per class and term occurrences per
-(class, term).  The vocabulary V is every distinct training token, without a
-cap, so the term table stays a distributed DataFrame; only the per-class
-numbers (K rows) reach the driver.
+Fitting counts documents per class and term occurrences per (class, term) in
+one pass over the text.  The vocabulary V is every distinct training token,
+without a cap, so the counts are a table in the session's checkpoint folder;
+only the per-class numbers (K rows) reach the driver.
 
 With smoothing s, N training rows, K classes, ``docs_c`` rows and
 ``tokens_c`` token occurrences in class c, and ``count_ct`` occurrences of
@@ -25,13 +25,13 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicsift.operators.generate import explode_rows
 from topicsift.operators.labels import MAX_LABELS
 from topicsift.operators.skew import hot_key_join
+from topicsift.session import fresh_folder
 
 
 @dataclass
@@ -40,8 +40,8 @@ class NaiveBayesModel:
     docs: list[int]
     tokens: list[int]
     vocabulary_size: int
-    smoothing: float
-    terms: DataFrame            # (term, weight, log_num array<double>) in class order
+    smoothing: float            # may be replaced without a new fit
+    terms: DataFrame            # (term, counts map<class, occurrences>)
 
     @property
     def n_docs(self) -> int:
@@ -57,8 +57,13 @@ class NaiveBayesModel:
         s = self.smoothing
         return [math.log(t + self.vocabulary_size * s) for t in self.tokens]
 
-    def unpersist(self) -> None:
-        self.terms.unpersist()
+    @property
+    def log_numerators(self) -> Column:
+        """``ln(count_ct + s)`` of a row of ``terms``, as an array in class order."""
+        return F.transform(
+            _lits(self.classes, "array<string>"),
+            lambda k: F.log(F.coalesce(F.element_at(F.col("counts"), k), F.lit(0)) + F.lit(self.smoothing)),
+        )
 
 
 def _lits(values, cast: str | None = None):
@@ -67,37 +72,42 @@ def _lits(values, cast: str | None = None):
 
 
 def fit_naive_bayes(train: DataFrame, label_col: str, tokens_col: str, smoothing: float = 1.0) -> NaiveBayesModel:
-    """Fit on rows of ``(label_col, tokens_col)``; null token arrays are skipped."""
+    """Fit on rows of ``(label_col, tokens_col)``; null token arrays are skipped.
+
+    Each document adds one null term to its tokens, so the occurrences of the
+    null term are the documents of a class.
+    """
+    spark = train.sparkSession
     rows = train.where(F.col(tokens_col).isNotNull() & F.col(label_col).isNotNull())
-    stats = rows.groupBy(label_col).agg(
-        F.count(F.lit(1)).alias("docs"), F.sum(F.size(tokens_col)).alias("tokens")
-    ).limit(MAX_LABELS + 1).collect()
-    if len(stats) > MAX_LABELS:
-        raise ValueError(f"more than {MAX_LABELS} classes")
-    stats = sorted(stats, key=lambda r: (-r["docs"], r[label_col]))
-    classes = [r[label_col] for r in stats]
-    pairs = (
-        explode_rows(rows, [label_col], tokens_col, "term")
+    marked = F.concat(F.array(F.lit(None).cast("string")), F.array_compact(tokens_col))
+    folder = fresh_folder(spark, "naive-bayes")
+    (
+        explode_rows(rows, [label_col], marked, "term")
         .groupBy(label_col, "term")
         .agg(F.count(F.lit(1)).alias("c"))
+        .groupBy("term")
+        .agg(F.map_from_entries(F.collect_list(F.struct(label_col, "c"))).alias("counts"))
+        .write.parquet(folder)
     )
-    per_term = pairs.groupBy("term").agg(
-        F.sum("c").alias("weight"),
-        F.map_from_entries(F.collect_list(F.struct(label_col, "c"))).alias("m"),
-    )
-    s = float(smoothing)
-    log_num = F.transform(
-        _lits(classes, "array<string>"),
-        lambda k: F.log(F.coalesce(F.element_at(F.col("m"), k), F.lit(0)) + F.lit(s)),
+    stored = spark.read.parquet(folder)
+    is_doc = F.col("term").isNull()
+    stats = (
+        stored.select("term", F.explode("counts").alias("class", "c"))
+        .groupBy("class")
+        .agg(F.sum(F.when(is_doc, F.col("c"))).alias("docs"), F.sum(F.when(~is_doc, F.col("c"))).alias("tokens"))
+        .limit(MAX_LABELS + 1)
+        .collect()
     )
-    terms = per_term.select("term", "weight", log_num.alias("log_num")).persist(StorageLevel.MEMORY_AND_DISK)
-    vocabulary_size = terms.count()
+    if len(stats) > MAX_LABELS:
+        raise ValueError(f"more than {MAX_LABELS} classes")
+    stats = sorted(stats, key=lambda r: (-r["docs"], r["class"]))
+    terms = stored.where(~is_doc)
     return NaiveBayesModel(
-        classes=classes,
+        classes=[r["class"] for r in stats],
         docs=[r["docs"] for r in stats],
         tokens=[r["tokens"] or 0 for r in stats],
-        vocabulary_size=vocabulary_size,
-        smoothing=s,
+        vocabulary_size=terms.count(),
+        smoothing=float(smoothing),
         terms=terms,
     )
 
@@ -108,7 +118,7 @@ def model_table(model: NaiveBayesModel, label_col: str = "category") -> DataFram
         _lits(model.classes, "array<string>").alias("cls"),
         _lits(model.log_prior, "array<double>").alias("prior"),
         _lits(model.log_denominator, "array<double>").alias("den"),
-        F.col("log_num").alias("num"),
+        model.log_numerators.alias("num"),
     )
     return model.terms.select("term", F.inline(per_class)).select(
         F.col("cls").alias(label_col),
@@ -118,65 +128,53 @@ def model_table(model: NaiveBayesModel, label_col: str = "category") -> DataFram
     )
 
 
-def predict_naive_bayes(model: NaiveBayesModel, docs: DataFrame, id_col: str, tokens_col: str, keep=()) -> DataFrame:
+def predict_naive_bayes(
+    model: NaiveBayesModel, docs: DataFrame, id_col: str, tokens_col: str, keep=(), classes: list[str] | None = None
+) -> DataFrame:
     """``(id, *keep, predicted, probability)`` for every row of ``docs``.
 
     A null token array gives null prediction and probability; an empty one,
-    or one with no known term, gets the class with the highest prior.  Per
-    document, term occurrences are combined before the join; the join
-    broadcasts the hot terms and shuffles only the cold ones
-    (``hot_key_join``).
+    or one with no known term, gets the class with the highest prior.
+    ``classes`` limits the choice to those classes; with none of them in the
+    model the prediction is null.
+
+    Term occurrences are combined per document before the join with the
+    model, and each class's score is a sum that combines before the last
+    shuffle.  Every document adds an empty term that counts for nothing, so
+    documents without known terms stay, and the text is read once.
     """
-    k = len(model.classes)
     keep = list(keep)
-    # One pass over the documents: posexplode_outer keeps a row (null term)
-    # for a null or empty array, and the left join keeps unknown terms, so
-    # every document reaches the per-document aggregation without a second
-    # scan of its text.
-    exploded = docs.select(
-        id_col, *keep,
-        F.col(tokens_col).isNull().alias("_null"),
-        F.posexplode_outer(tokens_col).alias("_pos", "term"),
-    )
-    occurrences = exploded.groupBy(id_col, *keep, "_null", "term").agg(F.count("_pos").alias("n"))
-    # Documents without tokens need no lookup; keeping their null-term rows
-    # out of the join keeps them from piling onto one shuffle key.
-    termless = occurrences.where(F.col("term").isNull()).withColumn(
-        "log_num", F.lit(None).cast("array<double>")
+    chosen = [i for i, c in enumerate(model.classes) if classes is None or c in classes]
+    if not chosen:
+        nothing = F.lit(None)
+        return docs.select(
+            id_col, *keep, nothing.cast("string").alias("predicted"), nothing.cast("double").alias("probability")
+        )
+    padded = F.concat(F.array(F.lit("")), F.coalesce(tokens_col, F.array().cast("array<string>")))
+    occurrences = (
+        docs.select(id_col, *keep, F.col(tokens_col).isNull().alias("_null"), F.posexplode_outer(padded).alias("_pos", "_term"))
+        .withColumn("term", F.coalesce("_term", F.lit("")))
+        .groupBy(id_col, *keep, "_null", "term")
+        .agg(F.count(F.when((F.col("_pos") > 0) & F.col("_term").isNotNull(), 1)).alias("n"))
     )
-    joined = hot_key_join(
-        occurrences.where(F.col("term").isNotNull()), model.terms, "term", "weight", how="left"
-    ).unionByName(termless)
+    numerators = model.terms.select("term", model.log_numerators.alias("log_num"))
+    joined = hot_key_join(occurrences, numerators, "term", "n", how="left")
     per_doc = joined.groupBy(id_col).agg(
         *[F.first(c).alias(c) for c in keep],
         F.max("_null").alias("_null"),
         F.sum(F.when(F.col("log_num").isNotNull(), F.col("n")).otherwise(0)).alias("_known"),
-        F.collect_list(F.when(F.col("log_num").isNotNull(), F.struct("n", "log_num"))).alias("_parts"),
-    )
-    zero = F.array_repeat(F.lit(0.0), k)
-    summed = F.aggregate(
-        "_parts",
-        zero,
-        lambda acc, p: F.zip_with(acc, p["log_num"], lambda a, b: a + p["n"] * b),
-    )
-    prior = _lits(model.log_prior, "array<double>")
-    den = _lits(model.log_denominator, "array<double>")
-    scored = per_doc.select(
-        id_col,
-        *keep,
-        "_null",
-        F.zip_with(
-            F.zip_with(prior, summed, lambda p, s_: p + s_),
-            den,
-            lambda x, d: x - F.col("_known") * d,
-        ).alias("_scores"),
+        *[F.coalesce(F.sum(F.col("n") * F.col("log_num")[i]), F.lit(0.0)).alias(f"_sum{i}") for i in chosen],
     )
+    prior, den = model.log_prior, model.log_denominator
+    scores = F.array(*[F.lit(prior[i]) + F.col(f"_sum{i}") - F.col("_known") * F.lit(den[i]) for i in chosen])
+    scored = per_doc.select(id_col, *keep, "_null", scores.alias("_scores"))
     best = F.array_max("_scores")
-    position = F.array_position("_scores", best)
+    position = F.array_position("_scores", best).cast("int")
     total = F.aggregate("_scores", F.lit(0.0), lambda acc, x: acc + F.exp(x - best))
+    names = _lits([model.classes[i] for i in chosen], "array<string>")
     return scored.select(
         id_col,
         *keep,
-        F.when(~F.col("_null"), F.element_at(_lits(model.classes, "array<string>"), position.cast("int"))).alias("predicted"),
+        F.when(~F.col("_null"), F.element_at(names, position)).alias("predicted"),
         F.when(~F.col("_null"), 1.0 / total).alias("probability"),
     )

@@ -1,12 +1,11 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
 Token streams are heavily skewed: a handful of terms (the empty token, the
-commonest words) can make up a third of all rows.  A plain shuffle join on
-the term sends all of a hot term's rows to one task.  ``hot_key_join``
-splits the small side instead: keys whose weight reaches ``1 / max_hot`` of
-the total are at most ``max_hot`` in number, so their rows are broadcast
-(a proven bound), and only the remaining cold keys, none of which can hold
-more than that share, go through the shuffle join.
+commonest words, or one word the model never saw) can make up a third of
+all rows.  A plain shuffle join on the term sends all of a hot term's rows
+to one task.  ``hot_key_join`` looks the most frequent keys up in a
+broadcast table of at most ``max_hot`` rows.  Any other key holds less than
+``1 / max_hot`` of the rows, so the rest can go through the shuffle join.
 """
 
 from __future__ import annotations
@@ -27,20 +26,18 @@ def hot_key_join(
 ) -> DataFrame:
     """Join ``big`` to ``small`` on ``key`` (``how``: inner or left), broadcasting hot keys.
 
-    ``small`` has one row per key and a non-negative ``weight_col`` that
-    predicts how often the key occurs in ``big`` (for a model table, the
-    training count of the term).  Keys with weight >= total / max_hot are
-    the hot ones; there are at most ``max_hot`` of them.  ``weight_col``
-    is dropped from the result.
+    ``small`` has one row per key.  The hot keys are the ``max_hot`` heaviest
+    of ``big`` by rows plus ``weight_col``, whether ``small`` knows them or not.
     """
-    total = small.agg(F.sum(weight_col).alias("t")).first()["t"] or 0
-    threshold = total / max_hot if total else float("inf")
-    hot = small.where(F.col(weight_col) >= F.lit(threshold)).drop(weight_col)
-    cold = small.where(F.col(weight_col) < F.lit(threshold)).drop(weight_col)
-    flagged = big.join(
-        F.broadcast(hot.select(key).withColumn("_hot", F.lit(True))), key, "left"
+    hot = (
+        big.groupBy(key)
+        .agg(F.sum(F.col(weight_col) + 1).alias("_weight"))
+        .orderBy(F.desc("_weight"), key)
+        .limit(max_hot)
+        .select(key)
     )
+    flagged = big.join(F.broadcast(hot.withColumn("_hot", F.lit(True))), key, "left")
     big_hot = flagged.where(F.col("_hot")).drop("_hot")
     big_cold = flagged.where(F.col("_hot").isNull()).drop("_hot")
-    # Every hot row finds its key, so the hot part is an inner join either way.
-    return big_hot.join(F.broadcast(hot), key).unionByName(big_cold.join(cold, key, how))
+    small_hot = small.join(F.broadcast(hot), key)
+    return big_hot.join(F.broadcast(small_hot), key, how).unionByName(big_cold.join(small, key, how))
