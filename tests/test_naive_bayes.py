@@ -117,9 +117,7 @@ def test_one_unknown_token_in_every_document(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_hot_key_join_equals_plain_join(spark, how):
-    big = spark.createDataFrame(
-        [(i, "hot" if i % 3 else f"k{i % 70}", 1) for i in range(3000)], "i int, term string, n int"
-    )
+    big = spark.createDataFrame([(i, "hot" if i % 3 else f"k{i % 70}") for i in range(3000)], "i int, term string")
     small = spark.createDataFrame([("hot", 1.0)] + [(f"k{j}", float(j)) for j in range(50)], "term string, v double")
-    got = hot_key_join(big, small, "term", "n", max_hot=4, how=how).collect()
+    got = hot_key_join(big, small, "term", max_hot=4, how=how).collect()
     assert sorted(got, key=str) == sorted(big.join(small, "term", how).collect(), key=str)

@@ -20,6 +20,7 @@ from topicsift.functions.text import clean_text
 from topicsift.functions.tokens import bigrams, remove_stop_words, tokenize
 from topicsift.operators.generate import explode_rows, inline_rows
 from topicsift.operators.ranking import global_rank
+from topicsift.operators.skew import hot_key_join
 from topicsift.session import fresh_folder
 
 VOCABULARY_CAP = 262_144
@@ -135,25 +136,29 @@ def bag_of_words(df: DataFrame, id_col: str, tokens_col: str, vocabulary: DataFr
     )
 
 
-def add_word_counts(df: DataFrame, id_col: str, tokens_cols: dict[str, str]) -> DataFrame:
+def add_word_counts(df: DataFrame, id_col: str, tokens_cols: dict[str, str], fit_on: Column | None = None) -> DataFrame:
     """``df`` with a vector of word counts over all terms for each tokens column.
 
     ``tokens_cols`` maps tokens columns to new vector columns; ``id_col`` is
-    unique.  The terms never meet on the driver: counts are joined with the
-    numbered terms and gathered per row in the layout in which Spark stores
-    sparse vectors.  The rows are written once and read back with the vector
-    type.
+    unique.  The terms are those of the rows that meet ``fit_on`` (None: all
+    rows), the most frequent first; other terms are not counted.  The terms
+    never meet on the driver: counts are joined with the numbered terms and
+    gathered per row in the layout in which Spark stores sparse vectors.  The
+    rows are written once and read back with the vector type.
     """
     spark = df.sparkSession
     out = df
     for tokens_col, new in tokens_cols.items():
-        terms = build_vocabulary(df, tokens_col, None).select("term", "idx")
+        fitted = df if fit_on is None else df.where(fit_on)
+        terms = build_vocabulary(fitted, tokens_col, None).select("term", "idx")
         size = terms.count()
-        entries = (
+        occurrences = (
             explode_rows(df, [id_col], tokens_col, "term")
             .groupBy(id_col, "term")
             .agg(F.count(F.lit(1)).cast("double").alias("n"))
-            .join(terms, "term")
+        )
+        entries = (
+            hot_key_join(occurrences, terms, "term")
             .groupBy(id_col)
             .agg(F.array_sort(F.collect_list(F.struct("idx", "n"))).alias("_entries"))
         )
@@ -243,6 +248,30 @@ def lemmatize(df: DataFrame, id_col: str, tokens_col: str, lemmas: DataFrame, ex
     return grouped.select(id_col, tokens.alias(tokens_col))
 
 
+def lemma_counts(df: DataFrame, id_col: str, tokens_col: str, lemmas: DataFrame, exceptions: DataFrame) -> DataFrame:
+    """``(id, idx, term, count, changed)`` for the lemmas of each row's tokens.
+
+    ``idx`` numbers all lemmas by their occurrences in ``df``, ties in
+    code-point order.  ``changed`` counts the occurrences that were another
+    token before.  Each row's equal tokens are counted before the lookup.
+    """
+    forms = (
+        explode_rows(df, [id_col], tokens_col, "form")
+        .groupBy(id_col, "form")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    looked_up = hot_key_join(forms, lemma_map(lemmas, exceptions), "form", how="left")
+    counts = (
+        looked_up.groupBy(id_col, F.coalesce("lemma", "form").alias("term"))
+        .agg(F.sum("n").alias("count"), F.sum(F.when(F.col("lemma").isNotNull(), F.col("n")).otherwise(0)).alias("changed"))
+    )
+    totals = counts.groupBy("term").agg(F.sum("count").alias("total"))
+    ranked = global_rank(totals, [F.desc("total"), F.asc("term")], "idx").select("term", F.col("idx").cast("int"))
+    return hot_key_join(counts, ranked, "term").select(
+        id_col, "idx", "term", F.col("count").cast("double"), F.col("changed").cast("double")
+    )
+
+
 def token_table(usable: DataFrame) -> DataFrame:
     """Token arrays and bigrams of title and summary for usable (cleaned) rows."""
     out = usable

@@ -158,7 +158,7 @@ def predict_naive_bayes(
         .agg(F.count(F.when((F.col("_pos") > 0) & F.col("_term").isNotNull(), 1)).alias("n"))
     )
     numerators = model.terms.select("term", model.log_numerators.alias("log_num"))
-    joined = hot_key_join(occurrences, numerators, "term", "n", how="left")
+    joined = hot_key_join(occurrences, numerators, "term", how="left")
     per_doc = joined.groupBy(id_col).agg(
         *[F.first(c).alias(c) for c in keep],
         F.max("_null").alias("_null"),

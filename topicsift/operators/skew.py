@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from topicsift.session import fresh_folder
+
 DEFAULT_MAX_HOT = 4096
 
 
@@ -20,24 +22,23 @@ def hot_key_join(
     big: DataFrame,
     small: DataFrame,
     key: str,
-    weight_col: str,
     max_hot: int = DEFAULT_MAX_HOT,
     how: str = "inner",
 ) -> DataFrame:
     """Join ``big`` to ``small`` on ``key`` (``how``: inner or left), broadcasting hot keys.
 
-    ``small`` has one row per key.  The hot keys are the ``max_hot`` heaviest
-    of ``big`` by rows plus ``weight_col``, whether ``small`` knows them or not.
+    ``small`` has one row per key.  The hot keys are the ``max_hot`` most
+    frequent of ``big``, whether ``small`` knows them or not.  ``big`` is
+    read more than once, so it is first written to the session's checkpoint
+    folder and never computed again.
     """
-    hot = (
-        big.groupBy(key)
-        .agg(F.sum(F.col(weight_col) + 1).alias("_weight"))
-        .orderBy(F.desc("_weight"), key)
-        .limit(max_hot)
-        .select(key)
-    )
-    flagged = big.join(F.broadcast(hot.withColumn("_hot", F.lit(True))), key, "left")
-    big_hot = flagged.where(F.col("_hot")).drop("_hot")
-    big_cold = flagged.where(F.col("_hot").isNull()).drop("_hot")
+    spark = big.sparkSession
+    folder = fresh_folder(spark, "join-rows")
+    big.write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    hot = rows.groupBy(key).count().orderBy(F.desc("count"), key).limit(max_hot).select(key)
+    flagged = rows.join(F.broadcast(hot.withColumn("_hot", F.lit(True))), key, "left")
+    rows_hot = flagged.where(F.col("_hot")).drop("_hot")
+    rows_cold = flagged.where(F.col("_hot").isNull()).drop("_hot")
     small_hot = small.join(F.broadcast(hot), key)
-    return big_hot.join(F.broadcast(small_hot), key, how).unionByName(big_cold.join(small, key, how))
+    return rows_hot.join(F.broadcast(small_hot), key, how).unionByName(rows_cold.join(small, key, how))

@@ -81,6 +81,20 @@ SELECT s.article_id,
 FROM stop_free s LEFT JOIN replaced r ON s.article_id = r.article_id
 """
 
+LEMMA_BAG_OF_WORDS_SQL = f"""
+WITH pairs AS (
+  SELECT s.article_id, unnest(s.tokens) AS token, unnest(l.tokens) AS term
+  FROM ({_STOP_FREE_SQL}) s JOIN ({LEMMATIZE_TOKENS_SQL}) l ON s.article_id = l.article_id
+),
+vocabulary AS (
+  SELECT term, CAST(row_number() OVER (ORDER BY count(*) DESC, term) - 1 AS INTEGER) AS idx FROM pairs GROUP BY term
+)
+SELECT p.article_id, v.idx, p.term, CAST(count(*) AS DOUBLE) AS count,
+       CAST(count(*) FILTER (WHERE p.token <> p.term) AS DOUBLE) AS changed
+FROM pairs p JOIN vocabulary v ON p.term = v.term
+GROUP BY p.article_id, v.idx, p.term
+"""
+
 # Terms of all rows ranked by total occurrences, ties in code-point order.
 BUILD_VOCABULARY_SQL = f"""
 WITH terms AS (SELECT unnest(tokens) AS term FROM ({_STOP_FREE_SQL})),
@@ -168,6 +182,13 @@ def lemmatize_tokens(spark, tables_dir):
     return FT.lemmatize(_tokens(spark, tables_dir), ID, "tokens", lemmas, exceptions)
 
 
+def lemma_bag_of_words(spark, tables_dir):
+    """Vocabulary and per-article counts of summary lemmas, with how many lemmatizing moved there."""
+    lemmas = read_table(spark, tables_dir, "lemmas")
+    exceptions = read_table(spark, tables_dir, "lemma_exceptions")
+    return FT.lemma_counts(_tokens(spark, tables_dir), ID, "tokens", lemmas, exceptions)
+
+
 def hashed_term_counts(spark, tables_dir):
     """``(article_id, bucket, count)`` of summary tokens in 100 buckets."""
     return FT.hashed_counts(_tokens(spark, tables_dir), ID, "tokens")
