@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IDF, HashingTF, VectorSlicer
+from pyspark.ml.feature import IDF, HashingTF, VectorAssembler, VectorSlicer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +31,7 @@ ID = "article_id"
 # DuckDB statements over the same tables stating each job's result.
 # Naive Bayes state: usable rows split 80/20 by id hash, summary tokens,
 # class rows and tokens, per-class term counts and the training vocabulary.
-_NAIVE_BAYES_STATE_SQL = f"""
+NAIVE_BAYES_STATE = f"""
 usable AS ({Q.usable_articles()}),
 tagged AS (
   SELECT article_id, category, {Q.remove_stop_words(Q.tokenize('summary'))} AS tokens,
@@ -56,7 +56,7 @@ priors AS (
 )"""
 
 # Scores of every (document, class): prior plus the known tokens' log likelihoods.
-_NAIVE_BAYES_SCORES_SQL = """
+NAIVE_BAYES_SCORES = """
 scores AS (
   SELECT d.doc_id, p.category AS cls, p.docs,
          p.log_prior + coalesce(sum(t.m * (ln(coalesce(tc.cnt, 0) + 1.0) - p.log_denominator)), 0) AS score
@@ -67,21 +67,21 @@ scores AS (
 )"""
 
 NAIVE_BAYES_HOLDOUT_SQL = f"""
-WITH {_NAIVE_BAYES_STATE_SQL},
+WITH {NAIVE_BAYES_STATE},
 docs AS (SELECT article_id AS doc_id, category, tokens FROM tagged WHERE NOT train),
 doc_terms AS (
   SELECT doc_id, term, count(*) AS m
   FROM (SELECT doc_id, unnest(tokens) AS term FROM docs)
   WHERE term IN (SELECT term FROM vocabulary) GROUP BY doc_id, term
 ),
-{_NAIVE_BAYES_SCORES_SQL}
+{NAIVE_BAYES_SCORES}
 SELECT d.doc_id AS article_id, d.category, first(s.cls ORDER BY s.score DESC, s.docs DESC, s.cls) AS predicted
 FROM docs d JOIN scores s ON s.doc_id = d.doc_id
 GROUP BY d.doc_id, d.category
 """
 
 TRAIN_NAIVE_BAYES_SQL = f"""
-WITH {_NAIVE_BAYES_STATE_SQL}
+WITH {NAIVE_BAYES_STATE}
 SELECT p.category, w.term, p.log_prior,
        ln(coalesce(tc.cnt, 0) + 1.0) - p.log_denominator AS log_theta
 FROM priors p CROSS JOIN vocabulary w
@@ -89,7 +89,7 @@ LEFT JOIN term_counts tc ON tc.category = p.category AND tc.term = w.term
 """
 
 SCORE_MESSAGES_NAIVE_BAYES_SQL = f"""
-WITH {_NAIVE_BAYES_STATE_SQL},
+WITH {NAIVE_BAYES_STATE},
 docs AS (
   SELECT DISTINCT msg_id AS doc_id,
          {Q.remove_stop_words(Q.tokenize(Q.clean_text('message')))} AS tokens
@@ -100,7 +100,7 @@ doc_terms AS (
   FROM (SELECT doc_id, unnest(tokens) AS term FROM docs)
   WHERE term IN (SELECT term FROM vocabulary) GROUP BY doc_id, term
 ),
-{_NAIVE_BAYES_SCORES_SQL},
+{NAIVE_BAYES_SCORES},
 best AS (
   SELECT doc_id, max(score) AS top, first(cls ORDER BY score DESC, docs DESC, cls) AS category
   FROM scores GROUP BY doc_id
@@ -127,7 +127,7 @@ GROUP BY m.channel, m.day, s.category
 """
 
 VOCABULARY_COVERAGE_SQL = f"""
-WITH {_NAIVE_BAYES_STATE_SQL},
+WITH {NAIVE_BAYES_STATE},
 capped AS (SELECT term FROM train_terms GROUP BY term ORDER BY count(*) DESC, term LIMIT 262144),
 test AS (SELECT article_id, tokens FROM tagged WHERE NOT train),
 known AS (
@@ -293,45 +293,56 @@ def vocabulary_coverage(spark, tables_dir):
     )
 
 
-def _count_model_predictions(spark, tables_dir, estimator_factory, vocabulary_size=FT.VOCABULARY_CAP):
-    tagged = split_tokens(spark, tables_dir)
-    labels = [c for c, _ in L.label_counts(tagged.select("category"))]
-    indexed = L.indexer(labels).transform(tagged)
-    _, (train, test) = M.word_count_features(_train(indexed), [_test(indexed)], "tokens", size=vocabulary_size)
-    model = estimator_factory().fit(train)
-    return M.predict_categories(model, test, labels, [ID, "category"])
+def counted_rows(tagged: DataFrame):
+    """Split rows with a ``label`` and counts of all training terms in ``features``; ``(rows, labels)``."""
+    tokens = tagged.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        labels = [c for c, _ in L.label_counts(tokens.select("category"))]
+        counted = FT.add_word_counts(tokens, ID, {"tokens": "features"}, F.col("part") == "train")
+    finally:
+        tokens.unpersist()
+    return L.indexer(labels).transform(counted), labels
 
 
 def train_logistic_counts(spark, tables_dir):
-    """Held-out predictions of logistic regression on summary word counts."""
-    return _count_model_predictions(spark, tables_dir, M.logistic_regression)
+    """Held-out predictions of logistic regression on counts of all summary words."""
+    rows, labels = counted_rows(split_tokens(spark, tables_dir))
+    model = M.logistic_regression().fit(_train(rows))
+    return M.predict_categories(model, _test(rows), labels, [ID, "category"])
+
+
+def _tree_predictions(spark, tables_dir, estimator, vocabulary_size: int):
+    tagged = split_tokens(spark, tables_dir)
+    labels = [c for c, _ in L.label_counts(tagged.select("category"))]
+    indexed = L.indexer(labels).transform(tagged)
+    train, test = M.word_count_features(_train(indexed), [_test(indexed)], "tokens", vocabulary_size)
+    return M.predict_categories(estimator.fit(train), test, labels, [ID, "category"])
 
 
-def train_random_forest(spark, tables_dir):
-    """Held-out predictions of a seeded random forest on frequent-term counts."""
-    return _count_model_predictions(spark, tables_dir, M.random_forest, M.TREE_VOCABULARY)
+def train_random_forest(spark, tables_dir, vocabulary_size: int = M.TREE_VOCABULARY):
+    """Held-out predictions of a seeded random forest on the ``vocabulary_size`` most frequent words."""
+    return _tree_predictions(spark, tables_dir, M.random_forest(), vocabulary_size)
 
 
-def train_boosted_trees_ovr(spark, tables_dir):
-    """Held-out predictions of one-vs-rest gradient-boosted trees."""
-    return _count_model_predictions(spark, tables_dir, M.boosted_trees_ovr, M.TREE_VOCABULARY)
+def train_boosted_trees_ovr(spark, tables_dir, vocabulary_size: int = M.TREE_VOCABULARY):
+    """Held-out predictions of one-vs-rest boosted trees on the ``vocabulary_size`` most frequent words."""
+    return _tree_predictions(spark, tables_dir, M.boosted_trees_ovr(), vocabulary_size)
 
 
-def model_comparison(spark, tables_dir):
+def model_comparison(spark, tables_dir, tree_vocabulary: int = M.TREE_VOCABULARY):
     """Held-out accuracy of logistic regression, naive Bayes and random forest.
 
     One vocabulary and one stored vector column serve all three models.  Its
-    slots are ordered by frequency, so the forest takes the first ones.
+    slots are ordered by frequency, so the forest takes the first
+    ``tree_vocabulary`` ones.
     """
-    tagged = split_tokens(spark, tables_dir)
-    labels = [c for c, _ in L.label_counts(tagged.select("category"))]
-    indexed = L.indexer(labels).transform(tagged)
-    counts, _ = M.word_count_features(_train(indexed), [], "tokens")
-    ready = counts.transform(indexed).drop("tokens").persist(StorageLevel.MEMORY_AND_DISK)
-    frequent = VectorSlicer(
-        inputCol="features", outputCol="frequent", indices=list(range(min(M.TREE_VOCABULARY, len(counts.vocabulary))))
-    )
+    ready, labels = counted_rows(split_tokens(spark, tables_dir))
+    ready = ready.drop("tokens").persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        width = ready.first()["features"].size
+        frequent = VectorSlicer(
+            inputCol="features", outputCol="frequent", indices=list(range(min(tree_vocabulary, width)))
+        )
         rows = []
         for name, estimator, data in (
             ("logistic_regression", M.logistic_regression(), ready),
@@ -345,44 +356,49 @@ def model_comparison(spark, tables_dir):
     return spark.createDataFrame(rows, "model string, accuracy double")
 
 
-def bigram_logistic_classifier(spark, tables_dir):
-    """70/30 batch job: bigram TF-IDF and word counts, then logistic regression.
+def title_summary_features(spark: SparkSession, tables_dir: str):
+    """Usable rows split 70/30 with all title and summary features; ``(rows, labels)``.
 
-    Title and summary each get bigram hashed counts (100 buckets) with IDF,
-    and word counts over their own vocabulary; all fitted on training rows.
-    The classifier uses the summary word counts.
+    Title and summary each get hashed bigram counts (100 buckets) with IDF
+    weights in ``<text>_idf`` and counts of all words in ``<text>_cv``.  IDF
+    and vocabularies are fitted on training rows.
     """
-    rows = P.usable_articles(articles(spark, tables_dir))
-    feats = FT.token_table(rows).withColumn("part", weighted_split_column(ID, (0.7, 0.3)))
-    base = feats.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = FT.token_table(P.usable_articles(articles(spark, tables_dir)))
+    rows = rows.select(ID, "category", "title", "summary", "title_bi", "summary_bi")
+    tokens = rows.withColumn("part", weighted_split_column(ID, (0.7, 0.3))).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        labels = [c for c, _ in L.label_counts(base.select("category"))]
-        feats = L.indexer(labels).transform(base)
-        train = _train(feats)
-        stages = []
-        for c in ("title", "summary"):
-            stages.append(HashingTF(inputCol=f"{c}_bi", outputCol=f"{c}_tf", numFeatures=FT.HASH_BUCKETS))
-        hashed_train = train
-        for h in stages:
-            hashed_train = h.transform(hashed_train)
-        idf_models = [IDF(inputCol=f"{c}_tf", outputCol=f"{c}_idf").fit(hashed_train) for c in ("title", "summary")]
-        cv_models = []
-        for c in ("title", "summary"):
-            terms = FT.vocabulary_terms(FT.build_vocabulary(train, c))
-            cv_models.append(FT.count_vector_model(terms, c, f"{c}_cv"))
-        out = feats
-        for stage in stages + idf_models + cv_models:
-            out = stage.transform(out)
-        out = out.persist(StorageLevel.MEMORY_AND_DISK)
-        train_v, test_v = _train(out), _test(out)
-        model = M.logistic_regression(features="summary_cv").fit(train_v)
-        pred = M.predict_categories(model, test_v, labels, ["category"])
-        acc = E.accuracy(pred).first()["accuracy"]
-        counts = out.groupBy("part").count().collect()
-        sizes = {r["part"]: r["count"] for r in counts}
-        out.unpersist()
+        labels = [c for c, _ in L.label_counts(tokens.select("category"))]
+        out = FT.add_word_counts(tokens, ID, {"title": "title_cv", "summary": "summary_cv"}, F.col("part") == "train")
     finally:
-        base.unpersist()
+        tokens.unpersist()
+    for c in ("title", "summary"):
+        out = HashingTF(inputCol=f"{c}_bi", outputCol=f"{c}_tf", numFeatures=FT.HASH_BUCKETS).transform(out)
+        out = IDF(inputCol=f"{c}_tf", outputCol=f"{c}_idf").fit(_train(out)).transform(out)
+    return L.indexer(labels).transform(out), labels
+
+
+def _logistic_report(rows: DataFrame, labels: list[str], features: str):
+    """Fit on the training part; ``(n_train, n_test, accuracy)``."""
+    model = M.logistic_regression(features=features).fit(_train(rows))
+    accuracy = E.accuracy(M.predict_categories(model, _test(rows), labels, ["category"])).first()["accuracy"]
+    sizes = {r["part"]: r["count"] for r in rows.groupBy("part").count().collect()}
+    return sizes.get("train", 0), sizes.get("test", 0), accuracy
+
+
+def bigram_logistic_classifier(spark, tables_dir):
+    """70/30 batch job: all title and summary features, then logistic regression on summary word counts."""
+    rows, labels = title_summary_features(spark, tables_dir)
+    report = _logistic_report(rows, labels, "summary_cv")
+    return spark.createDataFrame([report], "n_train bigint, n_test bigint, accuracy double")
+
+
+def title_summary_logistic(spark, tables_dir):
+    """70/30 batch job: one logistic regression on all title and summary features together."""
+    rows, labels = title_summary_features(spark, tables_dir)
+    together = VectorAssembler(inputCols=["title_idf", "summary_idf", "title_cv", "summary_cv"], outputCol="features")
+    rows = together.transform(rows)
+    n_train, n_test, accuracy = _logistic_report(rows, labels, "features")
     return spark.createDataFrame(
-        [(sizes.get("train", 0), sizes.get("test", 0), acc)], "n_train bigint, n_test bigint, accuracy double"
+        [(n_train, n_test, rows.first()["features"].size, accuracy)],
+        "n_train bigint, n_test bigint, n_features bigint, accuracy double",
     )
