@@ -58,22 +58,39 @@ def split_paragraphs(text: str | None) -> tuple[list[bytes], list[tuple[int, int
         words += line.split()
         ends += [i for i, word in enumerate(words[start:], start + 1) if word[-1] in _STOPS]
         ends.append(len(words))
-    out, start = [], 0
+    cuts = hashed_cuts(words, [(s, e) for s, e in zip([0, *ends], ends) if e - s > _LONG])
+    out, start, at = [], 0, 0
     for end in ends:
-        if end - start > _LONG:
-            hashes = word_hashes(words[start:end])
-            around = np.pad(hashes, _REACH, constant_values=2**64 - 1)
-            least = np.lib.stride_tricks.sliding_window_view(around, 2 * _REACH + 1).min(axis=1)
-            for cut in (np.flatnonzero(least == hashes) + start).tolist():
-                if cut - start >= MIN_WORDS:
-                    out.append((start, cut))
-                start = max(start, cut)
+        while at < len(cuts) and cuts[at] < end:
+            if cuts[at] - start >= MIN_WORDS:
+                out.append((start, cuts[at]))
+            start = cuts[at]
+            at += 1
         if end - start >= MIN_WORDS:
             out.append((start, end))
         start = end
     return words, out
 
 
+def hashed_cuts(words: list[bytes], sentences: list[tuple[int, int]]) -> list[int]:
+    """Words of the sentences that no word within reach in the same sentence hashes below.
+
+    All sentences are searched together, with gaps of the greatest value between them.
+    """
+    if not sentences:
+        return []
+    hashes = word_hashes([word for s, e in sentences for word in words[s:e]])
+    starts, ends = np.array(sentences, np.int64).T
+    sizes = ends - starts
+    before = np.cumsum(sizes) - sizes
+    place = np.arange(len(hashes)) + np.repeat(np.arange(len(sizes)) * _REACH, sizes)
+    around = np.full(place[-1] + 1 + 2 * _REACH, 2**64 - 1, np.uint64)
+    around[place + _REACH] = hashes
+    least = np.lib.stride_tricks.sliding_window_view(around, len(around) - 2 * _REACH).min(axis=0)
+    found = np.flatnonzero(least[place] == hashes)
+    return (found + np.repeat(starts - before, sizes)[found]).tolist()
+
+
 def word_hashes(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
 
@@ -87,11 +104,11 @@ def band_keys(hashes: np.ndarray, paragraphs: list[tuple[int, int]]) -> np.ndarr
     edges = edges.ravel()
     inside = edges[-1] == len(shingles)  # reduceat takes no end behind the last shingle
     least = [np.minimum.reduceat(_mixed(shingles * f), edges[: -1 if inside else None])[::2] for f in _FACTORS]
-    keys = np.zeros((len(paragraphs), BANDS), np.uint64)
-    for band in range(BANDS):
-        for row in range(ROWS):
-            keys[:, band] = _mixed(keys[:, band] + least[band * ROWS + row] + np.uint64(band))
-    return keys
+    least = np.array(least).reshape(BANDS, ROWS, -1)
+    keys = np.arange(BANDS, dtype=np.uint64)[:, None] + least[:, 0]
+    for row in range(1, ROWS):
+        keys = _mixed(keys) + least[:, row] + np.arange(BANDS, dtype=np.uint64)[:, None]
+    return _mixed(keys).T
 
 
 def list_paragraphs(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
