@@ -32,10 +32,34 @@ def test_passages_pasted_into_other_text_are_found(spark):
     docs += [(1000 + n, " ".join(prose(rng, 250))) for n in range(40)]
     found = passages.find_repeats(spark.createDataFrame(docs, "doc_id long, text string")).collect()
     ids = {r["doc_id"] for r in found}
-    assert ids <= planted and len(ids) >= 0.9 * len(planted)
+    assert ids <= planted and len(ids) >= 0.95 * len(planted)
     assert all(sum(r["kept"] for r in group) == 1 for group in by_repeat(found).values())
 
 
+def test_short_sentences_and_repeated_words_are_found_anywhere(spark):
+    rng = random.Random(9)
+    docs, planted = [], set()
+    for n in range(60):
+        passage = [f"{w}." if i % 5 == 4 else w for i, w in enumerate(prose(rng, 51)[:51])]
+        if n % 10 == 0:
+            passage = [f"again{n}", f"more{n}"][: 1 + n % 20 // 10] * 51
+        for copy in range(2):
+            host = prose(rng, 120)
+            at = rng.randint(0, len(host))
+            docs.append((2 * n + copy, " ".join(host[:at] + passage + host[at:])))
+            planted.add(2 * n + copy)
+    docs += [(1000, "alone " * 300), (1001, " ".join(prose(rng, 60) * 3))]
+    found = passages.find_repeats(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    ids = {r["doc_id"] for r in found}
+    assert ids <= planted and len(ids) >= 0.95 * len(planted)
+    assert {2 * n + copy for n in range(0, 60, 10) for copy in (0, 1)} <= ids
+
+
+def paragraphs(text):
+    words, _, starts = passages.split_paragraphs(text)
+    return [(s, b" ".join(words[s : s + passages.PARAGRAPH_WORDS])) for s in starts.tolist()]
+
+
 def by_repeat(rows):
     groups = {}
     for r in rows:
@@ -56,8 +80,7 @@ def test_changed_paragraphs_are_grouped_as_by_brute_force(spark):
     docs = [(i, " ".join(line)) for i, line in enumerate(lines)]
     texts = {}
     for _, text in docs:
-        words, ranges = passages.split_paragraphs(text)
-        texts.update((b" ".join(words[s:e]), None) for s, e in ranges)
+        texts.update((paragraph, None) for _, paragraph in paragraphs(text))
     sets = passages.shingle_sets(pa.array(list(texts), pa.binary()))
     root = list(range(len(sets)))
 
@@ -70,12 +93,11 @@ def test_changed_paragraphs_are_grouped_as_by_brute_force(spark):
     group = {text: find(i) for i, text in enumerate(texts)}
     expected = {}
     for doc, text in docs:
-        words, ranges = passages.split_paragraphs(text)
-        for s, e in ranges:
-            expected.setdefault(group[b" ".join(words[s:e])], set()).add((doc, s))
+        for start, paragraph in paragraphs(text):
+            expected.setdefault(group[paragraph], set()).add((doc, start))
     found = passages.find_repeats(spark.createDataFrame(docs, "doc_id long, text string")).collect()
     found = {frozenset((r["doc_id"], r["first_word"]) for r in g) for g in by_repeat(found).values()}
-    assert found == {frozenset(g) for g in expected.values() if len(g) > 1}
+    assert found == {frozenset(g) for g in expected.values() if len({doc for doc, _ in g}) > 1}
 
 
 def test_odd_rows(spark):

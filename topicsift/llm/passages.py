@@ -1,11 +1,11 @@
 """Passages that repeat across documents, whole or slightly changed.
 
-Documents are cut into short paragraphs that do not depend on what stands
-around them: at line ends, at sentence ends and, in long sentences, at words
-that a hash picks.  A passage pasted into the middle of other text therefore
-gives the same paragraphs there.  MinHash bands bring alike paragraphs
-together, the exact Jaccard similarity of their word shingles decides, and
-the connected components of alike paragraphs are the repeats.
+The words of a document choose where its paragraphs begin: at each place
+whose hash is the lowest within reach.  A passage pasted into other text, at
+whatever place, therefore gives the same paragraphs there.  They have a fixed
+length and may overlap.  MinHash bands bring alike paragraphs together, the
+exact Jaccard similarity of their word shingles decides, and the connected
+components of alike paragraphs are the repeats.
 """
 
 from __future__ import annotations
@@ -26,11 +26,8 @@ from topicsift.sources.tables import read_table
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 RECALL = 0.99
-MIN_WORDS = 8  # of a paragraph
-MIN_REPEAT_WORDS = 20  # repeated words of a document below which they are left alone
-_LONG = 30  # words of a sentence that is cut further
-_STOPS = frozenset(b".!?")
-_REACH = 6  # words on either side that must hash higher than a cut
+PARAGRAPH_WORDS = 20
+REACH = 8  # shingles on either side that must not hash lower where a paragraph begins
 
 
 def choose_bands(similarity: float = SIMILARITY, recall: float = RECALL, rows: int = 2) -> int:
@@ -50,91 +47,74 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def split_paragraphs(text: str | None) -> tuple[list[bytes], list[tuple[int, int]]]:
-    """Lower-cased words of ``text`` and the paragraphs as word ranges."""
-    words, ends = [], []
-    for line in (text or "").lower().encode("utf-8", "surrogatepass").split(b"\n"):
-        start = len(words)
-        words += line.split()
-        ends += [i for i, word in enumerate(words[start:], start + 1) if word[-1] in _STOPS]
-        ends.append(len(words))
-    cuts = hashed_cuts(words, [(s, e) for s, e in zip([0, *ends], ends) if e - s > _LONG])
-    out, start, at = [], 0, 0
-    for end in ends:
-        while at < len(cuts) and cuts[at] < end:
-            if cuts[at] - start >= MIN_WORDS:
-                out.append((start, cuts[at]))
-            start = cuts[at]
-            at += 1
-        if end - start >= MIN_WORDS:
-            out.append((start, end))
-        start = end
-    return words, out
-
-
-def hashed_cuts(words: list[bytes], sentences: list[tuple[int, int]]) -> list[int]:
-    """Words of the sentences that no word within reach in the same sentence hashes below.
-
-    All sentences are searched together, with gaps of the greatest value between them.
-    """
-    if not sentences:
-        return []
-    hashes = word_hashes([word for s, e in sentences for word in words[s:e]])
-    starts, ends = np.array(sentences, np.int64).T
-    sizes = ends - starts
-    before = np.cumsum(sizes) - sizes
-    place = np.arange(len(hashes)) + np.repeat(np.arange(len(sizes)) * _REACH, sizes)
-    around = np.full(place[-1] + 1 + 2 * _REACH, 2**64 - 1, np.uint64)
-    around[place + _REACH] = hashes
-    least = np.lib.stride_tricks.sliding_window_view(around, len(around) - 2 * _REACH).min(axis=0)
-    found = np.flatnonzero(least[place] == hashes)
-    return (found + np.repeat(starts - before, sizes)[found]).tolist()
+def split_paragraphs(text: str | None) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """Lower-cased words of ``text``, the hashes of its shingles, and the first word of each paragraph."""
+    words = (text or "").lower().encode("utf-8", "surrogatepass").split()
+    if len(words) < PARAGRAPH_WORDS:
+        return words, np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+    count = len(words) - SHINGLE_WORDS + 1
+    shingles = _mixed(sum(hashes[i : count + i] * p for i, p in enumerate(_PLACES)))
+    return words, shingles, _beginnings(shingles, len(words) - PARAGRAPH_WORDS)
+
 
+def _beginnings(shingles: np.ndarray, last: int) -> np.ndarray:
+    """Places up to ``last`` that no shingle within reach hashes below.
 
-def word_hashes(words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+    Lowest places within reach of each other hold the same shingle, as in a
+    word said over and over; the first of them stands for all.  The two ends
+    of the text get a paragraph too unless one begins within reach.
+    """
+    around = np.pad(shingles, REACH, constant_values=np.uint64(2**64 - 1))
+    least = np.lib.stride_tricks.sliding_window_view(around, len(shingles)).min(axis=0)
+    found = np.flatnonzero(shingles == least)
+    found = found[np.diff(found, prepend=-REACH - 1) > REACH]
+    found = found[found <= last]
+    if not len(found) or found[0] > REACH:
+        found = np.r_[0, found]
+    return np.r_[found, last] if found[-1] < last - REACH else found
 
 
-def band_keys(hashes: np.ndarray, paragraphs: list[tuple[int, int]]) -> np.ndarray:
+def band_keys(shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """One row of band keys per paragraph."""
-    shingles = sum(hashes[i : len(hashes) - SHINGLE_WORDS + 1 + i] * p for i, p in enumerate(_PLACES))
-    shingles = _mixed(shingles)
-    edges = np.array(paragraphs, np.int64)
-    edges[:, 1] -= SHINGLE_WORDS - 1
-    edges = edges.ravel()
-    inside = edges[-1] == len(shingles)  # reduceat takes no end behind the last shingle
-    least = [np.minimum.reduceat(_mixed(shingles * f), edges[: -1 if inside else None])[::2] for f in _FACTORS]
-    least = np.array(least).reshape(BANDS, ROWS, -1)
+    inside = shingles[np.arange(PARAGRAPH_WORDS - SHINGLE_WORDS + 1)[:, None] + starts]
+    least = np.array([_mixed(inside * f).min(axis=0) for f in _FACTORS]).reshape(BANDS, ROWS, -1)
     keys = np.arange(BANDS, dtype=np.uint64)[:, None] + least[:, 0]
     for row in range(1, ROWS):
-        keys = _mixed(keys) + least[:, row] + np.arange(BANDS, dtype=np.uint64)[:, None]
+        keys = _mixed(keys) + least[:, row]
     return _mixed(keys).T
 
 
+def _paragraphs(words: list[bytes], starts: np.ndarray) -> list[bytes]:
+    return [b" ".join(words[s : s + PARAGRAPH_WORDS]) for s in starts.tolist()]
+
+
+def _numbers(paragraphs: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh64_intdigest, paragraphs), np.uint64, len(paragraphs)).view(np.int64)
+
+
 def list_paragraphs(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``id, first_word, words, paragraph, bands``; equal paragraphs have equal ``paragraph`` numbers."""
+    """``id, first_word, paragraph, bands``; equal paragraphs have equal ``paragraph`` numbers."""
 
     def listed(batches):
         for batch in batches:
-            rows = [[], [], [], [], []]
+            none = np.zeros(0, np.int64)
+            rows, places, numbers, keys = [none], [none], [none], [np.zeros((0, BANDS), np.uint64)]
             for i, text in enumerate(batch.column(1)):
-                words, paragraphs = split_paragraphs(text.as_py())
-                if paragraphs:
-                    rows[0] += [i] * len(paragraphs)
-                    rows[1] += [s for s, _ in paragraphs]
-                    rows[2] += [e - s for s, e in paragraphs]
-                    rows[3] += [xxhash.xxh64_intdigest(b" ".join(words[s:e])) for s, e in paragraphs]
-                    rows[4].append(band_keys(word_hashes(words), paragraphs))
-            keys = np.concatenate(rows[4]).view(np.int64) if rows[4] else np.zeros((0, BANDS), np.int64)
-            bands = pa.ListArray.from_arrays(pa.array(np.arange(len(keys) + 1) * BANDS, pa.int32()), pa.array(keys.ravel()))
-            numbers = pa.array(np.array(rows[3], np.uint64).view(np.int64))
-            columns = [batch.column(0).take(pa.array(rows[0], pa.int64())), pa.array(rows[1], pa.int32()), pa.array(rows[2], pa.int32()), numbers, bands]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "first_word", "words", "paragraph", "bands"])
+                words, shingles, starts = split_paragraphs(text.as_py())
+                if len(starts):
+                    rows.append(np.full(len(starts), i))
+                    places.append(starts)
+                    numbers.append(_numbers(_paragraphs(words, starts)))
+                    keys.append(band_keys(shingles, starts))
+            rows, places, numbers, keys = map(np.concatenate, (rows, places, numbers, keys))
+            ends = pa.array(np.arange(len(keys) + 1) * BANDS, pa.int32())
+            bands = pa.ListArray.from_arrays(ends, pa.array(keys.view(np.int64).ravel()))
+            columns = [batch.column(0).take(pa.array(rows)), pa.array(places, pa.int32()), pa.array(numbers), bands]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "first_word", "paragraph", "bands"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return _texts(docs, id_col, text_col).mapInArrow(
-        listed, f"id {kind}, first_word int, words int, paragraph long, bands array<long>"
-    )
+    return _texts(docs, id_col, text_col).mapInArrow(listed, f"id {kind}, first_word int, paragraph long, bands array<long>")
 
 
 def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -148,10 +128,9 @@ def _paragraph_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         for batch in batches:
             texts = []
             for text in batch.column(0):
-                words, paragraphs = split_paragraphs(text.as_py())
-                texts += [b" ".join(words[s:e]) for s, e in paragraphs]
-            numbers = np.fromiter(map(xxhash.xxh64_intdigest, texts), np.uint64, len(texts)).view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(numbers), pa.array(texts, pa.binary())], ["item", "value"])
+                words, _, starts = split_paragraphs(text.as_py())
+                texts += _paragraphs(words, starts)
+            yield pa.RecordBatch.from_arrays([pa.array(_numbers(texts)), pa.array(texts, pa.binary())], ["item", "value"])
 
     return _texts(docs, id_col, text_col).select("text").mapInArrow(listed, "item long, value binary")
 
@@ -198,11 +177,11 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """Repeated paragraphs: ``id, first_word, words, repeat, copies, kept``.
 
     ``repeat`` names the component of alike paragraphs, ``copies`` counts its
-    occurrences, and ``kept`` marks the first one by id and place, which stays.
-    Paragraphs below ``MIN_WORDS`` words don't count, nor do the repeats of a
-    document with fewer than ``MIN_REPEAT_WORDS`` repeated words.  Null and
-    empty texts and rows with a null id have none; rows that share an id are
-    compared like any others.
+    occurrences, and ``kept`` marks the first one by id and place, which
+    stays.  Paragraphs overlap, so a long passage is several repeats in a row.
+    What only repeats within one document doesn't count.  Texts of fewer than
+    ``PARAGRAPH_WORDS`` words, null texts and rows with a null id have no
+    repeats; rows that share an id are one document.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
@@ -217,20 +196,20 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     links = link_within_groups(groups.join(texts, "item"), alike, shingle_sets)
     parts = connected_components(links).withColumnsRenamed({"node": "paragraph", "component": "repeat"})
 
-    first = F.min(F.struct("id", "first_word"))
-    sizes = places.groupBy("paragraph").agg(F.count(F.lit(1)).alias("copies"), first.alias("first"))
-    named = sizes.join(parts, "paragraph", "left").withColumn("repeat", F.coalesce("repeat", "paragraph"))
-    named = named.where("copies > 1 OR repeat <> paragraph").unionByName(
-        named.where("copies = 1 AND repeat = paragraph").join(parts.select("repeat").distinct(), "repeat", "left_semi")
-    ).checkpoint()
-    whole = named.groupBy("repeat").agg(F.sum("copies").alias("copies"), F.min("first").alias("first"))
-    repeats = named.select("paragraph", "repeat").join(whole, "repeat")
-    found = places.drop("bands").join(repeats, "paragraph").checkpoint()
-    enough = found.groupBy("id").agg(F.sum("words").alias("n")).where(F.col("n") >= MIN_REPEAT_WORDS).select("id")
-    return found.join(enough, "id", "left_semi").select(
+    first = F.min(F.struct("id", "first_word")).alias("first")
+    sizes = places.groupBy("paragraph").agg(F.count(F.lit(1)).alias("copies"), first, F.max("id").alias("last_id"))
+    named = (
+        sizes.join(parts, "paragraph", "left")
+        .where("copies > 1 OR repeat IS NOT NULL")
+        .withColumn("repeat", F.coalesce("repeat", "paragraph"))
+        .checkpoint()
+    )
+    whole = named.groupBy("repeat").agg(F.sum("copies").alias("copies"), F.min("first").alias("first"), F.max("last_id").alias("last_id"))
+    repeats = named.select("paragraph", "repeat").join(whole.where("first.id <> last_id"), "repeat")
+    return places.drop("bands").join(repeats, "paragraph").select(
         F.col("id").alias(id_col),
         "first_word",
-        "words",
+        F.lit(PARAGRAPH_WORDS).alias("words"),
         "repeat",
         "copies",
         (F.struct("id", "first_word") == F.col("first")).alias("kept"),
