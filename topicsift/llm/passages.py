@@ -65,10 +65,14 @@ def _beginnings(shingles: np.ndarray, last: int) -> np.ndarray:
     word said over and over; the first of them stands for all.  The two ends
     of the text get a paragraph too unless one begins within reach.
     """
-    around = np.pad(shingles, REACH, constant_values=np.uint64(2**64 - 1))
-    least = np.lib.stride_tricks.sliding_window_view(around, len(shingles)).min(axis=0)
+    least = np.full(len(shingles) + 2 * REACH, 2**64 - 1, np.uint64)
+    least[REACH:-REACH] = shingles
+    width = 1
+    while width <= 2 * REACH:  # from the lowest of ``width`` places to that of up to twice as many
+        step = min(width, 2 * REACH + 1 - width)
+        least, width = np.minimum(least[:-step], least[step:]), width + step
     found = np.flatnonzero(shingles == least)
-    found = found[np.diff(found, prepend=-REACH - 1) > REACH]
+    found = found[np.r_[True, found[1:] - found[:-1] > REACH]]
     found = found[found <= last]
     if not len(found) or found[0] > REACH:
         found = np.r_[0, found]
@@ -196,17 +200,18 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     links = link_within_groups(groups.join(texts, "item"), alike, shingle_sets)
     parts = connected_components(links).withColumnsRenamed({"node": "paragraph", "component": "repeat"})
 
-    first = F.min(F.struct("id", "first_word")).alias("first")
-    sizes = places.groupBy("paragraph").agg(F.count(F.lit(1)).alias("copies"), first, F.max("id").alias("last_id"))
+    places = places.drop("bands")
     named = (
-        sizes.join(parts, "paragraph", "left")
-        .where("copies > 1 OR repeat IS NOT NULL")
-        .withColumn("repeat", F.coalesce("repeat", "paragraph"))
-        .checkpoint()
+        places.groupBy("paragraph")
+        .count()
+        .join(parts, "paragraph", "left")
+        .where("count > 1 OR repeat IS NOT NULL")
+        .select("paragraph", F.coalesce("repeat", "paragraph").alias("repeat"))
     )
-    whole = named.groupBy("repeat").agg(F.sum("copies").alias("copies"), F.min("first").alias("first"), F.max("last_id").alias("last_id"))
-    repeats = named.select("paragraph", "repeat").join(whole.where("first.id <> last_id"), "repeat")
-    return places.drop("bands").join(repeats, "paragraph").select(
+    found = places.join(named, "paragraph").select("id", "first_word", "repeat").checkpoint()
+    first = F.min(F.struct("id", "first_word")).alias("first")
+    whole = found.groupBy("repeat").agg(F.count(F.lit(1)).alias("copies"), first, F.max("id").alias("last_id"))
+    return found.join(whole.where("first.id <> last_id"), "repeat").select(
         F.col("id").alias(id_col),
         "first_word",
         F.lit(PARAGRAPH_WORDS).alias("words"),
