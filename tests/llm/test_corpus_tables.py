@@ -131,6 +131,14 @@ def test_benchmark_items_with_other_names_and_numbers(spark):
     assert benchmarks.find_items(docs, items.limit(0)).count() == 0
 
 
+def test_two_numbers_of_an_item_may_become_equal(spark):
+    # A question made up for the test.
+    item = "Alice has 12 apples and gives 5 of them to Bob before Alice walks home with the rest of the apples."
+    docs = spark.createDataFrame([(1, item.replace("12", "4").replace("5", "4"))], "doc_id long, text string")
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert [r["changed"] for r in benchmarks.find_items(docs, items).collect()] == [True]
+
+
 def test_quality_of_held_out_documents(spark, small_dir, odd_docs):
     labels = spark.read.parquet(os.path.join(small_dir, "labels.parquet")).select("doc_id", "quality")
     rows = quality.quality_scores(spark, small_dir).where("held_out").join(labels, "doc_id")

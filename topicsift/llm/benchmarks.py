@@ -134,7 +134,7 @@ def find_items(
         texts.join(found, "id")
         .join(slots, "item")
         .select("id", "item", "share", "first_word", pairs.alias("pairs"))
-        .where((kinds(F.col("pairs")) == kinds(F.col("pairs.item"))) & (kinds(F.col("pairs")) == kinds(F.col("pairs.doc"))))
+        .where(kinds(F.col("pairs")) == kinds(F.col("pairs.item")))
         .withColumn("changed", F.exists("pairs", lambda p: p["item"] != p["doc"]))
     )
     best = F.max(F.struct("share", (~F.col("changed")).alias("same"), (-F.col("first_word")).alias("before")))
