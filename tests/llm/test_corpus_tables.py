@@ -139,6 +139,27 @@ def test_two_numbers_of_an_item_may_become_equal(spark):
     assert [r["changed"] for r in benchmarks.find_items(docs, items).collect()] == [True]
 
 
+def test_items_with_words_added_or_dropped(spark):
+    # A question made up for the test.
+    item = (
+        "Every morning Anna takes 12 eggs from the barn and sells most of them at the market, then Anna walks "
+        "5 km along the river to the mill where she buys flour for the cakes that her brother likes best."
+    )
+    variants = [
+        item,
+        item.replace("Anna", "Anna Maria"),
+        item.replace("then Anna walks", "then Carol Ann walks").replace("Anna", "Carol"),
+        item.replace("5 km", "5km"),
+        item.replace("market, then", "market and then"),
+        item.replace("walks", "slowly walks").replace("along the river ", ""),
+        item.replace("then Anna", "then Erika"),
+    ]
+    docs = spark.createDataFrame([(i, f"Some more words. {v} And others.") for i, v in enumerate(variants)], "doc_id long, text string")
+    found = benchmarks.find_items(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert {r["doc_id"]: r["changed"] for r in found} == {0: False, 1: True, 2: True, 3: False, 4: False, 5: False}
+    assert {r["first_word"] for r in found} == {3}
+
+
 def test_quality_of_held_out_documents(spark, small_dir, odd_docs):
     labels = spark.read.parquet(os.path.join(small_dir, "labels.parquet")).select("doc_id", "quality")
     rows = quality.quality_scores(spark, small_dir).where("held_out").join(labels, "doc_id")
