@@ -160,6 +160,16 @@ def test_items_with_words_added_or_dropped(spark):
     assert {r["first_word"] for r in found} == {3}
 
 
+def test_items_that_are_short_or_hold_no_ordinary_words(spark):
+    # Questions made up for the test.
+    texts = ["What is 7 times 8?", "12 + 30 - 4 * 2 / 6 + 9 - 1 + 77 = 5", "NAME ALL RIVERS THAT FLOW THROUGH THE OLD TOWN", "?!", None]
+    items = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    rows = [(i, f"Some text before. {t} And some after.") for i, t in enumerate(texts[:3])]
+    rows += [(10, texts[0].replace("8", "9")), (11, texts[1].replace("77", "78")), (12, "name all rivers"), (13, None), (14, "")]
+    found = benchmarks.find_items(spark.createDataFrame(rows, "doc_id long, text string"), items).collect()
+    assert {tuple(r) for r in found} == {(i, i, 1.0, 3, False) for i in range(3)}
+
+
 def test_quality_of_held_out_documents(spark, small_dir, odd_docs):
     labels = spark.read.parquet(os.path.join(small_dir, "labels.parquet")).select("doc_id", "quality")
     rows = quality.quality_scores(spark, small_dir).where("held_out").join(labels, "doc_id")

@@ -5,7 +5,9 @@ into typed placeholders, other words into lower case without punctuation.  A
 document that shares most of an item's template windows, close together, holds
 the item or a variant of it, also if words were added or dropped between them.
 The slots decide whether it is a real variant: each name or number of the item
-must stand for the same one of the document wherever it occurs.
+must stand for the same one of the document wherever it occurs.  Items that
+are too short for this, or hold little but names and numbers, are found where
+all their words stand in a row.
 """
 
 from __future__ import annotations
@@ -87,13 +89,13 @@ def _parts(text: Column) -> Column:
     return _bound(F.struct(_tokens(_marked(text)).alias("marks"), words(text).alias("own")), listed)
 
 
-def _windows(tokens: Column) -> Column:
-    """Hash of every window of ``tokens``, in order."""
+def _windows(tokens: Column, size: int = WINDOW) -> Column:
+    """Hash of every window of ``size`` of the ``tokens``, in order."""
 
     def listed(hashes: Column) -> Column:
-        last = F.size(hashes) - WINDOW
+        last = F.size(hashes) - size
         starts = F.when(last >= 0, F.sequence(F.lit(0), last))
-        return F.transform(starts, lambda i: F.xxhash64(F.slice(hashes, i + 1, WINDOW)))
+        return F.transform(starts, lambda i: F.xxhash64(F.slice(hashes, i + 1, size)))
 
     return _bound(F.transform(tokens, lambda t: F.xxhash64(t)), listed)
 
@@ -176,6 +178,27 @@ def _consistent(pairs: Column) -> Column:
     return F.forall(F.array_distinct(F.transform(pairs, lambda p: p["item"])), shared)
 
 
+def _verbatim(texts: DataFrame, items: DataFrame) -> DataFrame | None:
+    """``id, item, first_word`` wherever all ``words`` of an item stand in a row; None without items.
+
+    The first words of an item, ``WINDOW`` at most, are looked up by their
+    hash, and those of longer items are then compared in full.
+    """
+    items = items.withColumn("size", F.least(F.size("words"), F.lit(WINDOW))).where("size > 0").checkpoint()
+    out = None
+    for size in sorted(r["size"] for r in items.select("size").distinct().collect()):
+        start = F.get(_windows(F.slice("words", 1, size), size), F.lit(0))
+        wanted = items.where(F.col("size") == size).select("item", "words", start.alias("window"))
+        places = texts.select("id", F.posexplode_outer(_windows(words(F.col("text")), size)).alias("first_word", "window"))
+        found = places.join(wanted, "window")
+        if size == WINDOW:
+            here = F.slice(words(F.col("text")), F.col("first_word") + 1, F.size("words"))
+            found = found.join(texts, "id").where(here == F.col("words"))
+        found = found.groupBy("id", "item").agg(F.min("first_word").alias("first_word"))
+        out = found if out is None else out.unionByName(found)
+    return out
+
+
 def find_items(
     docs: DataFrame,
     items: DataFrame,
@@ -190,8 +213,8 @@ def find_items(
     the item starts in the document (counted in words, negative if its start
     is missing) and ``changed`` whether any name, number or unit differs.  An
     item that occurs several times is listed once, with its best occurrence.
-    Null texts hold nothing, rows with a null id are not searched, and items
-    of fewer than ``WINDOW`` words are too short to be told from other text.
+    Null texts hold nothing, and rows with a null id are not searched.  Items
+    without a window that says enough are found word for word only.
     Rows that share an id are searched as if they were one document each.
     """
     checkpoint_root(docs.sparkSession)
@@ -225,6 +248,13 @@ def find_items(
         .where(_bound(F.col("pairs"), _consistent))
         .withColumn("changed", F.exists("pairs", lambda p: ~p["same"]))
     )
+    own = F.col(item_text_col).cast("string")
+    listed = items.select(F.col(item_col).alias("item"), words(own).alias("words"), _parts(own).alias("parts"))
+    plain = listed.where("item IS NOT NULL").join(known.select("item", "parts").distinct(), ["item", "parts"], "left_anti")
+    whole = _verbatim(texts, plain.select("item", "words"))
+    held = held.select("id", "item", "share", "first_word", "changed")
+    if whole is not None:
+        held = held.unionByName(whole.withColumns({"share": F.lit(1.0), "changed": F.lit(False)}))
     best = F.max(F.struct("share", (~F.col("changed")).alias("same"), (-F.col("first_word")).alias("before")))
     return (
         held.groupBy("id", "item")
