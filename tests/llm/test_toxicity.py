@@ -61,3 +61,13 @@ def test_odd_rows_and_missing_labels(spark):
     assert toxicity.drop_toxic(docs, labels.limit(0)).count() == len(rows)
     assert toxicity.drop_toxic(docs, labels.where("toxic = 0")).count() == len(rows)
     assert toxicity.drop_toxic(docs.limit(0), labels).count() == 0
+
+
+def test_a_copy_of_an_example_finds_it_by_rare_terms(spark):
+    # Texts made up for the test; each "zz" word stands for an insult met only once.
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    rows = [(i, f"zz{letters[i % 26]}{letters[i // 26]}" if i % 2 else f"plain{letters[i % 26]}{letters[i // 26]} words") for i in range(80)]
+    docs = spark.createDataFrame(rows + [(100, rows[7][1])], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(80)], "doc_id long, toxic int")
+    found = toxicity.score_toxicity(docs, toxicity.fit_examples(docs, labels)).where("doc_id = 100").first()
+    assert found["neighbours"][0] == 7 and found["similarities"][0] > 0.999

@@ -2,24 +2,22 @@
 
 A document is compared with labelled examples by the cosine of their TF-IDF
 vectors, and the nearest ones vote, each with its similarity.  The search is
-exact.  The examples sit in an inverted index whose postings are cut into
-blocks; each term knows its largest weight in every block, which bounds the
-similarity of all examples of a block at once.  Blocks are scored from the
-highest bound down, a few and then more at a time, until no bound reaches the
-nearest examples found.
-
-The vector space has the terms that tell the two labels of the examples
-apart: words, and word beginnings so that unseen endings still match.
+exact.  The examples sit in an inverted index that has every term of theirs:
+words, and word beginnings so that unseen endings still match.  Terms weigh the
+more the better they tell the labels apart.  Terms of many examples have a full
+row of weights there, the others a list of postings.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, fields
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,12 +26,10 @@ from topicsift.session import checkpoint_root
 from topicsift.sources.tables import read_table
 
 MAX_EXAMPLES = 3000  # labelled rows used of each label
-MAX_TERMS = 2048
-MIN_EVIDENCE = 15.0  # likelihood ratio statistic; chance exceeds it for one term in 10,000
 OFTEN = 3
 NEIGHBOURS = 10
-BLOCK = 64
-FIRST_BLOCKS = 4  # scored together at first; eight times as many in each further round
+TOGETHER = 64  # texts compared in one go
+COMMON = 1 / 16  # of the examples; terms of more have a full row of weights
 
 # Bytes that part words: ASCII characters other than letters.
 _LETTERS = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
@@ -63,7 +59,7 @@ class ExampleIndex:
     """Labelled examples, ready to be searched; at most ``2 * MAX_EXAMPLES`` of them."""
 
     terms: dict[bytes, int]
-    idf: np.ndarray
+    weights: np.ndarray  # of the terms
     ids: list
     toxic: np.ndarray
     votes: np.ndarray  # rows each example stands for
@@ -73,12 +69,19 @@ class ExampleIndex:
 
     def __post_init__(self):
         term, example, weight = self.postings
-        self.blocks = np.zeros((len(self.ids) // BLOCK + 1, len(self.terms), BLOCK), np.float32)
-        self.blocks[example // BLOCK, term, example % BLOCK] = weight
-        self.block_max = self.blocks.max(axis=2)
+        order = np.argsort(term, kind="stable")
+        self.example, self.weight = example[order].astype(np.int32), weight[order].astype(np.float32)
+        self.sizes = np.bincount(term, minlength=len(self.terms))
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        common = np.flatnonzero(self.sizes > COMMON * len(self.ids))
+        self.row = np.full(len(self.terms), -1)
+        self.row[common] = np.arange(len(common))
+        self.rows = np.zeros((len(common), len(self.ids)), np.float32)
+        full = self.row[term] >= 0
+        self.rows[self.row[term[full]], example[full]] = weight[full]
 
     def __reduce__(self):
-        """Only the postings travel to the executors; the blocks are laid out there."""
+        """Only the postings travel to the executors; the index is laid out there."""
         return ExampleIndex, tuple(getattr(self, f.name) for f in fields(self))
 
     def vector(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
@@ -87,7 +90,7 @@ class ExampleIndex:
         for term, n in term_counts(text).items():
             at = self.terms.get(term)
             if at is not None:
-                found[at] = (1 + math.log(n)) * self.idf[at]
+                found[at] = (1 + math.log(n)) * self.weights[at]
         at = np.fromiter(found, np.int64, len(found))
         weight = np.fromiter(found.values(), np.float64, len(found))
         length = math.sqrt(float(weight @ weight))
@@ -95,28 +98,34 @@ class ExampleIndex:
 
     def nearest(self, text: str | None, but: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ``NEIGHBOURS`` most similar examples, of equal ones the first; none with similarity 0."""
-        at, weight = self.vector(text)
-        if not len(at):
-            return at, weight
-        weight = weight.astype(np.float32)
-        bounds = self.block_max[:, at] @ weight
-        waiting = np.argsort(-bounds, kind="stable")
-        near, similar, take = np.zeros(0, np.int64), np.zeros(0), FIRST_BLOCKS
-        while True:
-            least = similar[-1] - 1e-5 if len(near) == NEIGHBOURS else 1e-9
-            waiting = waiting[bounds[waiting] >= least]
-            if not len(waiting):
-                break
-            now, waiting, take = waiting[:take], waiting[take:], 8 * take
-            scores = np.round(weight @ self.blocks[now[:, None], at], 6)
-            block, column = np.nonzero(scores > (similar[-1] - 1e-5 if len(near) == NEIGHBOURS else 0))
-            near = np.concatenate([near, now[block] * BLOCK + column])
-            similar = np.concatenate([similar, scores[block, column]])
-            if but is not None:
-                near, similar = near[near != but], similar[near != but]
-            best = np.lexsort((near, -similar))[:NEIGHBOURS]
-            near, similar = near[best], similar[best]
-        return near, similar
+        return next(self.nearest_of_each([text], [but]))
+
+    def nearest_of_each(self, texts: list, but: list | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """``nearest`` for each text; ``but`` names an example that each one leaves out."""
+        for start in range(0, len(texts), TOGETHER):
+            vectors = [self.vector(text) for text in texts[start : start + TOGETHER]]
+            common = np.zeros((len(vectors), len(self.rows)), np.float32)
+            for i, (at, weight) in enumerate(vectors):
+                row = self.row[at]
+                common[i, row[row >= 0]] = weight[row >= 0]
+            for i, (scores, (at, weight)) in enumerate(zip(common @ self.rows, vectors), start):
+                rare = self.row[at] < 0
+                yield self._best(scores + self._rare(at[rare], weight[rare]), but[i] if but else None)
+
+    def _rare(self, at: np.ndarray, weight: np.ndarray) -> np.ndarray:
+        """What terms without a full row add to the similarity of each example."""
+        sizes = self.sizes[at]
+        places = np.arange(sizes.sum()) + np.repeat(self.starts[at] - np.cumsum(sizes) + sizes, sizes)
+        return np.bincount(self.example[places], np.repeat(weight, sizes) * self.weight[places], len(self.ids))
+
+    def _best(self, scores: np.ndarray, but: int | None) -> tuple[np.ndarray, np.ndarray]:
+        scores = np.round(scores, 6)
+        if but is not None:
+            scores[but] = 0
+        least = np.partition(scores, -NEIGHBOURS)[-NEIGHBOURS] if len(scores) > NEIGHBOURS else 0
+        near = np.flatnonzero((scores >= least) & (scores > 0))
+        near = near[np.lexsort((near, -scores[near]))[:NEIGHBOURS]]
+        return near, scores[near]
 
     def vote(self, near: np.ndarray, similar: np.ndarray) -> float:
         """Share of the neighbours' votes that say toxic; 0 without neighbours."""
@@ -142,32 +151,25 @@ def _examples(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, la
     return texts.join(F.broadcast(chosen), "id").checkpoint()
 
 
-def _telling_terms(examples: DataFrame) -> list[bytes]:
-    """Terms that occur in one label's examples more than chance explains, strongest first."""
+def _terms(examples: DataFrame) -> tuple[list[bytes], np.ndarray]:
+    """Every term of the examples, and how surely it tells their labels apart (likelihood ratio statistic)."""
 
     def terms(batches):
         for batch in batches:
             found = [list(term_counts(t.as_py())) for t in batch.column(1)]
-            sizes = [len(f) for f in found]
-            label = np.repeat(batch.column(0).to_numpy(), sizes)
+            label = np.repeat(batch.column(0).to_numpy(), [len(f) for f in found])
             yield pa.RecordBatch.from_arrays([pa.array(label), pa.array([t for f in found for t in f], pa.binary())], ["label", "term"])
 
     total = {r["label"]: r["count"] for r in examples.groupBy("label").count().collect()}
-    if len(total) < 2:
-        return []
-    counts = (
-        examples.select("label", "text")
-        .mapInArrow(terms, "label int, term binary")
-        .groupBy("term")
-        .agg(F.sum("label").cast("double").alias("b"), F.sum(1 - F.col("label")).cast("double").alias("a"))
-    )
-    evidence = F.lit(0.0)
-    n = total[0] + total[1]
-    for label, with_term in ((0, F.col("a")), (1, F.col("b"))):
-        for seen, share in ((with_term, F.col("a") + F.col("b")), (total[label] - with_term, n - F.col("a") - F.col("b"))):
-            evidence = evidence + F.when(seen > 0, 2 * seen * F.log(seen * n / (share * total[label]))).otherwise(0.0)
-    best = counts.withColumn("evidence", evidence).where(F.col("evidence") >= MIN_EVIDENCE)
-    return [bytes(r["term"]) for r in best.orderBy(F.desc("evidence"), "term").limit(MAX_TERMS).collect()]
+    counts = examples.select("label", "text").mapInArrow(terms, "label int, term binary").groupBy("term")
+    found = counts.agg(F.sum("label").alias("toxic"), F.count(F.lit(1)).alias("all")).toArrow().sort_by("term")
+    toxic, both = (found.column(c).to_numpy().astype(float) for c in ("toxic", "all"))
+    evidence, n = np.zeros(len(both)), sum(total.values())
+    for size, have in ((total.get(0, 0), both - toxic), (total.get(1, 0), toxic)):
+        for seen, share in ((have, both), (size - have, n - both)):
+            some = seen > 0
+            evidence[some] += 2 * seen[some] * np.log(seen[some] * n / (share[some] * size))
+    return found.column("term").to_pylist(), np.maximum(evidence, 0)
 
 
 def _document_frequencies(docs: DataFrame, text_col: str, terms: dict[bytes, int]) -> tuple[int, np.ndarray]:
@@ -184,8 +186,10 @@ def _document_frequencies(docs: DataFrame, text_col: str, terms: dict[bytes, int
         yield pa.RecordBatch.from_arrays([pa.array([-1, *at.tolist()]), pa.array([rows, *seen[at].tolist()])], ["term", "n"])
 
     found = docs.select(F.col(text_col).cast("string").alias("text")).mapInArrow(count, "term long, n long")
-    by_term = {r["term"]: r["n"] for r in found.groupBy("term").agg(F.sum("n").alias("n")).collect()}
-    return by_term.get(-1, 0), np.array([by_term.get(i, 0) for i in range(len(terms))], float)
+    sums = found.groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    by_term = np.zeros(len(terms) + 1)
+    by_term[sums.column("term").to_numpy()] = sums.column("n").to_numpy()  # the number of documents comes last
+    return int(by_term[-1]), by_term[:-1]
 
 
 def fit_examples(
@@ -201,11 +205,12 @@ def fit_examples(
     """
     checkpoint_root(docs.sparkSession)
     examples = _examples(docs, labels, id_col, text_col, label_col)
-    terms = {t: i for i, t in enumerate(_telling_terms(examples))}
+    listed, evidence = _terms(examples)
+    terms = {t: i for i, t in enumerate(listed)}
     rows, seen = _document_frequencies(docs, text_col, terms) if terms else (0, np.zeros(0))
-    idf = np.log((1 + rows) / (1 + seen)) + 1
+    weights = (np.log((1 + rows) / (1 + seen)) + 1) * (1 + np.sqrt(evidence))
     none = np.zeros(0, np.int64)
-    blank = ExampleIndex(terms, idf, [], np.zeros(0), np.zeros(0), (none, none, np.zeros(0)))
+    blank = ExampleIndex(terms, weights, [], np.zeros(0), np.zeros(0), (none, none, np.zeros(0)))
 
     def vectors(batches):
         for batch in batches:
@@ -214,13 +219,13 @@ def fit_examples(
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("label"), batch.column("votes"), at, weight], ["id", "label", "votes", "at", "weight"])
 
     kind = examples.schema["id"].dataType.simpleString()
-    found = examples.mapInArrow(vectors, f"id {kind}, label int, votes double, at array<long>, weight array<double>").collect()
-    found.sort(key=lambda r: (r["at"], r["weight"], r["label"], r["id"]))  # alike examples share blocks
-    sizes = [len(r["at"]) for r in found]
-    term, weight = (np.array([x for r in found for x in r[c]], kind) for c, kind in (("at", np.int64), ("weight", float)))
-    postings = (term, np.repeat(np.arange(len(found)), sizes), weight)
-    toxic = np.array([r["label"] for r in found], float)
-    index = ExampleIndex(terms, idf, [r["id"] for r in found], toxic, np.array([r["votes"] for r in found], float), postings)
+    found = examples.mapInArrow(vectors, f"id {kind}, label int, votes double, at array<long>, weight array<double>").toArrow()
+    found = found.sort_by([("id", "ascending"), ("label", "ascending")]).combine_chunks()
+    sizes = pc.list_value_length(found.column("at")).to_numpy()
+    term, weight = (pc.list_flatten(found.column(c)).to_numpy() for c in ("at", "weight"))
+    postings = (term, np.repeat(np.arange(len(sizes)), sizes), weight)
+    toxic, votes = (found.column(c).to_numpy().astype(float) for c in ("label", "votes"))
+    index = ExampleIndex(terms, weights, found.column("id").to_pylist(), toxic, votes, postings)
     index.slope, index.offset = _calibration(examples, index)
     return index
 
@@ -235,8 +240,8 @@ def _calibration(examples: DataFrame, index: ExampleIndex) -> tuple[float, float
     def votes(batches):
         index, place = shared.value
         for batch in batches:
-            pairs = zip(batch.column("id").to_pylist(), batch.column("text").to_pylist())
-            vote = [index.vote(*index.nearest(text, place[doc])) for doc, text in pairs]
+            own = [place[doc] for doc in batch.column("id").to_pylist()]
+            vote = [index.vote(*found) for found in index.nearest_of_each(batch.column("text").to_pylist(), own)]
             yield pa.RecordBatch.from_arrays([batch.column("label"), batch.column("votes"), pa.array(vote, pa.float64())], ["label", "votes", "vote"])
 
     rows = examples.mapInArrow(votes, "label int, votes double, vote double").collect()
@@ -260,7 +265,7 @@ def score_toxicity(docs: DataFrame, index: ExampleIndex, id_col: str = "doc_id",
     ``score`` is the calibrated probability that the text is toxic.  The
     evidence is the ids of the nearest examples and their similarities,
     nearest first.  A null or empty text has no neighbours and gets the score
-    of a vote of 0, as does a text without any telling term.
+    of a vote of 0, as does a text without any term of the examples.
     """
     shared = docs.sparkSession.sparkContext.broadcast(index)
     kind = docs.schema[id_col].dataType.simpleString()
@@ -268,7 +273,7 @@ def score_toxicity(docs: DataFrame, index: ExampleIndex, id_col: str = "doc_id",
     def scored(batches):
         index = shared.value
         for batch in batches:
-            found = [index.nearest(text.as_py()) for text in batch.column(1)]
+            found = list(index.nearest_of_each(batch.column(1).to_pylist()))
             columns = [
                 batch.column(0),
                 pa.array([index.calibrated(index.vote(*f)) for f in found], pa.float64()),
