@@ -68,9 +68,9 @@ class ExampleIndex:
     offset: float = 0.0
 
     def __post_init__(self):
-        term, example, weight = self.postings
-        order = np.argsort(term, kind="stable")
-        self.example, self.weight = example[order].astype(np.int32), weight[order].astype(np.float32)
+        order = np.argsort(self.postings[0], kind="stable")
+        kinds = (np.int32, np.min_scalar_type(len(self.ids)), np.float32)
+        term, example, weight = self.postings = tuple(x[order].astype(kind) for x, kind in zip(self.postings, kinds))
         self.sizes = np.bincount(term, minlength=len(self.terms))
         self.starts = np.cumsum(self.sizes) - self.sizes
         common = np.flatnonzero(self.sizes > COMMON * len(self.ids))
@@ -81,8 +81,9 @@ class ExampleIndex:
         self.rows[self.row[term[full]], example[full]] = weight[full]
 
     def __reduce__(self):
-        """Only the postings travel to the executors; the index is laid out there."""
-        return ExampleIndex, tuple(getattr(self, f.name) for f in fields(self))
+        """Only the postings travel to the executors, by the number of each term's; the index is laid out there."""
+        packed = (self.sizes.astype(np.int32), *self.postings[1:])
+        return _unpacked, tuple(packed if f.name == "postings" else getattr(self, f.name) for f in fields(self))
 
     def vector(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """Positions and weights of the known terms of ``text``; length 1, or empty."""
@@ -115,8 +116,9 @@ class ExampleIndex:
     def _rare(self, at: np.ndarray, weight: np.ndarray) -> np.ndarray:
         """What terms without a full row add to the similarity of each example."""
         sizes = self.sizes[at]
+        _, example, weights = self.postings
         places = np.arange(sizes.sum()) + np.repeat(self.starts[at] - np.cumsum(sizes) + sizes, sizes)
-        return np.bincount(self.example[places], np.repeat(weight, sizes) * self.weight[places], len(self.ids))
+        return np.bincount(example[places], np.repeat(weight, sizes) * weights[places], len(self.ids))
 
     def _best(self, scores: np.ndarray, but: int | None) -> tuple[np.ndarray, np.ndarray]:
         scores = np.round(scores, 6)
@@ -136,6 +138,11 @@ class ExampleIndex:
         return 1 / (1 + math.exp(-(self.slope * vote + self.offset)))
 
 
+def _unpacked(terms, weights, ids, toxic, votes, packed, slope, offset) -> ExampleIndex:
+    sizes, example, weight = packed
+    return ExampleIndex(terms, weights, ids, toxic, votes, (np.repeat(np.arange(len(sizes)), sizes), example, weight), slope, offset)
+
+
 def _examples(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str) -> DataFrame:
     """At most ``MAX_EXAMPLES`` labelled texts of each label: ``id, text, label, votes``."""
     known = labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull())
@@ -245,6 +252,7 @@ def _calibration(examples: DataFrame, index: ExampleIndex) -> tuple[float, float
             yield pa.RecordBatch.from_arrays([batch.column("label"), batch.column("votes"), pa.array(vote, pa.float64())], ["label", "votes", "vote"])
 
     rows = examples.mapInArrow(votes, "label int, votes double, vote double").collect()
+    shared.destroy()
     y, w, x = (np.array([r[c] for r in rows], float) for c in ("label", "votes", "vote"))
     design = np.stack([x, np.ones_like(x)], axis=1)
     curve = np.zeros(2)
