@@ -75,7 +75,7 @@ def test_odd_texts_as_the_library_encodes_them(spark, tokenizer_file):
         assert r["decoded"] == library.decode(ids, skip_special_tokens=False)
     assert bpe.encode_texts(rows.limit(0), "text", automaton).count() == 0
     # A character that is cut in two, and a number no token has.
-    cut = automaton.encode("日")[:1] + [99_999_999]
+    cut = [*automaton.encode("日")[:1], 99_999_999]
     assert automaton.decode(cut) == library.decode(cut[:1], skip_special_tokens=False)
 
 

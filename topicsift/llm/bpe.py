@@ -23,8 +23,8 @@ from __future__ import annotations
 import json
 import os
 import sys
-from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -39,7 +39,7 @@ WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 
 # Entries that each Python worker keeps of words and arcs seen before.
 KEPT_WORDS = 400_000
-KEPT_ARCS = 1_000_000
+KEPT_ARCS = 400_000
 KEPT_WORD_CHARS = 40
 
 
@@ -90,7 +90,7 @@ class MergeAutomaton:
     def _add_gadget(self, rank: int, u: int, v: int, uv: int) -> None:
         if uv in self.born or uv in self.unread or any(t not in self.born and t not in self.unread for t in (u, v)):
             raise ValueError(f"merge {rank} makes a token twice or uses one that is not made yet")
-        if u in self.unread or v in self.unread or not self._has_arc((u, v)):
+        if u in self.unread or v in self.unread or not self._has_arc(u << 32 | v):
             # Earlier merges keep these two from ever meeting.
             self.unread.add(uv)
             return
@@ -101,7 +101,7 @@ class MergeAutomaton:
         self._length = {i: len(self.label[i]) for i in self.born}
         self._shorter = {i: self._longest(self.label[i][:-1], 0) for i in self.born}
         self._arcs = _Table(self._has_arc, KEPT_ARCS)
-        self._words = _Table(lambda word: self._spell(word.encode()), KEPT_WORDS)
+        self._words = _Table(self._spelled_out, KEPT_WORDS)
         self._find = regex.compile(WORDS).findall
         texts = sorted(self.specials, key=len, reverse=True)
         self._special = regex.compile("(" + "|".join(map(regex.escape, texts)) + ")") if texts else None
@@ -113,15 +113,15 @@ class MergeAutomaton:
         self.__dict__.update(state)
         self._prepare()
 
-    def _has_arc(self, pair: tuple[int, int]) -> bool:
-        """Whether the state after the first token has an arc for the second.
+    def _has_arc(self, pair: int) -> bool:
+        """Whether the state after one token, the high half of ``pair``, has an arc for another, the low half.
 
         Goes back through the gadgets.  A state came from that of its token's
         right part, and an arc from that of its left part, so an earlier gadget
         tells, if it came before both.  Equal ranks are one merge that ran from
         left to right: what it joined on the left was taken already.
         """
-        u, v = pair
+        u, v = pair >> 32, pair & 0xFFFFFFFF
         state_rank = arc_rank = sys.maxsize
         while True:
             gone = self.removed.get((u, v))
@@ -161,7 +161,7 @@ class MergeAutomaton:
         at, token = 0, self._longest(word, 0)
         while True:
             end = at + length[token]
-            if end not in dead and (not tokens or arcs[tokens[-1], token]):
+            if end not in dead and (not tokens or arcs[tokens[-1] << 32 | token]):
                 tokens.append(token)
                 if end == size:
                     return tuple(tokens)
@@ -174,23 +174,24 @@ class MergeAutomaton:
                 at -= length[last]
                 token = shorter[last]
 
-    def encode(self, text: str | None) -> list[int]:
+    def _spelled_out(self, word: str) -> bytes:
+        """Tokens of one word as the bytes of an int32 array."""
+        return np.array(self._spell(word.encode()), np.int32).tobytes()
+
+    def encode(self, text: str | None) -> np.ndarray:
         """Token numbers of a text."""
-        if not text:
-            return []
-        parts = self._special.split(text) if self._special else [text]
-        tokens: list[int] = []
+        parts = self._special.split(text or "") if self._special else [text or ""]
+        tokens = []
         for i, part in enumerate(parts):
             if i % 2:
-                tokens.append(self.specials[part])
-                continue
-            words = self._find(part)
-            if len(part) > KEPT_WORD_CHARS and max(map(len, words)) > KEPT_WORD_CHARS:
-                for word in words:
-                    tokens += self._words[word] if len(word) <= KEPT_WORD_CHARS else self._spell(word.encode())
-            else:
-                tokens += chain.from_iterable(map(self._words.__getitem__, words))
-        return tokens
+                tokens.append(np.int32(self.specials[part]).tobytes())
+            elif part:
+                words = self._find(part)
+                if max(map(len, words)) <= KEPT_WORD_CHARS:
+                    tokens += map(self._words.__getitem__, words)
+                else:
+                    tokens += [self._words[w] if len(w) <= KEPT_WORD_CHARS else self._spelled_out(w) for w in words]
+        return np.frombuffer(b"".join(tokens), np.int32)
 
     def decode(self, tokens) -> str:
         """Text of token numbers; unknown numbers give nothing, broken characters the replacement mark."""
@@ -235,8 +236,9 @@ def encode_texts(df: DataFrame, text_col: str, automaton: MergeAutomaton, out: s
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        tokens = [shared.value.encode(t) for t in texts.to_pylist()]
-        return pa.array(tokens, pa.list_(pa.int32()))
+        tokens = [shared.value.encode(t.as_py()) for t in texts]
+        ends = np.cumsum([0] + [len(t) for t in tokens], dtype=np.int32)
+        return pa.ListArray.from_arrays(ends, np.concatenate([*tokens, np.empty(0, np.int32)]))
 
     return df.withColumn(out, encode(F.col(text_col)))
 
@@ -247,7 +249,7 @@ def decode_tokens(df: DataFrame, tokens_col: str, automaton: MergeAutomaton, out
 
     @F.arrow_udf("string")
     def decode(tokens: pa.Array) -> pa.Array:
-        return pa.array([shared.value.decode(t or ()) for t in tokens.to_pylist()], pa.string())
+        return pa.array([shared.value.decode(t.values.to_numpy().tolist() if t.is_valid else ()) for t in tokens], pa.string())
 
     return df.withColumn(out, decode(F.col(tokens_col)))
 
