@@ -39,10 +39,11 @@ LONGEST = 4
 MIN_COUNT = 30
 TOP = 2000
 
-# Words that a task collects before it builds an automaton, and bytes of text
-# whose windows make one prefix range.
-BLOCK_WORDS = 3_000_000
-RANGE_BYTES = 24_000_000
+# Words that a task collects before it builds an automaton, bytes of text that
+# it splits at once, and bytes of text whose windows make one prefix range.
+BLOCK_WORDS = 1_000_000
+SPLIT_BYTES = 4_000_000
+RANGE_BYTES = 8_000_000
 SAMPLED_DOCUMENTS = 2_000
 SAMPLED_PATHS = 200
 
@@ -71,10 +72,10 @@ class CountAutomaton:
         """Sort paths over unsorted or repeated ``words`` and add up the weights of equal ones."""
         coded = words.dictionary_encode()
         order = pc.sort_indices(coded.dictionary).to_numpy()
-        rank = np.empty(len(order) + 1, np.int64)
+        rank = np.empty(len(order) + 1, np.int32)
         rank[order + 1] = np.arange(1, len(order) + 1)
         rank[0] = 0
-        place = np.concatenate(([0], rank[coded.indices.to_numpy() + 1]))
+        place = np.concatenate((rank[:1], rank[coded.indices.to_numpy() + 1]))
         paths = place[paths]
         keys = _packed(paths, len(order) + 1)
         by_key = np.lexsort(keys[::-1]) if len(keys) > 1 else np.argsort(keys[0])
@@ -169,7 +170,7 @@ def _from_row(row: dict) -> tuple[np.ndarray, np.ndarray]:
     added = np.arange(depth) >= shared[:, None]
     # Each label stays until a later path replaces it.
     latest = np.maximum.accumulate(np.where(added, np.arange(len(shared))[:, None], 0), axis=0)
-    labels = np.zeros(added.shape, np.int64)
+    labels = np.zeros(added.shape, np.int32)
     labels[added] = _large(row["labels"])
     return labels[latest, np.arange(depth)].T, _large(row["weights"])
 
@@ -194,6 +195,15 @@ def _windows(langs: pa.Array, texts: pa.Array) -> tuple[pa.Array, np.ndarray, pa
     return words, pieces, langs.take(pa.array(of_text))
 
 
+def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.Array]]:
+    """Languages and texts in slices of about ``SPLIT_BYTES``; no text is cut."""
+    for batch in batches:
+        slices = np.cumsum(pc.binary_length(batch.column(1)).to_numpy(), dtype=np.int64) // SPLIT_BYTES
+        starts = [0, *(np.flatnonzero(np.diff(slices)) + 1), len(slices)]
+        for a, b in zip(starts, starts[1:]):
+            yield batch.column(0)[a:b], batch.column(1)[a:b]
+
+
 def _blocks(batches: Iterator[pa.RecordBatch], block_words: int) -> Iterator[tuple[pa.Array, np.ndarray]]:
     """Words and languages in one array, and the windows over it as paths."""
 
@@ -202,8 +212,8 @@ def _blocks(batches: Iterator[pa.RecordBatch], block_words: int) -> Iterator[tup
         shift = np.cumsum([0] + [p[1][-1] + 1 for p in parts])
         pieces = np.concatenate([p[1] + s for p, s in zip(parts, shift)])
         langs = pa.chunked_array([p[2] for p in parts]).combine_chunks().dictionary_encode()
-        at = np.arange(1, len(words) + 1)
-        paths = np.zeros((LONGEST + 1, len(words)), np.int64)
+        at = np.arange(1, len(words) + 1, dtype=np.int32)
+        paths = np.zeros((LONGEST + 1, len(words)), np.int32)
         paths[0] = langs.indices.to_numpy() + len(words) + 1
         for k in range(LONGEST):
             inside = pieces[k:] == pieces[: len(pieces) - k]
@@ -211,8 +221,8 @@ def _blocks(batches: Iterator[pa.RecordBatch], block_words: int) -> Iterator[tup
         return pa.concat_arrays([words, langs.dictionary.cast(pa.large_string())]), paths
 
     parts, size = [], 0
-    for batch in batches:
-        part = _windows(batch.column(0), batch.column(1))
+    for langs, texts in _split(batches):
+        part = _windows(langs, texts)
         if len(part[0]):
             parts.append(part)
             size += len(part[0])
