@@ -63,7 +63,7 @@ class CountAutomaton:
     are sorted, from 1 on, and 0 stands for no further label.
     """
 
-    words: list[str]
+    words: pa.Array
     paths: np.ndarray
     weights: np.ndarray
 
@@ -85,7 +85,7 @@ class CountAutomaton:
             weights = np.diff(np.append(first, paths.shape[1]))
         else:
             weights = np.add.reduceat(weights[by_key], first)
-        return cls(coded.dictionary.take(pa.array(order)).to_pylist(), paths[:, first], weights)
+        return cls(coded.dictionary.take(pa.array(order)), paths[:, first], weights)
 
     def cut(self, cuts: list[list[str]]) -> Iterator[tuple[int, CountAutomaton]]:
         """The pieces between ``cuts``, numbered from 0; empty ones are left out."""
@@ -98,10 +98,10 @@ class CountAutomaton:
         """How many paths come before ``path``."""
         low, high = 0, self.paths.shape[1]
         for labels, word in zip(self.paths, path):
-            label = bisect_left(self.words, word.encode(), key=str.encode)
-            known = label < len(self.words) and self.words[label] == word
-            a = low + np.searchsorted(labels[low:high], label + 1)
-            b = low + np.searchsorted(labels[low:high], label + 2) if known else a
+            label = bisect_left(range(len(self.words)), word.encode(), key=lambda i: self.words[i].as_py().encode())
+            known = label < len(self.words) and self.words[label].as_py() == word
+            a = low + np.searchsorted(labels[low:high], np.int32(label + 1))
+            b = low + np.searchsorted(labels[low:high], np.int32(label + 2)) if known else a
             low, high = int(a), int(b)
             if low == high:
                 break
@@ -119,16 +119,17 @@ class CountAutomaton:
             yield depth, first[there], weight[there], edge[there]
 
     def to_row(self, number: int) -> dict:
-        """The arcs that each path adds, over the words that they use."""
-        used, labels = np.unique(self.paths, return_inverse=True)
-        labels = labels.reshape(self.paths.shape) + (used[0] > 0)
-        shared = np.minimum(_shared(labels), len(labels) - 1)
-        added = np.arange(len(labels))[:, None] >= shared
+        """The arcs that each path adds, spelled out; Spark's compression finds the repeats."""
+        shared = _shared(self.paths)
+        added = (np.arange(len(self.paths)) >= shared[:, None]) & (self.paths.T > 0)
+        words = self.words.take(pa.array(self.paths.T[added] - 1))
+        ends = np.frombuffer(words.buffers()[1], np.int64)[: len(words) + 1]
         return {
             "range": number,
-            "words": [self.words[i - 1] for i in used if i],
             "shared": shared.astype(np.uint8).tobytes(),
-            "labels": _small(labels.T[added.T]),
+            "arcs": added.sum(axis=1).astype(np.uint8).tobytes(),
+            "lengths": _small(np.diff(ends)),
+            "letters": words.buffers()[2].to_pybytes()[: ends[-1]],
             "weights": _small(self.weights),
         }
 
@@ -163,16 +164,19 @@ def _large(data: bytes) -> np.ndarray:
     return np.frombuffer(data, f"u{data[0]}", offset=1).astype(np.int64)
 
 
-def _from_row(row: dict) -> tuple[np.ndarray, np.ndarray]:
-    """Paths and weights of ``to_row``; labels number the row's own words."""
-    shared = np.frombuffer(row["shared"], np.uint8).astype(np.int64)
-    depth = LONGEST + 1
-    added = np.arange(depth) >= shared[:, None]
-    # Each label stays until a later path replaces it.
-    latest = np.maximum.accumulate(np.where(added, np.arange(len(shared))[:, None], 0), axis=0)
+def _from_rows(rows: list[dict]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Words, paths and weights of pieces that ``to_row`` made."""
+    shared, arcs = (np.frombuffer(b"".join(r[c] for r in rows), np.uint8) for c in ("shared", "arcs"))
+    lengths, weights = (np.concatenate([_large(r[c]) for r in rows]) for c in ("lengths", "weights"))
+    ends = np.concatenate(([0], np.cumsum(lengths)))
+    words = pa.LargeStringArray.from_buffers(len(lengths), pa.py_buffer(ends), pa.py_buffer(b"".join(r["letters"] for r in rows)))
+    depth = np.arange(LONGEST + 1)
+    added = (depth >= shared[:, None]) & (depth < (shared + arcs)[:, None])
     labels = np.zeros(added.shape, np.int32)
-    labels[added] = _large(row["labels"])
-    return labels[latest, np.arange(depth)].T, _large(row["weights"])
+    labels[added] = np.arange(1, len(words) + 1)
+    # A shared label is that of the last path that did not share it.
+    latest = np.where(depth >= shared[:, None], np.arange(len(shared), dtype=np.int32)[:, None], 0)
+    return words, labels[np.maximum.accumulate(latest, axis=0), depth].T, weights
 
 
 def _windows(langs: pa.Array, texts: pa.Array) -> tuple[pa.Array, np.ndarray, pa.Array]:
@@ -270,28 +274,21 @@ def phrase_counts(docs: DataFrame, lang_col: str, text_col: str, min_count: int
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words, paths in _blocks(batches, BLOCK_WORDS):
-            for number, piece in CountAutomaton.of_paths(words, paths).cut(cuts.value):
-                yield pa.RecordBatch.from_pylist([piece.to_row(number)], schema)
+            pieces = CountAutomaton.of_paths(words, paths).cut(cuts.value)
+            yield pa.RecordBatch.from_pylist([piece.to_row(number) for number, piece in pieces], schema)
 
     def unite(table: pa.Table) -> pa.Table:
-        rows = table.to_pylist()
-        words = pa.array([w for r in rows for w in r["words"]], pa.large_string())
-        paths, weights, before = [], [], 0
-        for r in rows:
-            own, weight = _from_row(r)
-            paths.append(np.where(own > 0, own + before, 0))
-            weights.append(weight)
-            before += len(r["words"])
-        united = CountAutomaton.of_paths(words, np.concatenate(paths, axis=1), np.concatenate(weights))
+        united = CountAutomaton.of_paths(*_from_rows(table.to_pylist()))
         found = []
         for depth, first, weight, edge in united.nodes():
             for i in np.flatnonzero(edge | (weight >= min_count)):
-                lang, *phrase = (united.words[label - 1] for label in united.paths[:depth, first[i]])
+                lang, *phrase = (united.words[int(label) - 1].as_py() for label in united.paths[:depth, first[i]])
                 found.append({"lang": lang, "words": phrase, "n": int(weight[i])})
         return pa.Table.from_pylist(found, pa.schema([("lang", pa.string()), ("words", pa.list_(pa.string())), ("n", pa.int64())]))
 
-    schema = pa.schema([("range", pa.int32()), ("words", pa.list_(pa.string())), *((c, pa.binary()) for c in ("shared", "labels", "weights"))])
-    pieces = texts.mapInArrow(build, "range int, words array<string>, shared binary, labels binary, weights binary")
+    binary = ("shared", "arcs", "lengths", "letters", "weights")
+    schema = pa.schema([("range", pa.int32()), *((c, pa.binary()) for c in binary)])
+    pieces = texts.mapInArrow(build, "range int, " + ", ".join(f"{c} binary" for c in binary))
     counted = pieces.groupBy("range").applyInArrow(unite, "lang string, words array<string>, n bigint")
     summed = counted.groupBy("lang", "words").agg(F.sum("n").alias("n"))
     return summed.where((F.col("n") >= min_count) | (F.size("words") == 0))
