@@ -14,9 +14,9 @@ import duckdb
 import pytest
 
 from result_rows import normalize
-from topicsift.plans import classify, cleaning, collection, tokens, topics
+from topicsift.plans import classify, cleaning, collection, daily, tokens, topics
 
-MODULES = (classify, cleaning, collection, tokens, topics)
+MODULES = (classify, cleaning, collection, daily, tokens, topics)
 
 PAIRS = sorted(
     (name[:-4].lower(), module)

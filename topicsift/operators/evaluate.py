@@ -6,6 +6,7 @@ categories compare exactly.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,3 +63,14 @@ def weighted_metrics(pred: DataFrame, label_col: str = "category", pred_col: str
         F.try_divide(F.col("wr"), n).alias("weighted_recall"),
         F.try_divide(F.col("wf"), n).alias("weighted_f1"),
     )
+
+
+def difference_interval(n: int, better: int, worse: int, samples: int = 100_000, seed: int = 42) -> tuple[float, float]:
+    """2.5th and 97.5th percentile of ``(better - worse) / n`` over samples of ``n`` rows drawn with replacement.
+
+    How often a sample holds rows of each of the three kinds depends on their
+    numbers alone, so the samples are drawn from those and not from the rows.
+    """
+    drawn = np.random.default_rng(seed).multinomial(n, [better / n, worse / n, (n - better - worse) / n], samples)
+    low, high = np.percentile((drawn[:, 0] - drawn[:, 1]) / n, [2.5, 97.5])
+    return float(low), float(high)

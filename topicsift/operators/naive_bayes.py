@@ -71,22 +71,33 @@ def _lits(values, cast: str | None = None):
     return arr.cast(cast) if cast else arr
 
 
-def fit_naive_bayes(train: DataFrame, label_col: str, tokens_col: str, smoothing: float = 1.0) -> NaiveBayesModel:
-    """Fit on rows of ``(label_col, tokens_col)``; null token arrays are skipped.
+def class_counts(rows: DataFrame, label_col: str, tokens_col: str) -> DataFrame:
+    """``(class, term, c)``: occurrences of each term in a class; those of the null term are its documents.
 
-    Each document adds one null term to its tokens, so the occurrences of the
-    null term are the documents of a class.
+    Rows without tokens array or label are skipped.  Counts of several sets
+    of rows may be put together before a model is made of them.
     """
-    spark = train.sparkSession
-    rows = train.where(F.col(tokens_col).isNotNull() & F.col(label_col).isNotNull())
+    kept = rows.where(F.col(tokens_col).isNotNull() & F.col(label_col).isNotNull())
     marked = F.concat(F.array(F.lit(None).cast("string")), F.array_compact(tokens_col))
+    return (
+        explode_rows(kept, [F.col(label_col).alias("class")], marked, "term")
+        .groupBy("class", "term")
+        .agg(F.count(F.lit(1)).alias("c"))
+    )
+
+
+def fit_naive_bayes(train: DataFrame, label_col: str, tokens_col: str, smoothing: float = 1.0) -> NaiveBayesModel:
+    """Fit on rows of ``(label_col, tokens_col)``; rows in which either is null are skipped."""
+    return model_of_counts(class_counts(train, label_col, tokens_col), smoothing)
+
+
+def model_of_counts(counts: DataFrame, smoothing: float = 1.0) -> NaiveBayesModel:
+    """Model of ``class_counts``, with one row per class and term."""
+    spark = counts.sparkSession
     folder = fresh_folder(spark, "naive-bayes")
     (
-        explode_rows(rows, [label_col], marked, "term")
-        .groupBy(label_col, "term")
-        .agg(F.count(F.lit(1)).alias("c"))
-        .groupBy("term")
-        .agg(F.map_from_entries(F.collect_list(F.struct(label_col, "c"))).alias("counts"))
+        counts.groupBy("term")
+        .agg(F.map_from_entries(F.collect_list(F.struct("class", "c"))).alias("counts"))
         .write.parquet(folder)
     )
     stored = spark.read.parquet(folder)
@@ -112,6 +123,14 @@ def fit_naive_bayes(train: DataFrame, label_col: str, tokens_col: str, smoothing
     )
 
 
+def updated_model(model: NaiveBayesModel, more: DataFrame) -> NaiveBayesModel:
+    """The model that a fit on the old rows and those of ``more``, given as ``class_counts``, would give."""
+    docs = more.sparkSession.createDataFrame(list(zip(model.classes, model.docs)), "class string, c bigint")
+    old = model.terms.select(F.explode("counts").alias("class", "c"), "term").select("class", "term", "c")
+    counts = old.union(docs.select("class", F.lit(None).cast("string"), "c")).union(more.select("class", "term", "c"))
+    return model_of_counts(counts.groupBy("class", "term").agg(F.sum("c").alias("c")), model.smoothing)
+
+
 def model_table(model: NaiveBayesModel, label_col: str = "category") -> DataFrame:
     """``(category, term, log_prior, log_theta)`` for every class and term in V."""
     per_class = F.arrays_zip(

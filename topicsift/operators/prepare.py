@@ -19,12 +19,20 @@ from topicsift.functions.text import clean_text
 EXCLUDED_CATEGORIES = ("news", "nation")
 TEXT_COLUMNS = ("category", "title", "summary")
 
+# These say where a story was filed, not what it is about.
+NO_TOPICS = ("", *EXCLUDED_CATEGORIES)
+
 
 def _all_present(df: DataFrame, cols: list[str] | None = None) -> Column:
     cols = list(cols or df.columns)
     return reduce(lambda a, b: a & b, [F.col(f"`{c}`").isNotNull() for c in cols])
 
 
+def is_topic(category: Column) -> Column:
+    """Whether a cleaned category names a topic; false for null."""
+    return F.coalesce(~F.trim(category).isin(*NO_TOPICS), F.lit(False))
+
+
 def drop_null_rows(df: DataFrame) -> DataFrame:
     """Keep rows with no null top-level column.
 
@@ -111,7 +119,9 @@ def distinct_counts(df: DataFrame, cols) -> DataFrame:
             F.array(*[F.struct(F.lit(c).alias("column"), F.sha2(F.col(c).cast("string"), 256).alias("value")) for c in cols])
         ).alias("p")
     ).select("p.column", "p.value")
-    return pairs.distinct().groupBy("column").agg(F.count("value").alias("n_distinct"))
+    # A null for each column, so that an empty table counts 0 as well.
+    empty = df.sparkSession.range(1).select(F.explode(F.array(*[F.lit(c) for c in cols])).alias("column"), F.lit(None).cast("string").alias("value"))
+    return pairs.union(empty).distinct().groupBy("column").agg(F.count("value").alias("n_distinct"))
 
 
 def preview_rows(df: DataFrame, id_col: str, n: int = 5) -> DataFrame:

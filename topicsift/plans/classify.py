@@ -19,6 +19,7 @@ from topicsift.functions.text import clean_text
 from topicsift.operators import evaluate as E
 from topicsift.operators import features as FT
 from topicsift.operators import labels as L
+from topicsift.operators import logistic as LR
 from topicsift.operators import models as M
 from topicsift.operators import naive_bayes as NB
 from topicsift.operators import prepare as P
@@ -306,9 +307,10 @@ def counted_rows(tagged: DataFrame):
 
 def train_logistic_counts(spark, tables_dir):
     """Held-out predictions of logistic regression on counts of all summary words."""
-    rows, labels = counted_rows(split_tokens(spark, tables_dir))
-    model = M.logistic_regression().fit(_train(rows))
-    return M.predict_categories(model, _test(rows), labels, [ID, "category"])
+    tagged = split_tokens(spark, tables_dir)
+    labels = [c for c, _ in L.label_counts(tagged.select("category"))]
+    model = LR.fit_logistic(_train(tagged), ID, "category", "tokens", labels)
+    return LR.predict_logistic(model, _test(tagged), ID, "tokens", keep=["category"])
 
 
 def _tree_predictions(spark, tables_dir, estimator, vocabulary_size: int):
@@ -329,8 +331,11 @@ def train_boosted_trees_ovr(spark, tables_dir, vocabulary_size: int = M.TREE_VOC
     return _tree_predictions(spark, tables_dir, M.boosted_trees_ovr(), vocabulary_size)
 
 
-def model_comparison(spark, tables_dir, tree_vocabulary: int = M.TREE_VOCABULARY):
-    """Held-out accuracy of logistic regression, naive Bayes and random forest.
+COMPARED = ("logistic_regression", "naive_bayes", "random_forest")
+
+
+def _comparison(spark, tables_dir, tree_vocabulary: int, counts):
+    """One row of ``counts`` over the test rows, of which column ``m`` says whether model ``m`` is right.
 
     One vocabulary and one stored vector column serve all three models.  Its
     slots are ordered by frequency, so the forest takes the first
@@ -339,21 +344,48 @@ def model_comparison(spark, tables_dir, tree_vocabulary: int = M.TREE_VOCABULARY
     ready, labels = counted_rows(split_tokens(spark, tables_dir))
     ready = ready.drop("tokens").persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        if _train(ready).isEmpty() or _test(ready).isEmpty():
+            return None
         width = ready.first()["features"].size
         frequent = VectorSlicer(
             inputCol="features", outputCol="frequent", indices=list(range(min(tree_vocabulary, width)))
         )
-        rows = []
-        for name, estimator, data in (
-            ("logistic_regression", M.logistic_regression(), ready),
-            ("naive_bayes", NaiveBayes(smoothing=1.0), ready),
-            ("random_forest", M.random_forest(features="frequent"), frequent.transform(ready)),
-        ):
-            predicted = M.predict_categories(estimator.fit(_train(data)), _test(data), labels, ["category"])
-            rows.append((name, E.accuracy(predicted).first()["accuracy"]))
+        rows = frequent.transform(ready)
+        judged = _test(rows)
+        estimators = (M.logistic_regression(), NaiveBayes(smoothing=1.0), M.random_forest(features="frequent"))
+        for name, estimator in zip(COMPARED, estimators):
+            judged = estimator.fit(_train(rows)).transform(judged)
+            right = L.decode(F.col("prediction"), labels) == F.col("category")
+            judged = judged.withColumn(name, right).drop("prediction", "rawPrediction", "probability")
+        return judged.agg(*counts).first()
     finally:
         ready.unpersist()
-    return spark.createDataFrame(rows, "model string, accuracy double")
+
+
+def model_comparison(spark, tables_dir, tree_vocabulary: int = M.TREE_VOCABULARY):
+    """Held-out accuracy of logistic regression, naive Bayes and random forest."""
+    found = _comparison(spark, tables_dir, tree_vocabulary, [F.avg(F.col(m).cast("double")).alias(m) for m in COMPARED])
+    return spark.createDataFrame([(m, found and found[m]) for m in COMPARED], "model string, accuracy double")
+
+
+def model_difference_intervals(spark, tables_dir, tree_vocabulary: int = M.TREE_VOCABULARY):
+    """Accuracy differences of the compared models on the same test rows, each with a 95 % interval.
+
+    ``none`` gets no row right, so a difference from it is an accuracy.
+    """
+    names = [*COMPARED, "none"]
+    right = {m: F.col(m) for m in COMPARED} | {"none": F.lit(False)}
+    pairs = [(a, b) for i, a in enumerate(names) for b in names[i + 1 :]]
+    counts = [F.count(F.lit(1)).alias("n")]
+    for a, b in pairs:
+        counts += [F.count_if(right[a] & ~right[b]).alias(f"{a}>{b}"), F.count_if(right[b] & ~right[a]).alias(f"{b}>{a}")]
+    found = _comparison(spark, tables_dir, tree_vocabulary, counts)
+    rows = []
+    for a, b in pairs if found else []:
+        n, better, worse = found["n"], found[f"{a}>{b}"], found[f"{b}>{a}"]
+        rows.append((a, b, n, better, worse, (better - worse) / n, *E.difference_interval(n, better, worse)))
+    columns = "model string, other string, n bigint, better bigint, worse bigint, difference double, low double, high double"
+    return spark.createDataFrame(rows, columns)
 
 
 def title_summary_features(spark: SparkSession, tables_dir: str):

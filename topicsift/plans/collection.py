@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicsift.functions import text_sql as Q
+from topicsift.functions import tokens as K
 from topicsift.functions.text import clean_text
 from topicsift.operators import labels as L
 from topicsift.operators import prepare as P
 from topicsift.operators import split as S
+from topicsift.operators.generate import inline_rows
+from topicsift.session import fresh_folder
 from topicsift.sources.tables import articles, read_table
 
 ID = "article_id"
@@ -163,3 +166,41 @@ def split_class_balance(spark, tables_dir):
     rows = usable(spark, tables_dir).select(ID, "category")
     tagged = rows.withColumn("part", S.weighted_split_column(ID, (0.8, 0.2)))
     return tagged.groupBy("part", "category").agg(F.count(F.lit(1)).alias("n"))
+
+
+SKETCHED_COLUMNS = ("link", "source", "author")
+SKETCH_BITS = 14  # standard error of 0.8 %
+
+
+def daily_sketches(spark, tables_dir):
+    """``(day, column, sketch)``: what was fetched each UTC day, small enough to keep for good.
+
+    The sketches of any days can be united to count their distinct values
+    without the articles.  ``term`` stands for the words of the summaries.
+    Values enter by their hash, since a sketch leaves out empty strings.
+    """
+    def entry(column, value):
+        return F.struct(F.lit(column).alias("column"), value.alias("value"))
+
+    tokens = K.remove_stop_words(K.tokenize(clean_text("summary")))
+    terms = F.transform(F.coalesce(tokens, F.array().cast("array<string>")), lambda t: entry("term", F.xxhash64(t)))
+    no_value = F.lit(None).cast("long")
+    single = [entry(c, F.when(F.col(c).isNotNull(), F.xxhash64(c))) for c in SKETCHED_COLUMNS]
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("fetched_at") / 86400).cast("int"))
+    rows = articles(spark, tables_dir).select(day.alias("day"), "summary", *SKETCHED_COLUMNS)
+    values = inline_rows(rows, ["day"], F.concat(F.array(*single, entry("term", no_value)), terms))
+    return values.groupBy("day", "column").agg(F.hll_sketch_agg("value", F.lit(SKETCH_BITS)).alias("sketch"))
+
+
+def distinct_over_days(sketches: DataFrame, days: int) -> DataFrame:
+    """``(day, column, n)``: distinct values of each day and the ``days - 1`` before it, for days with articles."""
+    reach = sketches.select(F.explode(F.sequence("day", F.date_add("day", days - 1))).alias("day"), "column", "sketch")
+    united = reach.join(sketches.select("day", "column"), ["day", "column"], "left_semi").groupBy("day", "column")
+    return united.agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double").alias("n"))
+
+
+def rolling_distinct_counts(spark, tables_dir, days: int = 30):
+    """Estimated distinct links, publishers, authors and summary terms of the last ``days`` days, for every day."""
+    folder = fresh_folder(spark, "daily-sketches")
+    daily_sketches(spark, tables_dir).write.parquet(folder)
+    return distinct_over_days(spark.read.parquet(folder), days)

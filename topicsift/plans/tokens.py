@@ -7,13 +7,13 @@ summary gives null tokens.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Word2Vec
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from topicsift.functions import tokens as K
 from topicsift.functions import text_sql as Q
 from topicsift.functions.text import clean_text
+from topicsift.operators import embeddings as W
 from topicsift.operators import features as FT
 from topicsift.operators.generate import explode_rows
 from topicsift.operators import prepare as P
@@ -298,21 +298,8 @@ def assemble_title_summary(spark, tables_dir):
     return parts[0].unionByName(parts[1])
 
 
-def word_embeddings(spark, tables_dir, vector_size: int = 50, seed: int = 42):
-    """Average learned word vector per usable article.
-
-    Word2Vec trains on as many partitions as the input has, so no single
-    task sees the whole corpus.
-    """
+def word_embeddings(spark, tables_dir, vector_size: int = 50):
+    """Average learned word vector per usable article."""
     rows = FT.summary_tokens(P.usable_articles(articles(spark, tables_dir)).select(ID, "summary"), cleaned=True)
-    parts = max(1, rows.rdd.getNumPartitions())
-    w2v = Word2Vec(
-        vectorSize=vector_size, minCount=1, seed=seed, inputCol="tokens", outputCol="vec",
-        numPartitions=parts, maxIter=1,
-    )
-    model = w2v.fit(rows)
-    from pyspark.ml.functions import vector_to_array
-
-    return model.transform(rows).select(
-        ID, F.size("tokens").alias("n_tokens"), vector_to_array("vec").alias("embedding")
-    )
+    vectors = W.word_vectors(rows, "tokens", vector_size)
+    return W.average_vectors(rows, ID, "tokens", vectors, vector_size)

@@ -7,7 +7,8 @@ and appends ``(msg_id, sent_at, category)`` rows to a file sink.
 Redelivered copies are identical in every column.  By default every
 ``msg_id`` seen is kept in the checkpointed state store, which is exact
 whatever the delay between copies; the state is partitioned by
-``msg_id`` across the shuffle partitions.  With ``dedup_horizon`` (for
+``msg_id`` across the shuffle partitions and lies on disk in RocksDB, so it
+may outgrow the executors' memory.  With ``dedup_horizon`` (for
 example ``"7 days"``) the state is bounded instead: a watermark on
 ``sent_at`` lets Spark forget ids older than the horizon, which is exact
 only if every copy and every late message arrives within it.
@@ -18,11 +19,13 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from topicsift.plans.webroute import PREDICTED, TEXT
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 MESSAGE_SCHEMA = "msg_id bigint, sent_at timestamp, channel string, message string"
 
 
@@ -75,4 +78,20 @@ def start_scoring(
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start(sink_dir)
+    return start_on_disk(stream.sparkSession, writer, sink_dir)
+
+
+def start_on_disk(spark: SparkSession, writer: DataStreamWriter, sink_dir: str | None = None) -> StreamingQuery:
+    """Start a query whose state store is RocksDB; other queries of the session keep their setting.
+
+    A query that restarts from a checkpoint keeps the store it began with.
+    """
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        return writer.start(sink_dir)
+    finally:
+        if before is None:
+            spark.conf.unset(STATE_STORE)
+        else:
+            spark.conf.set(STATE_STORE, before)
