@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from topicsift.llm import toxicity
 
 
+WORDS = [f"w{last}" for last in "abcdefghijklmnopqrstuvwxyz"]
+
+
 def random_index(rng, examples, terms):
     rows = []
     for example in range(examples):
@@ -19,7 +22,7 @@ def random_index(rng, examples, terms):
         weight = np.array([rng.choice([1.0, 2.0, 3.0]) for _ in at])
         rows += [(t, example, w) for t, w in zip(at, weight / np.linalg.norm(weight))]
     postings = tuple(np.array(x) for x in zip(*rows))
-    words = {f"w{'abcdefghijklmnopqrstuvwxyz'[i]}".encode(): i for i in range(terms)}
+    words = np.array([int.from_bytes(word.encode(), "little") for word in WORDS[:terms]])
     label = np.array([rng.randint(0, 1) for _ in range(examples)], float)
     return toxicity.ExampleIndex(words, np.ones(terms), list(range(examples)), label, np.ones(examples), postings)
 
@@ -30,13 +33,17 @@ def test_nearest_examples_are_those_of_brute_force():
     dense = np.zeros((20, 700))
     dense[index.postings[:2]] = index.postings[2]
     for _ in range(50):
-        text = " ".join(rng.choices([t.decode() for t in index.terms], k=rng.randint(1, 12)))
+        text = " ".join(rng.choices(WORDS[:20], k=rng.randint(1, 12)))
         at, weight = index.vector(text)
         scores = np.round(weight @ dense[at], 5)
         near, similar = index.nearest(text)
         best = np.sort(scores[scores > 0])[::-1][: toxicity.NEIGHBOURS]
         assert np.allclose(similar, best, atol=2e-5)
         assert np.allclose(similar, scores[near], atol=2e-5)
+        if len(near):
+            scores[near[0]] = 0
+            others = np.sort(scores[scores > 0])[::-1][: toxicity.NEIGHBOURS]
+            assert np.allclose(index.nearest(text, int(near[0]))[1], others, atol=2e-5)
 
 
 def test_held_out_documents_are_told_apart(spark, data_root):

@@ -1,17 +1,17 @@
 """Toxicity from the nearest labelled examples.
 
 A document is compared with labelled examples by the cosine of their TF-IDF
-vectors, and the nearest ones vote, each with its similarity.  The search is
-exact.  The examples sit in an inverted index that has every term of theirs:
-words, and word beginnings so that unseen endings still match.  Terms weigh the
-more the better they tell the labels apart.  Terms of many examples have a full
-row of weights there, the others a list of postings.
+vectors, and the nearest ones vote, each with its similarity.  Terms are words
+and word beginnings, so that unseen endings still match; they weigh the more the
+better they tell the labels apart.  The examples sit in an inverted index of
+blocks that keeps each term's largest weight in a block.  Those weights bound the
+similarities in a block, and a block that can't hold one of the nearest examples
+is skipped, so the search stays exact.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, fields
 
@@ -28,37 +28,61 @@ from topicsift.sources.tables import read_table
 MAX_EXAMPLES = 3000  # labelled rows used of each label
 OFTEN = 3
 NEIGHBOURS = 10
-TOGETHER = 64  # texts compared in one go
+TOGETHER = 256  # texts compared in one go
+BLOCK = 32  # examples
+FIRST_BLOCKS = 4  # searched before any is skipped
 COMMON = 1 / 16  # of the examples; terms of more have a full row of weights
 
-# Bytes that part words: ASCII characters other than letters.
-_LETTERS = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
-_BEGINNINGS = (4, 5)
+# Each byte in lower case; 0 for those that part words, ASCII characters other than letters.
+_LETTERS = np.array([ord(chr(b).lower()) if b < 128 and chr(b).isalpha() else b * (b >= 128) for b in range(256)], np.uint8)
+_WORD, _BEGINNING = 8, 4  # bytes
+_OFTEN_MARK = 1 << 56  # a last byte that no word has
 
 
-def term_counts(text: str | None) -> dict[bytes, int]:
-    """Lower-cased words of ``text`` and their beginnings (marked ``^``) with their counts.
+def term_counts(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """Terms of ``text``, sorted, and their counts.
 
-    A beginning met ``OFTEN`` times or more is a term of its own besides
-    (marked ``+``): the cosine only sees proportions, and a text that insults
-    throughout differs from one that has such a word once.
+    A term is the first 8 bytes of a lower-cased word, as a number, or the
+    first 4 of a longer one.  A beginning met ``OFTEN`` times or more is a term
+    of its own besides: the cosine only sees proportions, and a text that
+    insults throughout differs from one that has such a word once.
     """
-    words = Counter((text or "").lower().encode("utf-8", "surrogatepass").translate(_LETTERS).split())
-    out = dict(words)
-    for word, n in words.items():
-        for size in _BEGINNINGS:
-            if len(word) > size:
-                start = b"^" + word[:size]
-                out[start] = out.get(start, 0) + n
-    out.update([(b"+" + t[1:], n) for t, n in out.items() if n >= OFTEN and t[0] == 94])
-    return out
+    raw = (text or "").encode("utf-8", "surrogatepass") + bytes(_WORD)
+    letters = _LETTERS[np.frombuffer(raw, np.uint8)]
+    inside = letters != 0
+    starts = np.flatnonzero(inside[1:] & ~inside[:-1]) + 1
+    if inside[0]:
+        starts = np.concatenate([[0], starts])
+    code, more = np.zeros(len(starts), np.int64), np.ones(len(starts), bool)
+    for i in range(_WORD):
+        if i == _BEGINNING:
+            beginning = code.copy()
+        byte = letters[starts + i]
+        more &= byte != 0
+        if i == _BEGINNING:
+            longer = more.copy()
+        code |= (byte * more).astype(np.int64) << (8 * i)
+    terms, counts = np.unique(np.concatenate([code, beginning[longer]]), return_counts=True)
+    often = (counts >= OFTEN) & (terms >> (8 * _BEGINNING) == 0)
+    terms, counts = np.concatenate([terms, terms[often] | _OFTEN_MARK]), np.concatenate([counts, counts[often]])
+    order = np.argsort(terms)
+    return terms[order], counts[order]
+
+
+def _places(terms: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where in the sorted ``terms`` the ``wanted`` ones are, and which of them are there."""
+    if not len(terms):
+        return np.zeros(0, np.int64), np.zeros(len(wanted), bool)
+    at = np.minimum(np.searchsorted(terms, wanted), len(terms) - 1)
+    known = terms[at] == wanted
+    return at[known], known
 
 
 @dataclass
 class ExampleIndex:
     """Labelled examples, ready to be searched; at most ``2 * MAX_EXAMPLES`` of them."""
 
-    terms: dict[bytes, int]
+    terms: np.ndarray  # sorted
     weights: np.ndarray  # of the terms
     ids: list
     toxic: np.ndarray
@@ -76,9 +100,11 @@ class ExampleIndex:
         common = np.flatnonzero(self.sizes > COMMON * len(self.ids))
         self.row = np.full(len(self.terms), -1)
         self.row[common] = np.arange(len(common))
-        self.rows = np.zeros((len(common), len(self.ids)), np.float32)
         full = self.row[term] >= 0
-        self.rows[self.row[term[full]], example[full]] = weight[full]
+        at = example[full].astype(np.int64)
+        self.blocks = np.zeros((-(-len(self.ids) // BLOCK), len(common), BLOCK), np.float32)
+        self.blocks[at // BLOCK, self.row[term[full]], at % BLOCK] = weight[full]
+        self.largest = self.blocks.max(axis=2).T.copy()  # weight of each common term in each block
 
     def __reduce__(self):
         """Only the postings travel to the executors, by the number of each term's; the index is laid out there."""
@@ -87,13 +113,9 @@ class ExampleIndex:
 
     def vector(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """Positions and weights of the known terms of ``text``; length 1, or empty."""
-        found = {}
-        for term, n in term_counts(text).items():
-            at = self.terms.get(term)
-            if at is not None:
-                found[at] = (1 + math.log(n)) * self.weights[at]
-        at = np.fromiter(found, np.int64, len(found))
-        weight = np.fromiter(found.values(), np.float64, len(found))
+        terms, counts = term_counts(text)
+        at, known = _places(self.terms, terms)
+        weight = (1 + np.log(counts[known])) * self.weights[at]
         length = math.sqrt(float(weight @ weight))
         return (at, weight / length) if length else (at[:0], weight[:0])
 
@@ -104,21 +126,42 @@ class ExampleIndex:
     def nearest_of_each(self, texts: list, but: list | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """``nearest`` for each text; ``but`` names an example that each one leaves out."""
         for start in range(0, len(texts), TOGETHER):
-            vectors = [self.vector(text) for text in texts[start : start + TOGETHER]]
-            common = np.zeros((len(vectors), len(self.rows)), np.float32)
-            for i, (at, weight) in enumerate(vectors):
-                row = self.row[at]
-                common[i, row[row >= 0]] = weight[row >= 0]
-            for i, (scores, (at, weight)) in enumerate(zip(common @ self.rows, vectors), start):
-                rare = self.row[at] < 0
-                yield self._best(scores + self._rare(at[rare], weight[rare]), but[i] if but else None)
+            scores = self._similarities([self.vector(text) for text in texts[start : start + TOGETHER]])
+            for i, found in enumerate(scores, start):
+                yield self._best(found, but[i] if but else None)
+
+    def _similarities(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """Similarity of each vector to each example; 0 in the blocks that can't hold a near one."""
+        common = np.zeros((len(vectors), len(self.largest)), np.float32)
+        rare = np.zeros((len(vectors), len(self.blocks), BLOCK), np.float32)
+        for i, (at, weight) in enumerate(vectors):
+            row = self.row[at]
+            common[i, row[row >= 0]] = weight[row >= 0]
+            rare[i] = self._rare(at[row < 0], weight[row < 0]).reshape(-1, BLOCK)
+        scores = np.zeros_like(rare)
+
+        def search(wanted):
+            for block in np.flatnonzero(wanted.any(axis=0)):
+                who = np.flatnonzero(wanted[:, block])
+                scores[who, block] = common[who] @ self.blocks[block] + rare[who, block]
+
+        bound = common @ self.largest + rare.max(axis=2)
+        first = np.ones(bound.shape, bool)
+        if len(self.blocks) > FIRST_BLOCKS:
+            first = bound >= np.partition(bound, -FIRST_BLOCKS, axis=1)[:, -FIRST_BLOCKS, None]
+        search(first)
+        if not first.all():
+            # One more than the neighbours, since an example may be left out; the margin covers rounding.
+            least = np.partition(scores.reshape(len(vectors), -1), -NEIGHBOURS - 1, axis=1)[:, -NEIGHBOURS - 1]
+            search(~first & (bound > 0) & (bound >= least[:, None] - 1e-5))
+        return scores.reshape(len(vectors), -1)[:, : len(self.ids)]
 
     def _rare(self, at: np.ndarray, weight: np.ndarray) -> np.ndarray:
         """What terms without a full row add to the similarity of each example."""
         sizes = self.sizes[at]
         _, example, weights = self.postings
         places = np.arange(sizes.sum()) + np.repeat(self.starts[at] - np.cumsum(sizes) + sizes, sizes)
-        return np.bincount(example[places], np.repeat(weight, sizes) * weights[places], len(self.ids))
+        return np.bincount(example[places], np.repeat(weight, sizes) * weights[places], len(self.blocks) * BLOCK)
 
     def _best(self, scores: np.ndarray, but: int | None) -> tuple[np.ndarray, np.ndarray]:
         scores = np.round(scores, 6)
@@ -158,17 +201,17 @@ def _examples(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, la
     return texts.join(F.broadcast(chosen), "id").checkpoint()
 
 
-def _terms(examples: DataFrame) -> tuple[list[bytes], np.ndarray]:
+def _terms(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Every term of the examples, and how surely it tells their labels apart (likelihood ratio statistic)."""
 
     def terms(batches):
         for batch in batches:
-            found = [list(term_counts(t.as_py())) for t in batch.column(1)]
+            found = [term_counts(t.as_py())[0] for t in batch.column(1)]
             label = np.repeat(batch.column(0).to_numpy(), [len(f) for f in found])
-            yield pa.RecordBatch.from_arrays([pa.array(label), pa.array([t for f in found for t in f], pa.binary())], ["label", "term"])
+            yield pa.RecordBatch.from_arrays([pa.array(label), pa.array(np.concatenate([*found, np.zeros(0, np.int64)]))], ["label", "term"])
 
     total = {r["label"]: r["count"] for r in examples.groupBy("label").count().collect()}
-    counts = examples.select("label", "text").mapInArrow(terms, "label int, term binary").groupBy("term")
+    counts = examples.select("label", "text").mapInArrow(terms, "label int, term long").groupBy("term")
     found = counts.agg(F.sum("label").alias("toxic"), F.count(F.lit(1)).alias("all")).toArrow().sort_by("term")
     toxic, both = (found.column(c).to_numpy().astype(float) for c in ("toxic", "all"))
     evidence, n = np.zeros(len(both)), sum(total.values())
@@ -176,10 +219,10 @@ def _terms(examples: DataFrame) -> tuple[list[bytes], np.ndarray]:
         for seen, share in ((have, both), (size - have, n - both)):
             some = seen > 0
             evidence[some] += 2 * seen[some] * np.log(seen[some] * n / (share[some] * size))
-    return found.column("term").to_pylist(), np.maximum(evidence, 0)
+    return found.column("term").to_numpy(), np.maximum(evidence, 0)
 
 
-def _document_frequencies(docs: DataFrame, text_col: str, terms: dict[bytes, int]) -> tuple[int, np.ndarray]:
+def _document_frequencies(docs: DataFrame, text_col: str, terms: np.ndarray) -> tuple[int, np.ndarray]:
     """Number of documents, and for each term the number of documents that have it."""
 
     def count(batches):
@@ -187,8 +230,7 @@ def _document_frequencies(docs: DataFrame, text_col: str, terms: dict[bytes, int
         for batch in batches:
             rows += batch.num_rows
             for text in batch.column(0):
-                known = [terms[t] for t in term_counts(text.as_py()) if t in terms]
-                seen[known] += 1
+                seen[_places(terms, term_counts(text.as_py())[0])[0]] += 1
         at = np.flatnonzero(seen)
         yield pa.RecordBatch.from_arrays([pa.array([-1, *at.tolist()]), pa.array([rows, *seen[at].tolist()])], ["term", "n"])
 
@@ -212,9 +254,8 @@ def fit_examples(
     """
     checkpoint_root(docs.sparkSession)
     examples = _examples(docs, labels, id_col, text_col, label_col)
-    listed, evidence = _terms(examples)
-    terms = {t: i for i, t in enumerate(listed)}
-    rows, seen = _document_frequencies(docs, text_col, terms) if terms else (0, np.zeros(0))
+    terms, evidence = _terms(examples)
+    rows, seen = _document_frequencies(docs, text_col, terms) if len(terms) else (0, np.zeros(0))
     weights = (np.log((1 + rows) / (1 + seen)) + 1) * (1 + np.sqrt(evidence))
     none = np.zeros(0, np.int64)
     blank = ExampleIndex(terms, weights, [], np.zeros(0), np.zeros(0), (none, none, np.zeros(0)))
@@ -222,12 +263,20 @@ def fit_examples(
     def vectors(batches):
         for batch in batches:
             pairs = [blank.vector(t.as_py()) for t in batch.column("text")]
-            at, weight = pa.array([p[0] for p in pairs], pa.list_(pa.int64())), pa.array([p[1] for p in pairs], pa.list_(pa.float64()))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("label"), batch.column("votes"), at, weight], ["id", "label", "votes", "at", "weight"])
+            top = [[*at[np.lexsort((at, -weight))[:2]].tolist(), -1, -1][:2] for at, weight in pairs]
+            columns = [
+                *(batch.column(c) for c in ("id", "label", "votes")),
+                *(pa.array([t[i] for t in top], pa.int64()) for i in (0, 1)),
+                pa.array([p[0] for p in pairs], pa.list_(pa.int64())),
+                pa.array([p[1] for p in pairs], pa.list_(pa.float64())),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "label", "votes", "first", "second", "at", "weight"])
 
     kind = examples.schema["id"].dataType.simpleString()
-    found = examples.mapInArrow(vectors, f"id {kind}, label int, votes double, at array<long>, weight array<double>").toArrow()
-    found = found.sort_by([("id", "ascending"), ("label", "ascending")]).combine_chunks()
+    schema = f"id {kind}, label int, votes double, first long, second long, at array<long>, weight array<double>"
+    found = examples.mapInArrow(vectors, schema).toArrow()
+    # Examples that share their weightiest terms stand together, which keeps the bounds of the blocks low.
+    found = found.sort_by([(c, "ascending") for c in ("first", "second", "id", "label")]).combine_chunks()
     sizes = pc.list_value_length(found.column("at")).to_numpy()
     term, weight = (pc.list_flatten(found.column(c)).to_numpy() for c in ("at", "weight"))
     postings = (term, np.repeat(np.arange(len(sizes)), sizes), weight)
