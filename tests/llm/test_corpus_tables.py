@@ -53,6 +53,20 @@ def test_shards_hold_their_limit(spark, odd_dir, odd_docs):
     assert shards.assign_shards(odd_docs.limit(0)).count() == 0
 
 
+def test_each_shard_is_one_file_with_whole_rows(spark, odd_dir, tmp_path):
+    docs = spark.read.parquet(os.path.join(odd_dir, "documents.parquet"))
+    docs = docs.withColumns({"shard": F.lit("old"), "text_bytes": F.lit(1), "_hash": F.lit(5), "__task": F.lit(6)})
+    rows = shards.write_shards(docs, str(tmp_path / "out"), max_bytes=100_000)
+    files = rows.select("shard", F.input_file_name().alias("file"), F.octet_length("text").alias("n")).groupBy("shard")
+    assert all(r["files"] == 1 and r["n"] <= 100_000 for r in files.agg(F.count_distinct("file").alias("files"), F.sum("n").alias("n")).collect())
+    kept = ["doc_id", "text", "lang", "source", "_hash", "__task"]
+    assert rows.select(kept).exceptAll(docs.select(kept)).isEmpty() and rows.count() == docs.count()
+    named = shards.assign_shards(docs, max_bytes=100_000).select("doc_id", "shard")
+    assert named.exceptAll(rows.select("doc_id", "shard")).isEmpty()
+    assert shards.write_shards(docs.limit(0), str(tmp_path / "none")).count() == 0
+    assert [r["shard"] for r in shards.write_shards(docs.limit(3), str(tmp_path / "few")).collect()] == [""] * 3
+
+
 def test_sources_come_near_their_targets(spark, odd_dir, odd_docs):
     docs = spark.read.parquet(os.path.join(odd_dir, "documents.parquet"))
     rows = mixing.mix_sources(docs).collect()

@@ -25,7 +25,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicsift.llm.extendible import build_directory, locate
+from topicsift.llm.extendible import build_directory, in_hash_order, locate
 from topicsift.session import checkpoint_root, fresh_folder
 from topicsift.sources.tables import read_table
 
@@ -116,9 +116,8 @@ def _in_order(pages: DataFrame, range_bytes: int) -> tuple[DataFrame, int]:
     order = F.shiftleft(F.coalesce(F.col("id"), F.lit(low)) - F.lit(low), left)
     sizes = pages.select(order.alias("order"), "bytes").checkpoint()
     directory = build_directory(sizes, "order", "bytes", range_bytes)
-    start = {node: node << (63 - node.bit_length() + 1) for node in directory}
-    ranks = {node: i for i, node in enumerate(sorted(directory, key=start.get))}
-    return locate(pages, order, ranks, "_node", "range").drop("_node"), len(ranks)
+    ranks = in_hash_order(directory)
+    return locate(pages, order, ranks, "_node", range=ranks).drop("_node"), len(ranks)
 
 
 def write_archives(
@@ -179,7 +178,7 @@ def write_archives(
     store.create_dir(path)
     (
         rows.select("range", "id", "digest", "url", "payload", "refers_to", "page")
-        .repartition(2 * ranges, "range")
+        .repartitionById(ranges, F.col("range").cast("int"))
         .sortWithinPartitions("range", "id", "digest", "page", "url")
         .mapInArrow(write, "file string, records long, bytes long")
         .write.parquet(f"{folder}/manifest")

@@ -84,26 +84,39 @@ def _sized(table: DataFrame, buckets: int) -> DataFrame:
     return F.broadcast(table) if buckets <= _BROADCAST_BUCKETS else table
 
 
+def in_hash_order(directory: dict[int, int]) -> dict[int, int]:
+    """``{node: position}`` of the buckets, counted from 0 in the order of their hashes."""
+    return {n: i for i, n in enumerate(sorted(directory, key=lambda n: n << (64 - n.bit_length())))}
+
+
+def own_prefix(df: DataFrame) -> str:
+    """Underscores that begin no column name of ``df``."""
+    prefix = "_"
+    while any(c.startswith(prefix) for c in df.columns):
+        prefix += "_"
+    return prefix
+
+
 def locate(
-    df: DataFrame, key_hash: Column, directory: dict[int, int], bucket_col: str, weight_col: str | None = None
+    df: DataFrame, key_hash: Column, directory: dict[int, int], bucket_col: str, **numbers: dict[int, int]
 ) -> DataFrame:
-    """Add each row's bucket (a node number) and, if named, the bucket's weight.
+    """Add each row's bucket (a node number) and, under the names given, further numbers of the bucket.
 
     One lookup per prefix length in use; each is broadcast while the
     directory is small and a plain join beyond that.
     """
-    by_depth: dict[int, list[tuple[int, int]]] = {}
-    for node, weight in directory.items():
-        by_depth.setdefault(node.bit_length() - 1, []).append((node, weight))
-    out = df.withColumn("_hash", key_hash)
+    by_depth: dict[int, list[tuple[int, ...]]] = {}
+    for node in directory:
+        by_depth.setdefault(node.bit_length() - 1, []).append((node, *(n[node] for n in numbers.values())))
+    own = own_prefix(df)
+    added = [bucket_col, *numbers]
+    out = df.withColumn(f"{own}hash", key_hash)
     for depth, leaves in by_depth.items():
-        table = df.sparkSession.createDataFrame(leaves, f"_node{depth} long, _weight{depth} long")
-        at = node_at(F.col("_hash"), depth)
-        out = out.join(_sized(table, len(leaves)), at == F.col(f"_node{depth}"), "left")
-    out = out.withColumn(bucket_col, F.coalesce(*[F.col(f"_node{d}") for d in by_depth]))
-    if weight_col:
-        out = out.withColumn(weight_col, F.coalesce(*[F.col(f"_weight{d}") for d in by_depth]))
-    return out.drop("_hash", *[f"_{c}{d}" for c in ("node", "weight") for d in by_depth])
+        columns = [f"{own}{i}_{depth}" for i in range(len(added))]
+        table = df.sparkSession.createDataFrame(leaves, ", ".join(f"{c} long" for c in columns))
+        out = out.join(_sized(table, len(leaves)), node_at(F.col(f"{own}hash"), depth) == F.col(columns[0]), "left")
+    found = {name: F.coalesce(*[F.col(f"{own}{i}_{d}") for d in by_depth]) for i, name in enumerate(added)}
+    return out.withColumns(found).drop(f"{own}hash", *[f"{own}{i}_{d}" for i in range(len(added)) for d in by_depth])
 
 
 def prefix_bits(node: Column) -> Column:
