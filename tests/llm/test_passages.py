@@ -56,8 +56,41 @@ def test_short_sentences_and_repeated_words_are_found_anywhere(spark):
 
 
 def paragraphs(text):
-    words, _, starts = passages.split_paragraphs(text)
-    return [(s, b" ".join(words[s : s + passages.PARAGRAPH_WORDS])) for s in starts.tolist()]
+    words, _, starts, ends = passages.split_paragraphs(text)
+    return [(s, e - s, b" ".join(words[s:e])) for s, e in zip(starts.tolist(), ends.tolist())]
+
+
+def test_whole_passages_are_reported(spark):
+    rng = random.Random(12)
+    docs, spans = [], {}
+    for n in range(40):
+        passage = prose(rng, 60)
+        for copy in range(3):
+            host = prose(rng, 150)
+            at = rng.randint(0, len(host))
+            docs.append((3 * n + copy, " ".join(host[:at] + passage + host[at:])))
+            spans[3 * n + copy] = range(at, at + len(passage))
+    found = passages.find_repeats(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    covered = {i: set() for i in spans}
+    for r in found:
+        covered[r["doc_id"]] |= set(range(r["first_word"], r["first_word"] + r["words"]))
+    assert sum(covered[i] >= set(spans[i]) for i in spans) >= 0.9 * len(spans)
+    assert sum(len(covered[i] - set(spans[i])) for i in spans) <= 0.01 * sum(map(len, spans.values()))
+
+
+def test_changed_lines_and_short_texts_are_found(spark):
+    rng = random.Random(15)
+    docs = []
+    for n in range(60):
+        line = " ".join(prose(rng, 55)).replace(".", "").split()[:55]
+        for copy in range(2):
+            docs.append((2 * n + copy, "\n".join([" ".join(prose(rng, 70)), " ".join(line), " ".join(prose(rng, 70))])))
+            line[27] = "changed"
+    docs += [(1000, "A text of six words only"), (1001, "a text of  six words only"), (1002, "Another text of six words only")]
+    found = passages.find_repeats(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    ids = {r["doc_id"] for r in found}
+    assert len([i for i in ids if i < 1000]) >= 0.95 * 120
+    assert {i for i in ids if i >= 1000} == {1000, 1001}
 
 
 def by_repeat(rows):
@@ -80,7 +113,7 @@ def test_changed_paragraphs_are_grouped_as_by_brute_force(spark):
     docs = [(i, " ".join(line)) for i, line in enumerate(lines)]
     texts = {}
     for _, text in docs:
-        texts.update((paragraph, None) for _, paragraph in paragraphs(text))
+        texts.update((paragraph, None) for _, _, paragraph in paragraphs(text))
     sets = passages.shingle_sets(pa.array(list(texts), pa.binary()))
     root = list(range(len(sets)))
 
@@ -91,13 +124,35 @@ def test_changed_paragraphs_are_grouped_as_by_brute_force(spark):
         if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j]):
             root[find(j)] = find(i)
     group = {text: find(i) for i, text in enumerate(texts)}
-    expected = {}
+    places = {}
     for doc, text in docs:
-        for start, paragraph in paragraphs(text):
-            expected.setdefault(group[paragraph], set()).add((doc, start))
+        for start, size, paragraph in paragraphs(text):
+            places.setdefault(group[paragraph], []).append((doc, start, size))
+    expected = {frozenset(widened(p, [t.split() for _, t in docs])) for p in places.values() if len({d for d, _, _ in p}) > 1}
     found = passages.find_repeats(spark.createDataFrame(docs, "doc_id long, text string")).collect()
-    found = {frozenset((r["doc_id"], r["first_word"]) for r in g) for g in by_repeat(found).values()}
-    assert found == {frozenset(g) for g in expected.values() if len({doc for doc, _ in g}) > 1}
+    found = {frozenset((r["doc_id"], r["first_word"], r["words"], r["kept"]) for r in g) for g in by_repeat(found).values()}
+    assert found == expected
+
+
+def widened(places, texts):
+    """Each place with the words around it that it shares with the first one."""
+
+    def agreeing(one, other):
+        return sum(1 for _ in itertools.takewhile(lambda x: x[0].lower() == x[1].lower(), zip(one, other)))
+
+    def around(doc, start, size):
+        words, reach = texts[doc], passages.AROUND
+        return words[max(0, start - reach) : start][::-1], words[start + size : start + size + reach]
+
+    first, *others = sorted(places)
+    left, right = around(*first)
+    out, most = [], [0, 0]
+    for doc, start, size in others:
+        before, after = around(doc, start, size)
+        more = agreeing(before, left), agreeing(after, right)
+        out.append((doc, start - more[0], size + sum(more), False))
+        most = [max(x) for x in zip(most, more)]
+    return [*out, (first[0], first[1] - most[0], first[2] + sum(most), True)]
 
 
 def test_odd_rows(spark):

@@ -1,11 +1,13 @@
 """Passages that repeat across documents, whole or slightly changed.
 
-The words of a document choose where its paragraphs begin: at each place
-whose hash is the lowest within reach.  A passage pasted into other text, at
-whatever place, therefore gives the same paragraphs there.  They have a fixed
-length and may overlap.  MinHash bands bring alike paragraphs together, the
+Two kinds of paragraphs are compared.  The lines of a text are the first.
+Passages are also pasted into the middle of other lines, so the words of a
+document choose further paragraphs of a fixed length: they begin at each
+place whose hash is the lowest within reach, and therefore at the same
+places of every copy.  MinHash bands bring alike paragraphs together, the
 exact Jaccard similarity of their word shingles decides, and the connected
-components of alike paragraphs are the repeats.
+components of alike paragraphs are the repeats.  Each occurrence is then
+extended to both sides for as long as it agrees with the one that stays.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ import math
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicsift.llm.components import connected_components
@@ -28,6 +30,9 @@ SIMILARITY = 0.8
 RECALL = 0.99
 PARAGRAPH_WORDS = 20
 REACH = 8  # shingles on either side that must not hash lower where a paragraph begins
+# A longer line whose copy has a similarity of 0.8 keeps stretches in which unchanged paragraphs begin.
+LINE_WORDS = 64
+AROUND = 24  # words on either side of a paragraph by which it may be extended
 
 
 def choose_bands(similarity: float = SIMILARITY, recall: float = RECALL, rows: int = 2) -> int:
@@ -47,15 +52,31 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def split_paragraphs(text: str | None) -> tuple[list[bytes], np.ndarray, np.ndarray]:
-    """Lower-cased words of ``text``, the hashes of its shingles, and the first word of each paragraph."""
-    words = (text or "").lower().encode("utf-8", "surrogatepass").split()
-    if len(words) < PARAGRAPH_WORDS:
-        return words, np.zeros(0, np.uint64), np.zeros(0, np.int64)
+def split_paragraphs(text: str | None) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
+    """Lower-cased words of ``text``, the hashes of its shingles, and where its paragraphs start and end.
+
+    A text of fewer than ``PARAGRAPH_WORDS`` words is one paragraph if it has
+    a shingle at all.
+    """
+    words, ends = [], [0]
+    for line in (text or "").lower().encode("utf-8", "surrogatepass").split(b"\n"):
+        words += line.split()
+        ends.append(len(words))
+    none = np.zeros(0, np.int64)
+    if len(words) < SHINGLE_WORDS:
+        return words, np.zeros(0, np.uint64), none, none
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
     count = len(words) - SHINGLE_WORDS + 1
     shingles = _mixed(sum(hashes[i : count + i] * p for i, p in enumerate(_PLACES)))
-    return words, shingles, _beginnings(shingles, len(words) - PARAGRAPH_WORDS)
+    if len(words) < PARAGRAPH_WORDS:
+        return words, shingles, np.array([0]), np.array([len(words)])
+    chosen = _beginnings(shingles, len(words) - PARAGRAPH_WORDS)
+    ends = np.array(ends)
+    size = np.diff(ends)
+    lines = np.flatnonzero((size >= PARAGRAPH_WORDS) & (size <= LINE_WORDS))
+    # Start and length in one number, so that a line of the fixed length isn't listed twice.
+    both = np.unique(np.r_[chosen * 256 + PARAGRAPH_WORDS, ends[lines] * 256 + size[lines]])
+    return words, shingles, both // 256, both // 256 + both % 256
 
 
 def _beginnings(shingles: np.ndarray, last: int) -> np.ndarray:
@@ -79,64 +100,82 @@ def _beginnings(shingles: np.ndarray, last: int) -> np.ndarray:
     return np.r_[found, last] if found[-1] < last - REACH else found
 
 
-def band_keys(shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
+def band_keys(shingles: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """One row of band keys per paragraph."""
-    inside = shingles[np.arange(PARAGRAPH_WORDS - SHINGLE_WORDS + 1)[:, None] + starts]
-    least = np.array([_mixed(inside * f).min(axis=0) for f in _FACTORS]).reshape(BANDS, ROWS, -1)
+    shingles = np.r_[shingles, shingles[-1:]]  # the last paragraph may end where the shingles do
+    bounds = np.stack([starts, ends - SHINGLE_WORDS + 1], axis=1).ravel()
+    least = np.array([np.minimum.reduceat(_mixed(shingles * f), bounds)[::2] for f in _FACTORS])
+    least = least.reshape(BANDS, ROWS, -1)
     keys = np.arange(BANDS, dtype=np.uint64)[:, None] + least[:, 0]
     for row in range(1, ROWS):
         keys = _mixed(keys) + least[:, row]
     return _mixed(keys).T
 
 
-def _paragraphs(words: list[bytes], starts: np.ndarray) -> list[bytes]:
-    return [b" ".join(words[s : s + PARAGRAPH_WORDS]) for s in starts.tolist()]
+def _paragraphs(words: list[bytes], starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
+    return [b" ".join(words[s:e]) for s, e in zip(starts.tolist(), ends.tolist())]
 
 
 def _numbers(paragraphs: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh64_intdigest, paragraphs), np.uint64, len(paragraphs)).view(np.int64)
 
 
-def list_paragraphs(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``id, first_word, paragraph, bands``; equal paragraphs have equal ``paragraph`` numbers."""
+def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``id, text, row``; rows with the same id and text have the same ``row``."""
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).where("id IS NOT NULL")
+    return texts.withColumn("row", F.xxhash64("id", "text"))
+
+
+def list_paragraphs(texts: DataFrame) -> DataFrame:
+    """``row, first_word, words, paragraph, bands``; equal paragraphs have equal ``paragraph`` numbers."""
 
     def listed(batches):
         for batch in batches:
             none = np.zeros(0, np.int64)
-            rows, places, numbers, keys = [none], [none], [none], [np.zeros((0, BANDS), np.uint64)]
+            rows, places, sizes, numbers, keys = [none], [none], [none], [none], [np.zeros((0, BANDS), np.uint64)]
             for i, text in enumerate(batch.column(1)):
-                words, shingles, starts = split_paragraphs(text.as_py())
+                words, shingles, starts, ends = split_paragraphs(text.as_py())
                 if len(starts):
                     rows.append(np.full(len(starts), i))
                     places.append(starts)
-                    numbers.append(_numbers(_paragraphs(words, starts)))
-                    keys.append(band_keys(shingles, starts))
-            rows, places, numbers, keys = map(np.concatenate, (rows, places, numbers, keys))
-            ends = pa.array(np.arange(len(keys) + 1) * BANDS, pa.int32())
-            bands = pa.ListArray.from_arrays(ends, pa.array(keys.view(np.int64).ravel()))
-            columns = [batch.column(0).take(pa.array(rows)), pa.array(places, pa.int32()), pa.array(numbers), bands]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "first_word", "paragraph", "bands"])
-
-    kind = docs.schema[id_col].dataType.simpleString()
-    return _texts(docs, id_col, text_col).mapInArrow(listed, f"id {kind}, first_word int, paragraph long, bands array<long>")
-
-
-def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    return docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).where("id IS NOT NULL")
-
+                    sizes.append(ends - starts)
+                    numbers.append(_numbers(_paragraphs(words, starts, ends)))
+                    keys.append(band_keys(shingles, starts, ends))
+            rows, places, sizes, numbers, keys = map(np.concatenate, (rows, places, sizes, numbers, keys))
+            offsets = pa.array(np.arange(len(keys) + 1) * BANDS, pa.int32())
+            bands = pa.ListArray.from_arrays(offsets, pa.array(keys.view(np.int64).ravel()))
+            columns = [batch.column(0).take(pa.array(rows)), pa.array(places, pa.int32()), pa.array(sizes, pa.int32())]
+            yield pa.RecordBatch.from_arrays(
+                [*columns, pa.array(numbers), bands], ["row", "first_word", "words", "paragraph", "bands"]
+            )
+
+    return texts.select("row", "text").mapInArrow(
+        listed, "row long, first_word int, words int, paragraph long, bands array<long>"
+    )
 
-def _paragraph_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``item, value``: number and text of every paragraph."""
 
-    def listed(batches):
-        for batch in batches:
-            texts = []
-            for text in batch.column(0):
-                words, _, starts = split_paragraphs(text.as_py())
-                texts += _paragraphs(words, starts)
-            yield pa.RecordBatch.from_arrays([pa.array(_numbers(texts)), pa.array(texts, pa.binary())], ["item", "value"])
-
-    return _texts(docs, id_col, text_col).select("text").mapInArrow(listed, "item long, value binary")
+def _cut(batches):
+    """Cut paragraphs and the words around them out of the texts; ``places`` lists those of each text."""
+    names = ["id", "first_word", "words", "paragraph", "single", "value", "before", "after"]
+    for batch in batches:
+        rows, out = [], [[] for _ in names[1:]]
+        for i, (text, places) in enumerate(zip(batch.column(1), batch.column(2))):
+            words = (text.as_py() or "").lower().encode("utf-8", "surrogatepass").split()
+            hashes = np.fromiter(map(xxhash.xxh32_intdigest, words), np.uint32, len(words)).view(np.int32)
+            for place in places.as_py():
+                start, end = place["first_word"], place["first_word"] + place["words"]
+                value = b" ".join(words[start:end])
+                if xxhash.xxh64_intdigest(value) != place["paragraph"] % 2**64:
+                    continue  # a place of another text whose row number is the same by chance
+                rows.append(i)
+                before, after = hashes[max(0, start - AROUND) : start][::-1], hashes[end : end + AROUND]
+                shown = value if place["shown"] else None
+                found = (start, end - start, place["paragraph"], place["single"], shown, before, after)
+                for column, x in zip(out, found):
+                    column.append(x)
+        kinds = [pa.int32(), pa.int32(), pa.int64(), pa.bool_(), pa.binary(), pa.list_(pa.int32()), pa.list_(pa.int32())]
+        columns = [pa.array(x, kind) for x, kind in zip(out, kinds)]
+        yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows, pa.int64())), *columns], names)
 
 
 def _shared(batches):
@@ -177,47 +216,100 @@ def alike(one: np.ndarray, other: np.ndarray) -> np.ndarray:
     return np.fromiter(map(test, one, other), bool, len(one))
 
 
+def _agreeing(one: str, other: str) -> Column:
+    """Number of leading elements in which two arrays agree."""
+    same = F.zip_with(one, other, lambda x, y: x.eqNullSafe(y))
+    differs = F.array_position(same, F.lit(False))
+    return F.when(differs > 0, differs - 1).otherwise(F.size(same)).cast("int")
+
+
+def _candidates(texts: DataFrame, places: DataFrame, groups: DataFrame) -> DataFrame:
+    """Places whose paragraph occurs again or shares a band, with what ``_cut`` finds there.
+
+    The text of a paragraph is taken from one row only.
+    """
+    banded = groups.select(F.col("item").alias("paragraph"), F.lit(True).alias("banded")).distinct()
+    counts = places.groupBy("paragraph").agg(F.count(F.lit(1)).alias("count"), F.min("row").alias("shown"))
+    wanted = counts.join(banded, "paragraph", "left").where("count > 1 OR banded")
+    place = F.struct(
+        "first_word",
+        "words",
+        "paragraph",
+        (F.col("count") == 1).alias("single"),
+        (F.col("banded").isNotNull() & (F.col("shown") == F.col("row"))).alias("shown"),
+    )
+    by_row = places.drop("bands").join(wanted, "paragraph").groupBy("row").agg(F.collect_set(place).alias("places"))
+    kind = texts.schema["id"].dataType.simpleString()
+    return texts.join(by_row, "row").select("id", "text", "places").mapInArrow(
+        _cut,
+        f"id {kind}, first_word int, words int, paragraph long, single boolean, value binary, "
+        "before array<int>, after array<int>",
+    )
+
+
 def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Repeated paragraphs: ``id, first_word, words, repeat, copies, kept``.
+    """Repeated passages: ``id, first_word, words, repeat, copies, kept``.
 
     ``repeat`` names the component of alike paragraphs, ``copies`` counts its
     occurrences, and ``kept`` marks the first one by id and place, which
-    stays.  Paragraphs overlap, so a long passage is several repeats in a row.
+    stays.  ``first_word`` and ``words`` give the paragraph together with the
+    words around it, up to ``AROUND`` on either side, that it shares with the
+    one that stays; that one spans what any other shares with it.  Paragraphs
+    overlap, so a long passage is several repeats that cover it together.
+
     What only repeats within one document doesn't count.  Texts of fewer than
-    ``PARAGRAPH_WORDS`` words, null texts and rows with a null id have no
-    repeats; rows that share an id are one document.
+    ``SHINGLE_WORDS`` words, null texts and rows with a null id have no
+    repeats; texts below ``PARAGRAPH_WORDS`` words are compared whole.  Rows
+    that share an id are one document.  A very long text gives more
+    paragraphs, not longer ones.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
     folder = fresh_folder(spark, "paragraphs")
-    list_paragraphs(docs, id_col, text_col).write.parquet(folder)
-    places = spark.read.parquet(folder)
+    texts = _texts(docs, id_col, text_col)
+    list_paragraphs(texts).write.parquet(f"{folder}/places")
+    places = spark.read.parquet(f"{folder}/places")
     bands = places.select(F.explode("bands").alias("key"), F.col("paragraph").alias("item"))
     groups = bands.repartition("key").sortWithinPartitions("key", "item").mapInArrow(_shared, "key long, item long").checkpoint()
-    texts = _paragraph_texts(docs, id_col, text_col)
-    wanted = groups.select("item").distinct()
-    texts = texts.join(wanted, "item", "left_semi").dropDuplicates(["item"])
-    links = link_within_groups(groups.join(texts, "item"), alike, shingle_sets)
-    parts = connected_components(links).withColumnsRenamed({"node": "paragraph", "component": "repeat"})
+    _candidates(texts, places, groups).write.parquet(f"{folder}/candidates")
+    candidates = spark.read.parquet(f"{folder}/candidates")
 
-    places = places.drop("bands")
-    named = (
-        places.groupBy("paragraph")
-        .count()
+    shown = candidates.where("value IS NOT NULL").select(F.col("paragraph").alias("item"), "value").dropDuplicates(["item"])
+    links = link_within_groups(groups.join(shown, "item"), alike, shingle_sets)
+    parts = connected_components(links).withColumnsRenamed({"node": "paragraph", "component": "repeat"})
+    found = (
+        candidates.drop("value")
         .join(parts, "paragraph", "left")
-        .where("count > 1 OR repeat IS NOT NULL")
-        .select("paragraph", F.coalesce("repeat", "paragraph").alias("repeat"))
+        .where("NOT single OR repeat IS NOT NULL")
+        .withColumn("repeat", F.coalesce("repeat", "paragraph"))
     )
-    found = places.join(named, "paragraph").select("id", "first_word", "repeat").checkpoint()
-    first = F.min(F.struct("id", "first_word")).alias("first")
-    whole = found.groupBy("repeat").agg(F.count(F.lit(1)).alias("copies"), first, F.max("id").alias("last_id"))
-    return found.join(whole.where("first.id <> last_id"), "repeat").select(
-        F.col("id").alias(id_col),
+    place = F.struct("id", "first_word", "words")
+    whole = found.groupBy("repeat").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.min(F.struct("id", "first_word", "words", "before", "after")).alias("first"),
+        F.max("id").alias("last_id"),
+    )
+    spans = found.join(whole.where("first.id <> last_id"), "repeat").select(
+        "id",
         "first_word",
-        F.lit(PARAGRAPH_WORDS).alias("words"),
+        "words",
+        "repeat",
+        "copies",
+        (place == F.struct("first.id", "first.first_word", "first.words")).alias("kept"),
+        _agreeing("before", "first.before").alias("left"),
+        _agreeing("after", "first.after").alias("right"),
+    )
+    spans.write.parquet(f"{folder}/spans")
+    spans = spark.read.parquet(f"{folder}/spans")
+    widest = spans.where("NOT kept").groupBy("repeat").agg(F.max("left").alias("left"), F.max("right").alias("right"))
+    kept = spans.where("kept").drop("left", "right").join(widest, "repeat")
+    return spans.where("NOT kept").unionByName(kept).select(
+        F.col("id").alias(id_col),
+        (F.col("first_word") - F.col("left")).alias("first_word"),
+        (F.col("words") + F.col("left") + F.col("right")).alias("words"),
         "repeat",
         "copies",
-        (F.struct("id", "first_word") == F.col("first")).alias("kept"),
+        "kept",
     )
 
 
