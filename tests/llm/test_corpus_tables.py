@@ -28,12 +28,21 @@ def test_copies_against_brute_force(spark, odd_dir, odd_docs):
         for text, g in groups.items()
         for _, i in g
     }
-    assert {tuple(r) for r in copies.mark_copies(docs, bucket_entries=100).collect()} == expected
+    marked = copies.mark_copies(docs, bucket_entries=100)
+    assert {tuple(r) for r in marked.drop("chain").collect()} == expected
+    assert marked.where("chain <> 1").isEmpty()
     found = sorted((r["doc_id"] or 0, r["keep_id"], r["group_size"]) for r in copies.mark_copies(odd_docs).collect())
     assert found == [(0, 2, 3), (1, 2, 3), (2, 2, 3), (3, 3, 2), (4, 3, 2), (5, 5, 1), (5, 5, 1)]
     assert copies.mark_copies(odd_docs.limit(0)).count() == 0
 
 
+def test_texts_with_one_hash_are_chained(spark, odd_dir):
+    docs = spark.read.parquet(os.path.join(odd_dir, "documents.parquet"))
+    chained = copies.mark_copies(docs, bucket_entries=20, text_hash=lambda text: F.length(text).cast("long") % 10)
+    assert chained.where("chain > 1").count() > 100
+    assert sorted(chained.drop("chain").collect()) == sorted(copies.mark_copies(docs).drop("chain").collect())
+
+
 def test_only_heavy_buckets_split(spark):
     rows = spark.range(2000).select(F.shiftleft("id", 40).alias("h"), F.lit(1).alias("w"))
     tree = extendible.build_directory(rows, "h", "w", 50)
