@@ -114,14 +114,16 @@ def test_changed_paragraphs_are_grouped_as_by_brute_force(spark):
     texts = {}
     for _, text in docs:
         texts.update((paragraph, None) for _, _, paragraph in paragraphs(text))
-    sets = passages.shingle_sets(pa.array(list(texts), pa.binary()))
+    texts = list(texts)
+    sets = passages.shingle_sets(pa.array(texts, pa.binary()))
+    seeds = [len(t.split()) == passages.SEED_WORDS for t in texts]
     root = list(range(len(sets)))
 
     def find(i):
         return i if root[i] == i else find(root[i])
 
     for i, j in itertools.combinations(range(len(sets)), 2):
-        if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j]):
+        if not seeds[i] and not seeds[j] and len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j]):
             root[find(j)] = find(i)
     group = {text: find(i) for i, text in enumerate(texts)}
     places = {}
@@ -129,6 +131,7 @@ def test_changed_paragraphs_are_grouped_as_by_brute_force(spark):
         for start, size, paragraph in paragraphs(text):
             places.setdefault(group[paragraph], []).append((doc, start, size))
     expected = {frozenset(widened(p, [t.split() for _, t in docs])) for p in places.values() if len({d for d, _, _ in p}) > 1}
+    expected.discard(frozenset())
     found = passages.find_repeats(spark.createDataFrame(docs, "doc_id long, text string")).collect()
     found = {frozenset((r["doc_id"], r["first_word"], r["words"], r["kept"]) for r in g) for g in by_repeat(found).values()}
     assert found == expected
@@ -150,8 +153,11 @@ def widened(places, texts):
     for doc, start, size in others:
         before, after = around(doc, start, size)
         more = agreeing(before, left), agreeing(after, right)
-        out.append((doc, start - more[0], size + sum(more), False))
-        most = [max(x) for x in zip(most, more)]
+        if size + sum(more) >= passages.PARAGRAPH_WORDS:
+            out.append((doc, start - more[0], size + sum(more), False))
+            most = [max(x) for x in zip(most, more)]
+    if not out:
+        return []
     return [*out, (first[0], first[1] - most[0], first[2] + sum(most), True)]
 
 

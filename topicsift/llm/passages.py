@@ -1,13 +1,14 @@
 """Passages that repeat across documents, whole or slightly changed.
 
-Two kinds of paragraphs are compared.  The lines of a text are the first.
-Passages are also pasted into the middle of other lines, so the words of a
-document choose further paragraphs of a fixed length: they begin at each
-place whose hash is the lowest within reach, and therefore at the same
-places of every copy.  MinHash bands bring alike paragraphs together, the
-exact Jaccard similarity of their word shingles decides, and the connected
-components of alike paragraphs are the repeats.  Each occurrence is then
-extended to both sides for as long as it agrees with the one that stays.
+The paragraphs of a text are its lines.  MinHash bands bring alike ones
+together, the exact Jaccard similarity of their word shingles decides, and
+the connected components of alike paragraphs are the repeats.
+
+Passages are also pasted into the middle of other lines.  The words of a
+document therefore choose seeds, short runs of words that begin at each place
+whose hash is the lowest within reach, and so at the same places of every
+copy.  Equal seeds are repeats too.  Each occurrence is then extended to both
+sides for as long as it agrees with the one that stays.
 """
 
 from __future__ import annotations
@@ -28,11 +29,11 @@ from topicsift.sources.tables import read_table
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 RECALL = 0.99
-PARAGRAPH_WORDS = 20
-REACH = 8  # shingles on either side that must not hash lower where a paragraph begins
-# A longer line whose copy has a similarity of 0.8 keeps stretches in which unchanged paragraphs begin.
-LINE_WORDS = 64
-AROUND = 24  # words on either side of a paragraph by which it may be extended
+PARAGRAPH_WORDS = 20  # fewest words of a paragraph or pasted passage
+LONG_WORDS = 128  # longer lines are found by their seeds: at a similarity of 0.8, long stretches are unchanged
+SEED_WORDS = 12
+REACH = 8  # shingles on either side that must not hash lower where a seed begins
+AROUND = 32  # words on either side by which an occurrence may be extended
 
 
 def choose_bands(similarity: float = SIMILARITY, recall: float = RECALL, rows: int = 2) -> int:
@@ -53,7 +54,7 @@ def _mixed(x: np.ndarray) -> np.ndarray:
 
 
 def split_paragraphs(text: str | None) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
-    """Lower-cased words of ``text``, the hashes of its shingles, and where its paragraphs start and end.
+    """Lower-cased words of ``text``, the hashes of its shingles, and where its seeds and paragraphs start and end.
 
     A text of fewer than ``PARAGRAPH_WORDS`` words is one paragraph if it has
     a shingle at all.
@@ -70,13 +71,11 @@ def split_paragraphs(text: str | None) -> tuple[list[bytes], np.ndarray, np.ndar
     shingles = _mixed(sum(hashes[i : count + i] * p for i, p in enumerate(_PLACES)))
     if len(words) < PARAGRAPH_WORDS:
         return words, shingles, np.array([0]), np.array([len(words)])
-    chosen = _beginnings(shingles, len(words) - PARAGRAPH_WORDS)
+    seeds = _beginnings(shingles, len(words) - SEED_WORDS)
     ends = np.array(ends)
     size = np.diff(ends)
-    lines = np.flatnonzero((size >= PARAGRAPH_WORDS) & (size <= LINE_WORDS))
-    # Start and length in one number, so that a line of the fixed length isn't listed twice.
-    both = np.unique(np.r_[chosen * 256 + PARAGRAPH_WORDS, ends[lines] * 256 + size[lines]])
-    return words, shingles, both // 256, both // 256 + both % 256
+    lines = np.flatnonzero((size >= PARAGRAPH_WORDS) & (size <= LONG_WORDS))
+    return words, shingles, np.r_[seeds, ends[lines]], np.r_[seeds + SEED_WORDS, ends[lines + 1]]
 
 
 def _beginnings(shingles: np.ndarray, last: int) -> np.ndarray:
@@ -84,7 +83,7 @@ def _beginnings(shingles: np.ndarray, last: int) -> np.ndarray:
 
     Lowest places within reach of each other hold the same shingle, as in a
     word said over and over; the first of them stands for all.  The two ends
-    of the text get a paragraph too unless one begins within reach.
+    of the text get a seed too unless one begins within reach.
     """
     least = np.full(len(shingles) + 2 * REACH, 2**64 - 1, np.uint64)
     least[REACH:-REACH] = shingles
@@ -116,6 +115,11 @@ def _paragraphs(words: list[bytes], starts: np.ndarray, ends: np.ndarray) -> lis
     return [b" ".join(words[s:e]) for s, e in zip(starts.tolist(), ends.tolist())]
 
 
+def _are_seeds(words: list[bytes], starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Only a text that is too short for seeds has paragraphs of fewer than ``PARAGRAPH_WORDS`` words."""
+    return (ends - starts < PARAGRAPH_WORDS) & (len(words) >= PARAGRAPH_WORDS)
+
+
 def _numbers(paragraphs: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh64_intdigest, paragraphs), np.uint64, len(paragraphs)).view(np.int64)
 
@@ -127,12 +131,16 @@ def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def list_paragraphs(texts: DataFrame) -> DataFrame:
-    """``row, first_word, words, paragraph, bands``; equal paragraphs have equal ``paragraph`` numbers."""
+    """``row, first_word, words, seed, paragraph, bands``; equal texts have equal ``paragraph`` numbers.
+
+    Seeds have no bands.
+    """
 
     def listed(batches):
         for batch in batches:
             none = np.zeros(0, np.int64)
             rows, places, sizes, numbers, keys = [none], [none], [none], [none], [np.zeros((0, BANDS), np.uint64)]
+            seeds = [np.zeros(0, bool)]
             for i, text in enumerate(batch.column(1)):
                 words, shingles, starts, ends = split_paragraphs(text.as_py())
                 if len(starts):
@@ -140,28 +148,31 @@ def list_paragraphs(texts: DataFrame) -> DataFrame:
                     places.append(starts)
                     sizes.append(ends - starts)
                     numbers.append(_numbers(_paragraphs(words, starts, ends)))
-                    keys.append(band_keys(shingles, starts, ends))
-            rows, places, sizes, numbers, keys = map(np.concatenate, (rows, places, sizes, numbers, keys))
-            offsets = pa.array(np.arange(len(keys) + 1) * BANDS, pa.int32())
+                    seeds.append(_are_seeds(words, starts, ends))
+                    if not seeds[-1].all():
+                        keys.append(band_keys(shingles, starts[~seeds[-1]], ends[~seeds[-1]]))
+            rows, places, sizes, seeds, numbers, keys = map(np.concatenate, (rows, places, sizes, seeds, numbers, keys))
+            offsets = pa.array(np.r_[0, np.cumsum(~seeds * BANDS)], pa.int32())
             bands = pa.ListArray.from_arrays(offsets, pa.array(keys.view(np.int64).ravel()))
             columns = [batch.column(0).take(pa.array(rows)), pa.array(places, pa.int32()), pa.array(sizes, pa.int32())]
             yield pa.RecordBatch.from_arrays(
-                [*columns, pa.array(numbers), bands], ["row", "first_word", "words", "paragraph", "bands"]
+                [*columns, pa.array(seeds), pa.array(numbers), bands],
+                ["row", "first_word", "words", "seed", "paragraph", "bands"],
             )
 
     return texts.select("row", "text").mapInArrow(
-        listed, "row long, first_word int, words int, paragraph long, bands array<long>"
+        listed, "row long, first_word int, words int, seed boolean, paragraph long, bands array<long>"
     )
 
 
 def _cut(batches):
     """Cut paragraphs and the words around them out of the texts; ``places`` lists those of each text."""
-    names = ["id", "first_word", "words", "paragraph", "single", "value", "before", "after"]
+    names = ["id", "first_word", "words", "seed", "paragraph", "single", "value", "before", "after"]
     for batch in batches:
         rows, out = [], [[] for _ in names[1:]]
         for i, (text, places) in enumerate(zip(batch.column(1), batch.column(2))):
             words = (text.as_py() or "").lower().encode("utf-8", "surrogatepass").split()
-            hashes = np.fromiter(map(xxhash.xxh32_intdigest, words), np.uint32, len(words)).view(np.int32)
+            hashes = np.fromiter(map(xxhash.xxh32_intdigest, words), np.uint32, len(words)).astype(np.int16)
             for place in places.as_py():
                 start, end = place["first_word"], place["first_word"] + place["words"]
                 value = b" ".join(words[start:end])
@@ -170,10 +181,11 @@ def _cut(batches):
                 rows.append(i)
                 before, after = hashes[max(0, start - AROUND) : start][::-1], hashes[end : end + AROUND]
                 shown = value if place["shown"] else None
-                found = (start, end - start, place["paragraph"], place["single"], shown, before, after)
+                found = (start, end - start, place["seed"], place["paragraph"], place["single"], shown, before, after)
                 for column, x in zip(out, found):
                     column.append(x)
-        kinds = [pa.int32(), pa.int32(), pa.int64(), pa.bool_(), pa.binary(), pa.list_(pa.int32()), pa.list_(pa.int32())]
+        around = pa.list_(pa.int16())
+        kinds = [pa.int32(), pa.int32(), pa.bool_(), pa.int64(), pa.bool_(), pa.binary(), around, around]
         columns = [pa.array(x, kind) for x, kind in zip(out, kinds)]
         yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows, pa.int64())), *columns], names)
 
@@ -234,6 +246,7 @@ def _candidates(texts: DataFrame, places: DataFrame, groups: DataFrame) -> DataF
     place = F.struct(
         "first_word",
         "words",
+        "seed",
         "paragraph",
         (F.col("count") == 1).alias("single"),
         (F.col("banded").isNotNull() & (F.col("shown") == F.col("row"))).alias("shown"),
@@ -242,20 +255,22 @@ def _candidates(texts: DataFrame, places: DataFrame, groups: DataFrame) -> DataF
     kind = texts.schema["id"].dataType.simpleString()
     return texts.join(by_row, "row").select("id", "text", "places").mapInArrow(
         _cut,
-        f"id {kind}, first_word int, words int, paragraph long, single boolean, value binary, "
-        "before array<int>, after array<int>",
+        f"id {kind}, first_word int, words int, seed boolean, paragraph long, single boolean, value binary, "
+        "before array<smallint>, after array<smallint>",
     )
 
 
 def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Repeated passages: ``id, first_word, words, repeat, copies, kept``.
 
-    ``repeat`` names the component of alike paragraphs, ``copies`` counts its
-    occurrences, and ``kept`` marks the first one by id and place, which
-    stays.  ``first_word`` and ``words`` give the paragraph together with the
-    words around it, up to ``AROUND`` on either side, that it shares with the
-    one that stays; that one spans what any other shares with it.  Paragraphs
-    overlap, so a long passage is several repeats that cover it together.
+    ``repeat`` names the component of alike paragraphs or the seed, ``copies``
+    counts its occurrences, and ``kept`` marks the first one by id and place, which
+    stays.  ``first_word`` and ``words`` give it together with the words
+    around it, up to ``AROUND`` on either side, that it shares with the
+    one that stays; that one spans what any other shares with it.  A long
+    passage is several repeats, which overlap and cover it together.  Seeds
+    that extend to fewer than ``PARAGRAPH_WORDS`` words don't count.  The words
+    around are compared by 16-bit hashes: one end in 65,536 is a word too far.
 
     What only repeats within one document doesn't count.  Texts of fewer than
     ``SHINGLE_WORDS`` words, null texts and rows with a null id have no
@@ -293,6 +308,7 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         "id",
         "first_word",
         "words",
+        "seed",
         "repeat",
         "copies",
         (place == F.struct("first.id", "first.first_word", "first.words")).alias("kept"),
@@ -301,9 +317,10 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     )
     spans.write.parquet(f"{folder}/spans")
     spans = spark.read.parquet(f"{folder}/spans")
-    widest = spans.where("NOT kept").groupBy("repeat").agg(F.max("left").alias("left"), F.max("right").alias("right"))
+    others = spans.where(~F.col("kept") & (~F.col("seed") | (F.col("words") + F.col("left") + F.col("right") >= PARAGRAPH_WORDS)))
+    widest = others.groupBy("repeat").agg(F.max("left").alias("left"), F.max("right").alias("right"))
     kept = spans.where("kept").drop("left", "right").join(widest, "repeat")
-    return spans.where("NOT kept").unionByName(kept).select(
+    return others.unionByName(kept).select(
         F.col("id").alias(id_col),
         (F.col("first_word") - F.col("left")).alias("first_word"),
         (F.col("words") + F.col("left") + F.col("right")).alias("words"),
