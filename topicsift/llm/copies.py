@@ -22,6 +22,7 @@ from topicsift.sources.tables import read_table
 
 _TOP_ID = "9223372036854775807BD"  # largest long
 _STEP = "20000000000000000000BD"  # more than all longs there are
+_MAX_TASKS = 20_000  # beyond so many buckets, a task owns several
 _ENTRIES = 8  # most entries that copies of one text are combined into
 
 
@@ -58,7 +59,7 @@ def _build_index(
     chained = Window.partitionBy("bucket", "text_hash").orderBy("text_sha256")
     (
         locate(entries.drop("entries"), F.col("text_hash"), directory, "bucket")
-        .repartition(len(directory), "bucket")
+        .repartition(min(len(directory), _MAX_TASKS), "bucket")
         .groupBy("bucket", "text_hash", "plain")
         .agg(F.max("rank").alias("rank"), F.sum("copies").alias("group_size"))
         .select(
