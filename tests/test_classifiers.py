@@ -88,6 +88,8 @@ def test_a_chosen_logistic_regression_is_saved_with_its_terms(spark, tmp_path):
     assert tuning.correct_predictions(df, ["logistic_0.01"], str(tmp_path / "m")) == {"logistic_0.01": 4}
     assert spark.read.parquet(str(tmp_path / "m" / "terms")).count() == 3
     assert (tmp_path / "m" / "model").exists()
+    weights = {r["term"]: r["weights"] for r in spark.read.parquet(str(tmp_path / "m" / "model")).collect()}
+    assert weights.keys() == {" ", "x", "y", "z"} and weights["x"][0] > weights["x"][1] and weights["z"][1] > weights["z"][0]
 
 
 def test_message_accuracy_follows_from_the_scores(spark, odd_dir):

@@ -53,6 +53,15 @@ def test_no_rows_predict_the_first_label(spark, topics):
     assert {r["predicted"] for r in logistic.predict_logistic(model, topics, "id", "tokens").collect()} == {"a"}
 
 
+def test_a_penalty_shrinks_weights(spark, topics):
+    labels = ["food", "sport", "tech"]
+    norms = [
+        sum((w**2).sum() for w in weights(logistic.fit_logistic(topics, "id", "category", "tokens", labels, penalty=p)).values())
+        for p in (0.0, 0.01, 1.0)
+    ]
+    assert norms[0] > norms[1] > norms[2] > 0
+
+
 def test_synonyms_are_nearest_neighbours(spark):
     # Made-up texts: the words of a pair stand in the same company, never together.
     rng = random.Random(7)

@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicsift.operators import features as FT
-from topicsift.operators import models as M
+from topicsift.operators import labels as L
+from topicsift.operators import logistic as LR
 from topicsift.operators import naive_bayes as NB
 from topicsift.operators.split import hash_bucket
-from topicsift.plans.classify import ID, counted_rows, split_tokens
-from topicsift.session import fresh_folder
+from topicsift.plans.classify import ID, split_tokens
+from topicsift.session import fresh_folder, stored
 
 FOLDS = 4
 SMOOTHINGS = {"naive_bayes_1": 1.0, "naive_bayes_0.1": 0.1, "naive_bayes_0.01": 0.01}
@@ -33,8 +34,8 @@ def correct_predictions(rows: DataFrame, candidates: list[str], save_to: str | N
     """Rows of the test part that each candidate predicts correctly when fitted on the train part.
 
     ``rows`` holds ``article_id, category, tokens, part``.  With ``save_to``
-    the fitted model is saved there: a logistic regression with its labels
-    and terms, or the table of naive Bayes likelihoods.
+    the fitted model is saved there: the weights of a logistic regression with
+    its labels and terms, or the table of naive Bayes likelihoods.
     """
     train, test = (rows.where(F.col("part") == p) for p in ("train", "test"))
     hits = {}
@@ -46,12 +47,13 @@ def correct_predictions(rows: DataFrame, candidates: list[str], save_to: str | N
             if save_to:
                 NB.model_table(model).write.parquet(save_to)
     if any(c in PENALTIES for c in candidates):
-        counted, labels = counted_rows(rows)
+        labels = [c for c, _ in L.label_counts(rows)]
+        numbered = test.withColumn("row", F.monotonically_increasing_id())
         for name in (c for c in candidates if c in PENALTIES):
-            model = M.logistic_regression(reg_param=PENALTIES[name]).fit(counted.where(F.col("part") == "train"))
-            hits[name] = _hits(M.predict_categories(model, counted.where(F.col("part") == "test"), labels, ["category"]))
+            model = LR.fit_logistic(train, ID, "category", "tokens", labels, penalty=PENALTIES[name])
+            hits[name] = _hits(LR.predict_logistic(model, numbered, "row", "tokens", keep=["category"]))
             if save_to:
-                model.save(f"{save_to}/model")
+                model.coefficients.write.parquet(f"{save_to}/model")
                 rows.sparkSession.createDataFrame(list(enumerate(labels)), "label int, category string").write.parquet(
                     f"{save_to}/labels"
                 )
@@ -66,9 +68,7 @@ def tune_classifier(spark, tables_dir, model_dir: str | None = None):
     rows and saved in ``model_dir``, a new folder by default.
     """
     candidates = [*SMOOTHINGS, *PENALTIES]
-    folder = fresh_folder(spark, "split-tokens")
-    split_tokens(spark, tables_dir).withColumn("fold", F.pmod(hash_bucket(ID), F.lit(FOLDS))).write.parquet(folder)
-    rows = spark.read.parquet(folder)
+    rows = stored(split_tokens(spark, tables_dir).withColumn("fold", F.pmod(hash_bucket(ID), F.lit(FOLDS))), "split-tokens")
     train = rows.where(F.col("part") == "train")
     folds = [
         train.withColumn("part", F.when(F.col("fold") == k, "test").otherwise("train")) for k in range(FOLDS)
