@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from topicsift.operators import features, logistic, models
 from topicsift.plans import webroute as W
 from topicsift.sources import sinks
 from topicsift.streaming import featurize, scoring
@@ -75,6 +76,17 @@ def test_save_reload_predicts_the_same(spark, tmp_path):
     assert a == b
 
 
+def test_the_saved_stage_predicts_as_the_table_of_weights(spark):
+    words = _training_rows(spark).select("article_id", "category", F.split(F.lower("summary"), " ").alias("words"))
+    terms = sorted({w for r in words.collect() for w in r["words"]})
+    rows = features.count_vector_model(terms, "words", "counts").transform(words)
+    fitted = logistic.fit_logistic(rows, "article_id", "category", "counts", sorted(TOPICS), penalty=0.01, standardized=False)
+    stage = models.logistic_stage(fitted, len(terms), "counts")
+    by_stage = {r["article_id"]: sorted(TOPICS)[int(r["prediction"])] for r in stage.transform(rows).collect()}
+    by_table = {r["article_id"]: r["predicted"] for r in logistic.predict_logistic(fitted, rows, "article_id", "counts").collect()}
+    assert by_stage == by_table == {r["article_id"]: r["category"] for r in words.collect()}
+
+
 def test_stream_equals_batch_across_a_restart(spark, tmp_path):
     model, _ = _model(spark)
     msgs = _messages(spark)

@@ -4,7 +4,7 @@ The model takes raw summary text.  Its stages are: a SQL cleaning stage,
 ``Tokenizer``, ``StopWordsRemover``, word counts over a vocabulary fitted
 on training rows, IDF fitted on training rows, multinomial logistic
 regression with an L2 penalty of ``1 / n_train`` on unstandardized
-features, decoding of the predicted label to the category name with the
+features (fitted in blocks of rows, see ``operators.logistic``), decoding of the predicted label to the category name with the
 model's own label list, and a final SQL stage giving null text a null
 category.  Every stage is a stock MLlib class, so the saved folder loads
 without custom code.
@@ -17,7 +17,6 @@ the test part.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import IDF, SQLTransformer, StopWordsRemover, Tokenizer
@@ -29,11 +28,12 @@ from topicsift.functions.text import clean_text, clean_text_sql
 from topicsift.operators import evaluate as E
 from topicsift.operators import features as FT
 from topicsift.operators import labels as L
+from topicsift.operators import logistic as LR
 from topicsift.operators import models as M
 from topicsift.operators import prepare as P
 from topicsift.operators.ranking import global_rank
 from topicsift.operators.split import exact_holdout_column
-from topicsift.session import checkpoint_root, fresh_folder
+from topicsift.session import checkpoint_root, fresh_folder, stored
 from topicsift.sources import sinks
 from topicsift.sources.csv import scan_csv
 from topicsift.sources.tables import articles, messages, read_table
@@ -77,20 +77,18 @@ def fit_text_classifier(train: DataFrame, id_col: str = ID):
     prepared = train
     for s in stages_pre:
         prepared = s.transform(prepared)
-    prepared = prepared.persist(StorageLevel.MEMORY_AND_DISK)  # read by every fit below
+    prepared = stored(prepared.select(id_col, "category", "_words"), "classifier-words")  # read by every fit below
     vocab = FT.build_vocabulary(prepared, "_words", FT.VOCABULARY_CAP, doc_col=id_col)
     terms = FT.vocabulary_terms(vocab)
     cv = FT.count_vector_model(terms, "_words", "_counts")
     counted = cv.transform(prepared)
     idf = IDF(inputCol="_counts", outputCol="_features").fit(counted)
-    labels = [c for c, _ in L.label_counts(train.select("category"))]
-    indexed = L.indexer(labels, "category", "_label").transform(counted)
-    indexed = idf.transform(indexed)
-    n_train = indexed.count()
-    lr = M.logistic_regression(
-        features="_features", label="_label", max_iter=100, reg_param=1.0 / max(n_train, 1), standardization=False
-    ).fit(indexed)
-    prepared.unpersist()
+    labels = [c for c, _ in L.label_counts(prepared)]
+    weights = LR.fit_logistic(
+        idf.transform(counted), id_col, "category", "_features", labels,
+        penalty=1.0 / max(prepared.count(), 1), standardized=False, steps=100,
+    )
+    lr = M.logistic_stage(weights, len(terms), "_features")
     model = PipelineModel(stages=stages_pre + [
         cv, idf, lr, L.decoder(labels, "prediction", "_decoded"), _null_text_stage(),
     ])
