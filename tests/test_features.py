@@ -8,6 +8,7 @@ from pyspark.ml.feature import IDF, CountVectorizerModel, HashingTF
 from pyspark.sql import functions as F
 
 from topicsift.operators import features as FT
+from topicsift.plans import tokens as token_jobs
 
 DOCS = [
     (1, ["a", "b", "a", ""]),
@@ -105,3 +106,8 @@ def test_lemmatize_golden(spark):
     assert got[2] == []
     assert got[3] is None
     assert got[4] == ["geese", "cat", "s", ""]
+
+
+def test_weighted_counts_clean_the_text_once(spark, odd_dir):
+    weighted = token_jobs.vocabulary_tfidf(spark, odd_dir)
+    assert "regexp_replace" not in weighted._jdf.queryExecution().optimizedPlan().toString()

@@ -17,6 +17,7 @@ from topicsift.operators import embeddings as W
 from topicsift.operators import features as FT
 from topicsift.operators.generate import explode_rows
 from topicsift.operators import prepare as P
+from topicsift.session import stored
 from topicsift.sources.tables import articles, read_table
 
 ID = "article_id"
@@ -227,16 +228,21 @@ def build_vocabulary(spark, tables_dir):
 
 def bag_of_words(spark, tables_dir):
     """``(article_id, idx, term, count)`` over the collection vocabulary."""
-    toks = _tokens(spark, tables_dir)
+    toks = stored(_tokens(spark, tables_dir), "summary-tokens")
     return FT.bag_of_words(toks, ID, "tokens", FT.build_vocabulary(toks, "tokens"))
 
 
 def vocabulary_tfidf(spark, tables_dir):
-    """IDF-weighted vocabulary term counts per article."""
-    bow = bag_of_words(spark, tables_dir)
-    idf = FT.idf_table(bow.select(ID, "idx"), "idx", _n_docs(spark, tables_dir))
-    # The IDF table has one row per vocabulary term, bounded by the cap.
-    return bow.join(F.broadcast(idf.select("idx", "idf")), "idx").select(
+    """IDF-weighted vocabulary term counts per article.
+
+    The text is cleaned once, and document frequencies come with the vocabulary.
+    """
+    toks = stored(_tokens(spark, tables_dir), "summary-tokens")
+    vocabulary = FT.build_vocabulary(toks, "tokens", doc_col=ID)
+    n_docs = toks.where(F.col("tokens").isNotNull()).count()
+    idf = vocabulary.select("idx", F.log((F.lit(n_docs) + 1) / (F.col("df") + 1)).alias("idf"))
+    # The vocabulary is capped, so it can be broadcast.
+    return FT.bag_of_words(toks, ID, "tokens", vocabulary).join(F.broadcast(idf), "idx").select(
         ID, "idx", (F.col("count") * F.col("idf")).alias("weight")
     )
 
