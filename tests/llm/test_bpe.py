@@ -56,6 +56,16 @@ def test_automaton_spells_as_merging_does():
             assert [automaton.label[t] for t in automaton._spell(word)] == merged(word, merges)
 
 
+def test_words_that_begin_alike_share_the_search_for_tokens():
+    made = [b"ab", b"abc", b"abcd", b"abcde", b"abcdef"]
+    ids = {bytes([b]): b for b in range(256)} | {token: 256 + i for i, token in enumerate(made)}
+    automaton = bpe.MergeAutomaton(ids, [(token[:-1], token[-1:]) for token in made])
+    words = {b"abcdefg": b"abcdef", b"abcdx": b"abcd", b"abxyz": b"ab", b"ab": b"ab", b"xabc": b"x"}
+    assert {w: automaton.label[automaton._longest(w, 0)] for w in words} == words
+    automaton.spelled = {}
+    assert automaton.label[automaton._longest(b"abxyq", 0)] == b"ab"
+
+
 def test_merges_out_of_order_are_refused():
     ids = {bytes([b]): b for b in range(256)} | {b"ab": 256, b"abc": 257}
     with pytest.raises(ValueError):
@@ -77,6 +87,7 @@ def test_odd_texts_as_the_library_encodes_them(spark, tokenizer_file):
     # A character that is cut in two, and a number no token has.
     cut = [*automaton.encode("日")[:1], 99_999_999]
     assert automaton.decode(cut) == library.decode(cut[:1], skip_special_tokens=False)
+    assert automaton.decode([-1, *automaton.encode("a b\0"), -99_999_999]) == "a b\0"
 
 
 def test_documents_against_the_library(spark, odd_dir, tokenizer_file):

@@ -23,6 +23,7 @@ from __future__ import annotations
 import json
 import os
 import sys
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +43,10 @@ KEPT_WORDS = 400_000
 KEPT_ARCS = 400_000
 KEPT_WORD_CHARS = 40
 
+# The longest token at a position is looked up by this many bytes first.
+HEAD_BYTES = 4
+KEPT_HEADS = 400_000
+
 
 class _Table(dict):
     """Values worked out when first asked for; starts afresh when it is full."""
@@ -99,7 +104,10 @@ class MergeAutomaton:
 
     def _prepare(self) -> None:
         self._length = {i: len(self.label[i]) for i in self.born}
-        self._shorter = {i: self._longest(self.label[i][:-1], 0) for i in self.born}
+        self._heads = _Table(self._longest_in_head, KEPT_HEADS)
+        self._shorter = {i: self._longest(self.label[i][:-1], 0) if self._length[i] > 1 else -1 for i in self.born}
+        self._pieces = np.full(max(self.label) + 2, b"", object)
+        self._pieces[list(self.label)] = list(self.label.values())
         self._arcs = _Table(self._has_arc, KEPT_ARCS)
         self._words = _Table(self._spelled_out, KEPT_WORDS)
         self._find = regex.compile(WORDS).findall
@@ -138,10 +146,24 @@ class MergeAutomaton:
                 arc_rank, v = back, self.left[v]
             u = next_u
 
-    def _longest(self, word: bytes, at: int) -> int:
-        """The longest token that begins at a position of ``word``."""
+    def _longest_in_head(self, head: bytes) -> int:
+        """The longest token that ``head`` begins with, as its complement if longer tokens begin with all of ``head``."""
         spelled, token = self.spelled, -1
-        for end in range(at + 1, len(word) + 1):
+        for end in range(1, len(head) + 1):
+            found = spelled.get(head[:end])
+            if found is None:
+                return token
+            if found >= 0:
+                token = found
+        return ~token if len(head) == HEAD_BYTES else token
+
+    def _longest(self, word: bytes, at: int) -> int:
+        """The longest token that begins at a position of ``word``, which is not its end."""
+        token = self._heads[word[at : at + HEAD_BYTES]]
+        if token >= 0:
+            return token
+        spelled, token = self.spelled, ~token
+        for end in range(at + HEAD_BYTES + 1, len(word) + 1):
             found = spelled.get(word[at:end])
             if found is None:
                 break
@@ -176,7 +198,7 @@ class MergeAutomaton:
 
     def _spelled_out(self, word: str) -> bytes:
         """Tokens of one word as the bytes of an int32 array."""
-        return np.array(self._spell(word.encode()), np.int32).tobytes()
+        return array("i", self._spell(word.encode())).tobytes()
 
     def encode(self, text: str | None) -> np.ndarray:
         """Token numbers of a text."""
@@ -195,7 +217,9 @@ class MergeAutomaton:
 
     def decode(self, tokens) -> str:
         """Text of token numbers; unknown numbers give nothing, broken characters the replacement mark."""
-        return b"".join([self.label.get(t, b"") for t in tokens]).decode("utf-8", "replace")
+        tokens = np.asarray(tokens, np.int64)
+        # The last piece is empty and stands for every unknown number.
+        return b"".join(self._pieces.take(np.where(tokens < 0, len(self._pieces), tokens), mode="clip").tolist()).decode("utf-8", "replace")
 
 
 def _byte_of_char() -> dict[str, int]:
@@ -249,7 +273,7 @@ def decode_tokens(df: DataFrame, tokens_col: str, automaton: MergeAutomaton, out
 
     @F.arrow_udf("string")
     def decode(tokens: pa.Array) -> pa.Array:
-        return pa.array([shared.value.decode(t.values.to_numpy().tolist() if t.is_valid else ()) for t in tokens], pa.string())
+        return pa.array([shared.value.decode(t.values.to_numpy() if t.is_valid else ()) for t in tokens], pa.string())
 
     return df.withColumn(out, decode(F.col(tokens_col)))
 
